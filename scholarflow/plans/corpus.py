@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarflow.operators.corpus import DEFAULT_KEYWORDS, select_corpus
+from scholarflow.operators import imports, overlap
+from scholarflow.operators.corpus import CORPUS_COLUMNS, DEFAULT_KEYWORDS, select_corpora, select_corpus
+from scholarflow.operators.works import standardize_headers
+from scholarflow.sinks.storage import fresh_dir
 from scholarflow.sinks.tables import replace_table
-from scholarflow.sources.tables import read_works
+from scholarflow.sources.csv import read_csv_export
+from scholarflow.sources.tables import read_table, read_works
 
 DEFAULT_CORPUS_TABLE = "papers"
 
@@ -41,3 +45,97 @@ def corpus_year_counts(spark: SparkSession, tables_dir: str, keywords: Sequence[
         .groupBy("year")
         .agg(F.count(F.lit(1)).alias("papers"), F.countDistinct("uuid").alias("distinct_papers"))
     )
+
+
+# Keyword sets are turned into one filter expression each; this bounds how
+# many a single job builds.
+MAX_CORPUS_SPECS = 1000
+
+DEFAULT_IMPORT_TABLE = "csv_papers"
+
+
+def corpus_specs(spark: SparkSession, tables_dir: str) -> list[tuple[str, list[str]]]:
+    """Named keyword sets as (name, keywords), ordered by name; a small config table."""
+    specs = read_table(spark, tables_dir, "corpus_specs")
+    rows = specs.orderBy("corpus_name").limit(MAX_CORPUS_SPECS + 1).collect()
+    if len(rows) > MAX_CORPUS_SPECS:
+        raise ValueError(f"more than {MAX_CORPUS_SPECS} corpus specs; split them into several jobs")
+    return [(r.corpus_name, list(r.keywords or [])) for r in rows]
+
+
+def build_corpora_from_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every named corpus of corpus_specs in one scan, each stored as its own table.
+
+    The tagged rows are written once (partitioned by corpus name) to shared
+    storage; each corpus table is then filled from its own partition.
+    """
+    specs = corpus_specs(spark, tables_dir)
+    tagged = select_corpora(read_works(spark, tables_dir), specs)
+    path = fresh_dir(spark, "corpora")
+    tagged.write.partitionBy("corpus_name").parquet(path)
+    stored = spark.read.parquet(path)
+    for name, _ in specs:
+        replace_table(stored.filter(F.col("corpus_name") == name).select(*CORPUS_COLUMNS), name)
+    return stored.select("corpus_name", *CORPUS_COLUMNS)
+
+
+def corpus_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct papers shared by each pair of named corpora."""
+    specs = corpus_specs(spark, tables_dir)
+    tagged = select_corpora(read_works(spark, tables_dir), specs)
+    return overlap.corpus_overlap(tagged, [name for name, _ in specs])
+
+
+def lookup_papers_by_id(spark: SparkSession, tables_dir: str, ids: Sequence[str]) -> DataFrame:
+    """Corpus rows whose uuid is one of `ids` (exact, case-sensitive)."""
+    wanted = sorted(set(ids))
+    return corpus(spark, tables_dir).filter(F.col("uuid").isin(wanted))
+
+
+def import_csv_corpus(
+    spark: SparkSession,
+    tables_dir: str,
+    id_column: str = "key",
+    text_column: str = "abstract_note",
+    table_name: str = DEFAULT_IMPORT_TABLE,
+) -> DataFrame:
+    """The exported paper list as a corpus table (uuid, abstract renamed), stored."""
+    export = read_table(spark, tables_dir, "external_papers")
+    return replace_table(imports.import_corpus(export, id_column, text_column), table_name)
+
+
+def import_csv_file(
+    spark: SparkSession,
+    path: str,
+    id_column: str = "key",
+    text_column: str = "abstract_note",
+    table_name: str = DEFAULT_IMPORT_TABLE,
+) -> DataFrame:
+    """Read an exported CSV file and store it as a corpus table."""
+    return replace_table(imports.import_corpus(read_csv_export(spark, path), id_column, text_column), table_name)
+
+
+def combined_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyword corpus and the imported paper list in one table, tagged by source."""
+    imported = imports.import_corpus(read_table(spark, tables_dir, "external_papers"))
+    return imports.combine_corpora(corpus(spark, tables_dir), imported)
+
+
+def match_csv_to_works(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each exported paper's normalised DOI and how many works rows share it."""
+    return imports.match_to_works(read_table(spark, tables_dir, "external_papers"), read_works(spark, tables_dir))
+
+
+def render_as_text(col: Column) -> Column:
+    """Any value as its text form (lists and records included); null stays null."""
+    return col.cast("string")
+
+
+def apply_columns(
+    spark: SparkSession, tables_dir: str, func: Callable[[Column], Column] = render_as_text
+) -> DataFrame:
+    """Raw works with normalised headers and `func` applied to every column.
+
+    By default every column is rendered as text, ready for a flat export.
+    """
+    return standardize_headers(read_works(spark, tables_dir), func)

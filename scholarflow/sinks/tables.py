@@ -2,8 +2,18 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
+_PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
+
+
+def table_identifier(name: str) -> str:
+    """A table name as Spark should parse it: plain (optionally db-qualified)
+    names stay as given, anything else is back-quoted as one name."""
+    return name if _PLAIN_NAME.fullmatch(name) else quote_identifier(name)
+
 
 def quote_identifier(name: str) -> str:
     """Back-quote a table name so any characters in it stay part of the name."""
@@ -18,21 +28,22 @@ def replace_table(df: DataFrame, name: str, properties: dict[str, str] | None =
     example the encoder that produced a vectors table).
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    ident = table_identifier(name)
+    df.write.mode("overwrite").format("parquet").saveAsTable(ident)
     if properties:
         set_table_properties(spark, name, properties)
-    return spark.table(name)
+    return spark.table(ident)
 
 
 def set_table_properties(spark, name: str, properties: dict[str, str]) -> None:
     pairs = ", ".join(
         f"'{_sql_string(k)}' = '{_sql_string(v)}'" for k, v in sorted(properties.items())
     )
-    spark.sql(f"ALTER TABLE {quote_identifier(name)} SET TBLPROPERTIES ({pairs})")
+    spark.sql(f"ALTER TABLE {table_identifier(name)} SET TBLPROPERTIES ({pairs})")
 
 
 def table_properties(spark, name: str) -> dict[str, str]:
-    rows = spark.sql(f"SHOW TBLPROPERTIES {quote_identifier(name)}").collect()
+    rows = spark.sql(f"SHOW TBLPROPERTIES {table_identifier(name)}").collect()
     return {r[0]: r[1] for r in rows}
 
 
