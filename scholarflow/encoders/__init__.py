@@ -1,0 +1,48 @@
+"""Text encoders by name.
+
+- 'hashing-<d>': the feature-hashing encoder of length d (default 768).
+- Any other name is taken as a sentence-transformers model name, used only
+  when that library and the model are installed on the workers.
+"""
+
+from __future__ import annotations
+
+import importlib.util
+
+from scholarflow.encoders.base import TextEncoder, check_compatible, checked_length
+from scholarflow.encoders.hashing import hashing_encoder
+
+DEFAULT_ENCODER = "hashing-768"
+
+
+def sentence_model_encoder(model_name: str, dim: int) -> TextEncoder:
+    """Adapter for a pretrained sentence model (loaded once per worker)."""
+
+    def make():
+        from sentence_transformers import SentenceTransformer
+
+        model = SentenceTransformer(model_name)
+        return lambda texts: model.encode(list(texts), convert_to_numpy=True)
+
+    return TextEncoder(model_name, dim, make)
+
+
+def get_encoder(name: str = DEFAULT_ENCODER, dim: int | None = None) -> TextEncoder:
+    if name.startswith("hashing-"):
+        return hashing_encoder(int(name.split("-", 1)[1]))
+    if dim is None:
+        raise ValueError(f"give the vector length of model {name!r}")
+    if importlib.util.find_spec("sentence_transformers") is None:
+        raise RuntimeError(f"model {name!r} needs the sentence-transformers library")
+    return sentence_model_encoder(name, dim)
+
+
+__all__ = [
+    "DEFAULT_ENCODER",
+    "TextEncoder",
+    "check_compatible",
+    "checked_length",
+    "get_encoder",
+    "hashing_encoder",
+    "sentence_model_encoder",
+]
