@@ -49,6 +49,8 @@ def build_index(papers: DataFrame, dim: int, lists: int | None = None, seed: int
     if n == 0:
         return per_paper.select(F.lit(UNPLACED).alias("list_id"), "uuid", "vecs"), np.zeros((0, dim))
     lists = max(1, min(MAX_LISTS, lists or int(round(math.sqrt(n)))))
+    # k-means needs at least as many distinct vectors as clusters.
+    lists = max(1, min(lists, placed.select("features").distinct().limit(lists).count()))
     model = KMeans(k=lists, seed=seed, maxIter=50, featuresCol="features").fit(placed)
     centroids = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
     index = model.transform(placed).select(F.col("prediction").cast("int").alias("list_id"), "uuid", "vecs")

@@ -15,7 +15,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarflow.functions.vectors import dot, unit_vector
@@ -73,8 +73,15 @@ def kmeans_clusters(
     result is a fixed point: each point is in the cluster of its nearest
     centre, and each centre is the mean of its members.
     """
-    unit = points.select(id_col, array_to_vector(unit_vector(vec_col)).alias("features")).filter(
-        F.col("features").isNotNull()
-    )
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(unit)
-    return model.transform(unit).select(id_col, F.col("prediction").cast("int").alias("cluster"))
+    unit = points.select(id_col, unit_vector(vec_col).alias("u")).filter(F.col("u").isNotNull())
+    # k-means needs at least k distinct points; with fewer, each distinct
+    # vector is its own cluster, which is trivially a fixed point.
+    distinct = unit.select("u").distinct().limit(k + 1).count()
+    if distinct <= k:
+        # At most k rows: ranked in one task and broadcast back.
+        codes = unit.select("u").distinct()
+        codes = codes.select("u", (F.row_number().over(Window.orderBy("u")) - 1).cast("int").alias("cluster"))
+        return unit.join(F.broadcast(codes), "u").select(id_col, "cluster")
+    features = unit.select(id_col, array_to_vector("u").alias("features"))
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(features)
+    return model.transform(features).select(id_col, F.col("prediction").cast("int").alias("cluster"))
