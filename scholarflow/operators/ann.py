@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.functions.vectors import cosine_similarity, is_valid_vector, unit_vector
 from scholarflow.operators.search import TOP_K, _unit_rows, rank_order
+from scholarflow.sinks.storage import materialize
 
 # Papers whose vectors cannot be placed (all null-scoring) sit in this list,
 # which every question reads.
@@ -38,9 +39,14 @@ def build_index(papers: DataFrame, dim: int, lists: int | None = None, seed: int
     The index has one row per paper: `list_id, uuid, vecs` with all of the
     paper's vectors. A paper is placed by its smallest valid vector.
     """
-    per_paper = papers.groupBy("uuid").agg(
-        F.collect_list("embeddings").alias("vecs"),
-        F.min(F.when(is_valid_vector("embeddings", dim), F.col("embeddings"))).alias("anchor"),
+    # A paper has a handful of vectors at most; the index is written once
+    # because k-means and every question read it.
+    per_paper = materialize(
+        papers.groupBy("uuid").agg(
+            F.collect_list("embeddings").alias("vecs"),
+            F.min(F.when(is_valid_vector("embeddings", dim), F.col("embeddings"))).alias("anchor"),
+        ),
+        "ivf_papers",
     )
     placed = per_paper.filter(F.col("anchor").isNotNull()).select(
         "uuid", "vecs", array_to_vector(unit_vector("anchor")).alias("features")
@@ -51,11 +57,11 @@ def build_index(papers: DataFrame, dim: int, lists: int | None = None, seed: int
     lists = max(1, min(MAX_LISTS, lists or int(round(math.sqrt(n)))))
     # k-means needs at least as many distinct vectors as clusters.
     lists = max(1, min(lists, placed.select("features").distinct().limit(lists).count()))
-    model = KMeans(k=lists, seed=seed, maxIter=50, featuresCol="features").fit(placed)
+    model = KMeans(k=lists, seed=seed, maxIter=50, tol=1e-6, featuresCol="features").fit(placed)
     centroids = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
     index = model.transform(placed).select(F.col("prediction").cast("int").alias("list_id"), "uuid", "vecs")
     unplaced = per_paper.filter(F.col("anchor").isNull()).select(F.lit(UNPLACED).alias("list_id"), "uuid", "vecs")
-    return index.unionByName(unplaced), centroids
+    return materialize(index.unionByName(unplaced), "ivf_index"), centroids
 
 
 def list_radii(index: DataFrame, centroids: np.ndarray, dim: int) -> np.ndarray:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarflow.functions.vectors import dot, unit_vector
+from scholarflow.sinks.storage import materialize
 
 
 def principal_axes(unit: DataFrame, vec_col: str = "v", k: int = 2) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +46,10 @@ def project_2d(points: DataFrame, id_col="id", vec_col: str = "embeddings") -> D
     than two points lie at the origin.
     """
     keys = [id_col] if isinstance(id_col, str) else list(id_col)
-    unit = points.select(*keys, unit_vector(vec_col).alias("u")).filter(F.col("u").isNotNull())
+    # Read three times (count, fit, projection): written once to shared storage.
+    unit = materialize(
+        points.select(*keys, unit_vector(vec_col).alias("u")).filter(F.col("u").isNotNull()), "map_points"
+    )
     n = unit.count()
     if n < 2:
         return unit.select(*keys, F.lit(0.0).alias("x"), F.lit(0.0).alias("y"))
@@ -66,14 +70,19 @@ def kmeans_clusters(
     vec_col: str = "embeddings",
     seed: int = 42,
     max_iter: int = 300,
+    tol: float = 1e-12,
 ) -> DataFrame:
     """`(id, cluster)` from k-means on unit vectors, run until assignments settle.
 
-    With tolerance 0, Lloyd iterations stop only when no centre moves, so the
+    Lloyd iterations stop only when no centre moves by more than `tol`; a
+    single point changing cluster moves a centre far more than that, so the
     result is a fixed point: each point is in the cluster of its nearest
-    centre, and each centre is the mean of its members.
+    centre, and each centre is the mean of its members. The points are
+    written once to shared storage, since k-means reads them many times.
     """
-    unit = points.select(id_col, unit_vector(vec_col).alias("u")).filter(F.col("u").isNotNull())
+    unit = materialize(
+        points.select(id_col, unit_vector(vec_col).alias("u")).filter(F.col("u").isNotNull()), "kmeans_points"
+    )
     # k-means needs at least k distinct points; with fewer, each distinct
     # vector is its own cluster, which is trivially a fixed point.
     distinct = unit.select("u").distinct().limit(k + 1).count()
@@ -83,5 +92,5 @@ def kmeans_clusters(
         codes = codes.select("u", (F.row_number().over(Window.orderBy("u")) - 1).cast("int").alias("cluster"))
         return unit.join(F.broadcast(codes), "u").select(id_col, "cluster")
     features = unit.select(id_col, array_to_vector("u").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(features)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(features)
     return model.transform(features).select(id_col, F.col("prediction").cast("int").alias("cluster"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,8 +75,15 @@ def build_corpora_from_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_dir(spark, "corpora")
     tagged.write.partitionBy("corpus_name").parquet(path)
     stored = spark.read.parquet(path)
-    for name, _ in specs:
+
+    def store(name: str) -> None:
+        # Partition pruning: each table job reads only its own corpus folder.
         replace_table(stored.filter(F.col("corpus_name") == name).select(*CORPUS_COLUMNS), name)
+
+    # The table jobs are independent; submitting them together lets the
+    # scheduler run them side by side instead of one after another.
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(specs)))) as pool:
+        list(pool.map(store, [name for name, _ in specs]))
     return stored.select("corpus_name", *CORPUS_COLUMNS)
 
 

@@ -10,6 +10,7 @@ from scholarflow.operators.reports import topic_label
 from scholarflow.operators.search import TOP_K, top_hits
 from scholarflow.plans.corpus import corpus
 from scholarflow.plans.search import DEFAULT_QUESTION_ID, _question, corpus_points
+from scholarflow.sinks.storage import materialize
 from scholarflow.sources.tables import read_table
 
 
@@ -25,9 +26,10 @@ def cluster_abstracts(spark: SparkSession, tables_dir: str, k: int = 8) -> DataF
 
 def topic_map(spark: SparkSession, tables_dir: str, question_id: int = DEFAULT_QUESTION_ID, k: int = TOP_K) -> DataFrame:
     """Both corpora on one shared 2-D map, with source, title, topic and a top-hit flag."""
-    papers = corpus(spark, tables_dir)
+    # The corpus is read three times (points, titles, top hits): written once.
+    papers = materialize(corpus(spark, tables_dir), "topic_map_corpus")
     paper_titles = papers.groupBy(F.col("uuid").alias("id")).agg(F.min("title").alias("title"))
-    paper_points = corpus_points(spark, tables_dir).join(paper_titles, "id").select(
+    paper_points = corpus_points(spark, tables_dir, papers).join(paper_titles, "id").select(
         F.lit("papers").alias("source"), F.col("id").alias("uuid"), "title", "embeddings"
     )
     export = read_table(spark, tables_dir, "external_papers").select(F.col("key").alias("id"), "title")
