@@ -55,17 +55,31 @@ def shard_batches(items: DataFrame, per_batch: int | None = None) -> DataFrame:
     return ranked.select("shard", "shard_number", "records", label.alias("batch"))
 
 
-def attach_batches(items: DataFrame, batches: DataFrame, broadcast_limit: int = BROADCAST_SHARD_LIMIT) -> DataFrame:
-    """Add each item's `batch` by its dump file.
+def attach_batches(
+    items: DataFrame,
+    batches: DataFrame,
+    rows_per_file: int = ROWS_PER_FILE,
+    broadcast_limit: int = BROADCAST_SHARD_LIMIT,
+) -> DataFrame:
+    """Add each item's `batch` and a `file_slot` within the batch.
+
+    A batch whose records exceed `rows_per_file` is spread over several
+    slots, one output file each, so a dump file or batch holding a large
+    share of all rows is written by several tasks instead of one. The slot is
+    a hash of the item's position, so it is the same on every rerun.
 
     The shard map has one row per dump file. It is broadcast when its size is
     checked to be under `broadcast_limit` rows; beyond that it is joined with a
     shuffle on the file name.
     """
-    mapping = batches.select("shard", "batch")
+    per_batch = batches.groupBy("batch").agg(
+        F.ceil(F.sum("records") / F.lit(rows_per_file)).cast("int").alias("_files")
+    )
+    mapping = batches.select("shard", "batch").join(per_batch, "batch")
     if mapping.count() <= broadcast_limit:
         mapping = F.broadcast(mapping)
-    return items.join(mapping, "shard", "left")
+    slot = F.pmod(F.xxhash64("shard", "item"), F.greatest(F.col("_files"), F.lit(1))).cast("int")
+    return items.join(mapping, "shard", "left").withColumn("file_slot", slot).drop("_files")
 
 
 def write_sized_parquet(
@@ -74,15 +88,23 @@ def write_sized_parquet(
     partition_by: str | None = None,
     rows_per_file: int = ROWS_PER_FILE,
     rows_per_row_group: int = ROWS_PER_ROW_GROUP,
+    spread_by: str | None = None,
 ) -> None:
     """Write Parquet with capped rows per file and per row group.
 
-    With `partition_by`, rows are first clustered by that column so each
-    partition folder gets few, full files, and only the partitions present in
-    `df` are replaced: rerunning after a stop rewrites the interrupted
-    partitions and leaves the completed ones as they are.
+    With `partition_by`, rows are first clustered by that column (and by
+    `spread_by` within it, when given) so each partition folder gets few, full
+    files, and only the partitions present in `df` are replaced: rerunning
+    after a stop rewrites the interrupted partitions and leaves the completed
+    ones as they are.
     """
-    writer_df = df.repartition(partition_by) if partition_by else df
+    if partition_by:
+        keys = [partition_by] + ([spread_by] if spread_by else [])
+        writer_df = df.repartition(*keys)
+        if spread_by:
+            writer_df = writer_df.drop(spread_by)
+    else:
+        writer_df = df
     writer = (
         writer_df.write.option("maxRecordsPerFile", rows_per_file)
         .option("parquet.block.row.count.limit", rows_per_row_group)

@@ -9,6 +9,8 @@ from pyspark.sql.utils import AnalysisException
 from scholarflow.functions.text import clean_abstract
 from scholarflow.operators import authors, hygiene
 from scholarflow.operators.ingest import (
+    ROWS_PER_FILE,
+    ROWS_PER_ROW_GROUP,
     attach_batches,
     shard_batches as assign_shard_batches,
     write_sized_parquet,
@@ -49,6 +51,8 @@ def ingest(
     out_dir: str,
     wide_authors: bool = False,
     per_batch: int | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
+    rows_per_row_group: int = ROWS_PER_ROW_GROUP,
 ) -> DataFrame:
     """Write dump items as the flat works table under `out_dir`; return it.
 
@@ -58,7 +62,7 @@ def ingest(
     batch once. With `wide_authors`, rows without an author list are dropped,
     authors are cut to four and twelve author columns are added.
     """
-    labelled = attach_batches(items, assign_shard_batches(items, per_batch))
+    labelled = attach_batches(items, assign_shard_batches(items, per_batch), rows_per_file=rows_per_file)
     done = completed_batches(spark, out_dir)
     if done is not None:
         labelled = labelled.join(F.broadcast(done), BATCH_COLUMN, "left_anti")
@@ -67,7 +71,14 @@ def ingest(
     if wide_authors:
         flat = authors.widen_authors(flat)
         columns += list(WIDE_AUTHOR_COLUMNS)
-    write_sized_parquet(flat.select(*columns, BATCH_COLUMN), out_dir, partition_by=BATCH_COLUMN)
+    write_sized_parquet(
+        flat.select(*columns, BATCH_COLUMN, "file_slot"),
+        out_dir,
+        partition_by=BATCH_COLUMN,
+        rows_per_file=rows_per_file,
+        rows_per_row_group=rows_per_row_group,
+        spread_by="file_slot",
+    )
     return spark.read.parquet(out_dir).select(*columns)
 
 

@@ -49,7 +49,11 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     shared root and read back. Both survive the loss of executors.
     """
     spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir():
+    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir() and configured:
+        sc.setCheckpointDir(configured)
+    if sc.getCheckpointDir():
         return df.checkpoint(eager=True)
     path = fresh_dir(spark, job)
     df.write.parquet(path)

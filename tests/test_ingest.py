@@ -103,3 +103,15 @@ def test_ingest_rerun_writes_each_batch_once(spark):
     assert sorted(d for d in os.listdir(out) if d.startswith("batch=")) == ["batch=0_1", "batch=2_3", "batch=4_5"]
     after = {f: os.path.getmtime(f) for f in glob.glob(out + "/batch=0_1/*.parquet")}
     assert before == after
+
+
+def test_hot_dump_file_is_written_by_several_tasks(spark):
+    # One dump file holds most of the rows.
+    rows = [("7.json.gz", i, f"10.5555/hot.{i}") for i in range(400)] + [("8.json.gz", 0, "10.5555/cold")]
+    items = spark.createDataFrame(rows, "shard string, item int, doi string")
+    out = tempfile.mkdtemp(prefix="ingest-hot-") + "/works"
+    result = ingest(spark, items, out, per_batch=2, rows_per_file=50, rows_per_row_group=20)
+    assert result.count() == 401
+    files = glob.glob(out + "/batch=7_8/*.parquet")
+    sizes = [pq.ParquetFile(f).metadata.num_rows for f in files]
+    assert sum(sizes) == 401 and max(sizes) <= 50 and len(files) >= 8
