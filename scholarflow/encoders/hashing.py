@@ -39,8 +39,8 @@ def hashing_batch_fn(dim: int):
         hashes = pd.util.hash_array(np.asarray(tokens, dtype=object), hash_key=_HASH_KEY, categorize=False)
         buckets = (hashes % np.uint64(dim)).astype(np.int64)
         signs = np.where((hashes >> np.uint64(63)) & np.uint64(1), -1.0, 1.0)
-        out = np.zeros((n, dim), dtype=np.float64)
-        np.add.at(out, (np.asarray(rows, dtype=np.int64), buckets), signs)
+        flat = np.asarray(rows, dtype=np.int64) * dim + buckets
+        out = np.bincount(flat, weights=signs, minlength=n * dim).reshape(n, dim)
         norms = np.linalg.norm(out, axis=1)
         norms[norms == 0] = 1.0
         return (out / norms[:, None]).astype(np.float32)
@@ -49,4 +49,4 @@ def hashing_batch_fn(dim: int):
 
 
 def hashing_encoder(dim: int = 768) -> TextEncoder:
-    return TextEncoder(f"hashing-{dim}", dim, lambda: hashing_batch_fn(dim))
+    return TextEncoder(f"hashing-{dim}", dim, lambda: hashing_batch_fn(dim), batch_size=2048)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from scholarflow.operators import imports, overlap
 from scholarflow.operators.corpus import CORPUS_COLUMNS, DEFAULT_KEYWORDS, select_corpora, select_corpus
 from scholarflow.operators.works import standardize_headers
 from scholarflow.sinks.storage import fresh_dir
-from scholarflow.sinks.tables import replace_table
+from scholarflow.sinks.tables import register_table, replace_table
 from scholarflow.sources.csv import read_csv_export
 from scholarflow.sources.tables import read_table, read_works
 
@@ -67,23 +66,32 @@ def corpus_specs(spark: SparkSession, tables_dir: str) -> list[tuple[str, list[s
 def build_corpora_from_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every named corpus of corpus_specs in one scan, each stored as its own table.
 
-    The tagged rows are written once (partitioned by corpus name) to shared
-    storage; each corpus table is then filled from its own partition.
+    The tagged rows are written once, partitioned by corpus name, to shared
+    storage. Each corpus table is then registered over its own partition
+    folder (a catalog operation, no second copy of the rows); a corpus with
+    no rows gets an empty table.
     """
     specs = corpus_specs(spark, tables_dir)
     tagged = select_corpora(read_works(spark, tables_dir), specs)
     path = fresh_dir(spark, "corpora")
     tagged.write.partitionBy("corpus_name").parquet(path)
     stored = spark.read.parquet(path)
-
-    def store(name: str) -> None:
-        # Partition pruning: each table job reads only its own corpus folder.
-        replace_table(stored.filter(F.col("corpus_name") == name).select(*CORPUS_COLUMNS), name)
-
-    # The table jobs are independent; submitting them together lets the
-    # scheduler run them side by side instead of one after another.
-    with ThreadPoolExecutor(max_workers=min(8, max(1, len(specs)))) as pool:
-        list(pool.map(store, [name for name, _ in specs]))
+    # One row per corpus: where its files landed (file names only, no data read).
+    folders = {
+        r.corpus_name: r.folder
+        for r in stored.select(
+            "corpus_name",
+            F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("folder"),
+        )
+        .distinct()
+        .collect()
+    }
+    empty = stored.select(*CORPUS_COLUMNS).limit(0)
+    for name, _ in specs:
+        if name in folders:
+            register_table(spark, name, folders[name])
+        else:
+            replace_table(empty, name)
     return stored.select("corpus_name", *CORPUS_COLUMNS)
 
 

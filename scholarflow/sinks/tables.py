@@ -35,6 +35,17 @@ def replace_table(df: DataFrame, name: str, properties: dict[str, str] | None =
     return spark.table(ident)
 
 
+def register_table(spark, name: str, path: str, source: str = "parquet") -> DataFrame:
+    """Point the catalog table `name` at existing files, replacing an earlier table.
+
+    No rows are copied; dropping the table later leaves the files in place.
+    """
+    ident = table_identifier(name)
+    spark.sql(f"DROP TABLE IF EXISTS {ident}")
+    spark.catalog.createTable(ident, path=path, source=source)
+    return spark.table(ident)
+
+
 def set_table_properties(spark, name: str, properties: dict[str, str]) -> None:
     pairs = ", ".join(
         f"'{_sql_string(k)}' = '{_sql_string(v)}'" for k, v in sorted(properties.items())

@@ -13,3 +13,22 @@ def test_build_corpus_matches_reference_sql(spark, request, which):
     assert len(want) > 0
     assert_same_rows(got, want)
     assert spark.table("papers").count() == len(want)
+
+
+def test_each_named_corpus_is_stored_as_its_own_table(spark, sf01):
+    combined = corpus_plans.build_corpora_from_specs(spark, sf01)
+    counts = {r.corpus_name: r["count"] for r in combined.groupBy("corpus_name").count().collect()}
+    specs = corpus_plans.corpus_specs(spark, sf01)
+    for name, keywords in specs:
+        table = spark.table(name)
+        assert table.columns == ["uuid", "doi", "title", "first_author", "year", "abstract"]
+        assert table.count() == counts.get(name, 0)
+        alone = corpus_plans.corpus(spark, sf01, keywords)
+        assert sorted(map(tuple, table.collect()), key=repr) == sorted(map(tuple, alone.collect()), key=repr)
+
+
+def test_adding_a_keyword_never_adds_rows(spark, sf01):
+    base = corpus_plans.corpus(spark, sf01, ["heat"]).count()
+    narrower = corpus_plans.corpus(spark, sf01, ["heat", "mortality"]).count()
+    assert narrower <= base
+    assert corpus_plans.corpus(spark, sf01, []).count() >= base
