@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarflow.functions.vectors import cosine_to_constant
+from scholarflow.operators.partitioning import spread_if_narrow
 from scholarflow.operators.vectors import STORED_DIM, searchable_vectors
 
 # Hits kept by default for a top-k search.
@@ -179,7 +180,7 @@ def batch_top_hits(
         "question_id", "embedding"
     )
     uuids = corpus.select(F.col("uuid").alias("id")).filter(F.col("id").isNotNull())
-    cands = (
+    cands = spread_if_narrow(
         searchable_vectors(vectors, dim)
         .join(uuids, "id", "left_semi")
         .select(F.col("id").alias("uuid"), "embeddings")

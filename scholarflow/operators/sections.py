@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.functions.text import strip_whitespace
+from scholarflow.operators.partitioning import spread_if_narrow
 
 # A heading element; group 1 is the level, group 2 the inner HTML.
 HEADING = r"(?is)<h([1-6])(?:\s[^>]*)?>(.*?)</h\1\s*>"
@@ -33,7 +34,7 @@ def split_sections(docs: DataFrame, key: str = "path", html: str = "html") -> Da
     the heading's '<' to the next heading of equal or higher rank, or the end.
     """
     pattern = F.lit(HEADING)
-    doc = docs.filter(F.col(html).isNotNull()).select(
+    doc = spread_if_narrow(docs.filter(F.col(html).isNotNull())).select(
         key,
         F.regexp_extract_all(F.col(html), pattern, 0).alias("heads"),
         F.regexp_extract_all(F.col(html), pattern, 1).alias("levels"),

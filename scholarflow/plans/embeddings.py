@@ -14,6 +14,7 @@ from scholarflow.encoders import DEFAULT_ENCODER, TextEncoder, check_compatible,
 from scholarflow.functions.records import paper_id
 from scholarflow.functions.text import clean_abstract
 from scholarflow.operators import imports, sections
+from scholarflow.operators.partitioning import spread, spread_if_narrow
 from scholarflow.plans.corpus import DEFAULT_CORPUS_TABLE, DEFAULT_IMPORT_TABLE, corpus
 from scholarflow.sinks.tables import replace_table, table_properties
 from scholarflow.sources.tables import read_table, read_works
@@ -30,7 +31,8 @@ def embed_rows(
     rows: DataFrame, encoder: TextEncoder, id_column: str = "uuid", text_column: str = "abstract", keys=None
 ) -> DataFrame:
     """`(id, embeddings)` for every row with a non-null text (or `keys` + embeddings)."""
-    keep = rows.filter(F.col(text_column).isNotNull())
+    # Encoding costs far more per row than moving the row: one task per core at least.
+    keep = spread_if_narrow(rows.filter(F.col(text_column).isNotNull()))
     key_cols = list(keys) if keys else [F.col(id_column).alias("id")]
     return keep.select(*key_cols, encoder.encode(text_column).alias("embeddings"))
 
@@ -85,7 +87,10 @@ def embed_all_abstracts(
     """
     encoder = get_encoder(encoder_name)
     works = read_works(spark, tables_dir).filter(F.col("doi").isNotNull() & F.col("abstract").isNotNull())
-    texts = works.groupBy(paper_id("doi").alias("uuid")).agg(F.min(clean_abstract("abstract")).alias("abstract"))
+    # One raw abstract per paper id first; cleaning and encoding then run on
+    # the reduced rows, spread over the cluster.
+    raw = works.groupBy(paper_id("doi").alias("uuid")).agg(F.min("abstract").alias("raw"))
+    texts = spread(raw).select("uuid", clean_abstract("raw").alias("abstract"))
     return store_vectors(embed_rows(texts, encoder), vectors_table_name(table_name), encoder)
 
 
