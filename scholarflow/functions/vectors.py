@@ -8,8 +8,12 @@ batch search operators score with NumPy inside Arrow batches instead.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,8 +89,6 @@ def cosine_to_constant(v, query: Sequence[float]) -> Column:
     The query's norm and finiteness are settled once here, so each row only
     pays for its own dot product and norm.
     """
-    import math
-
     q = [float(x) for x in query]
     qn2 = sum(x * x for x in q)
     if not q or not all(math.isfinite(x) for x in q) or qn2 <= 0:
@@ -105,3 +107,40 @@ def unit_vector(v) -> Column:
     vec = _as_vector(v)
     n = norm(vec)
     return F.when(n > 0, F.transform(vec, lambda x: _double(x) / n))
+
+
+def cosine_to_constant_batched(v, query: Sequence[float]) -> Column:
+    """`cosine_to_constant` computed with NumPy over Arrow batches.
+
+    For one query against many stored vectors this is several times faster
+    than the array-function form: each batch becomes one matrix-vector
+    product. Same results: null for a null, zero-norm or non-finite vector
+    (or query), an error for a vector of another length.
+    """
+    q = np.asarray([float(x) for x in query], dtype=np.float64)
+    qn = float(np.sqrt(q @ q)) if len(q) else 0.0
+    q_ok = len(q) > 0 and bool(np.isfinite(q).all()) and qn > 0 and math.isfinite(qn)
+    dim = len(q)
+
+    @F.pandas_udf("double")
+    def score(vectors: pd.Series) -> pd.Series:
+        out = np.full(len(vectors), np.nan)
+        mask = np.zeros(len(vectors), dtype=bool)
+        present = vectors.notna().to_numpy()
+        idx = np.flatnonzero(present)
+        if q_ok and len(idx):
+            rows = vectors.to_numpy()[idx]
+            lengths = np.fromiter((len(r) for r in rows), dtype=np.int64, count=len(rows))
+            if (lengths != dim).any():
+                raise ValueError("cosine_similarity: vectors differ in length")
+            m = np.stack(rows).astype(np.float64).reshape(len(rows), dim)
+            norms = np.sqrt(np.einsum("ij,ij->i", m, m))
+            ok = np.isfinite(m).all(axis=1) & (norms > 0) & np.isfinite(norms)
+            sel = idx[ok]
+            out[sel] = (m[ok] @ q) / (qn * norms[ok])
+            mask[sel] = True
+        result = pd.Series(np.where(mask, out, 0.0), dtype="Float64")
+        result[~mask] = pd.NA
+        return result
+
+    return score(as_column(v) if not isinstance(v, (list, tuple)) else _as_vector(v))

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarflow.functions.vectors import cosine_to_constant
+from scholarflow.functions.vectors import cosine_to_constant_batched
 from scholarflow.operators.partitioning import spread_if_narrow
 from scholarflow.operators.vectors import STORED_DIM, searchable_vectors
 
@@ -51,7 +51,7 @@ def score_vectors(vectors: DataFrame, query: Sequence[float] | None, dim: int =
     else:
         if len(query) != dim:
             raise ValueError(f"question vector has {len(query)} values, expected {dim}")
-        score = cosine_to_constant("embeddings", query)
+        score = cosine_to_constant_batched("embeddings", query)
     return scorable.select("id", score.alias("cos_sim"))
 
 
@@ -85,17 +85,21 @@ def top_hits(
     corpus: DataFrame, vectors: DataFrame, query: Sequence[float] | None, k: int = TOP_K, dim: int = STORED_DIM
 ) -> DataFrame:
     """The k best distinct corpus papers with rank and metadata."""
+    spark = corpus.sparkSession
     best = best_per_paper(corpus, vectors, query, dim)
-    top = best.orderBy(*rank_order()).limit(k)
-    # k rows: a bounded table, ranked in one task and broadcast to the corpus.
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*rank_order())))
+    # The answer itself: k rows, computed once and bound as a small table
+    # that the corpus lookup below can broadcast.
+    top_rows = best.orderBy(*rank_order()).limit(k).collect()
+    ranked = spark.createDataFrame(
+        [(i + 1, r.uuid, r.cos_sim) for i, r in enumerate(top_rows)], "rank int, uuid string, cos_sim double"
+    )
     meta = (
-        corpus.join(F.broadcast(ranked.select("uuid")), "uuid", "left_semi")
+        corpus.filter(F.col("uuid").isin([r.uuid for r in top_rows]))
         .groupBy("uuid")
         .agg(F.min(F.struct("title", "first_author", "year")).alias("m"))
     )
     return (
-        ranked.join(meta, "uuid", "left")
+        ranked.join(F.broadcast(meta), "uuid", "left")
         .select("rank", "uuid", "cos_sim", "m.title", "m.first_author", "m.year")
         .orderBy("rank")
     )

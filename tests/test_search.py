@@ -74,3 +74,20 @@ def test_batch_top_hits_match_brute_force(spark):
         assert [m[1] for m in mine] == [u for u, _ in ranked]
         for (_, _, s), (_, w) in zip(mine, ranked):
             assert (s is None and w is None) or s == pytest.approx(w, abs=1e-12)
+
+
+def test_batched_cosine_matches_expression_form(spark):
+    from scholarflow.functions.vectors import cosine_to_constant, cosine_to_constant_batched
+
+    rows = [([1.0, 2.0, 2.0],), ([0.0, 0.0, 0.0],), ([float("nan"), 1.0, 1.0],), (None,), ([float("inf"), 0.0, 1.0],), ([-3.0, 0.5, 1.0],)]
+    df = spark.createDataFrame(rows, "v array<float>")
+    q = [0.5, -1.0, 2.0]
+    got = df.select(cosine_to_constant_batched("v", q).alias("a"), cosine_to_constant("v", q).alias("b")).collect()
+    for r in got:
+        assert (r.a is None and r.b is None) or r.a == pytest.approx(r.b, abs=1e-12)
+    assert [r.a is None for r in got] == [False, True, True, True, True, False]
+    zero_q = df.select(cosine_to_constant_batched("v", [0.0, 0.0, 0.0]).alias("a")).collect()
+    assert all(r.a is None for r in zero_q)
+    bad = spark.createDataFrame([([1.0, 2.0],)], "v array<float>")
+    with pytest.raises(Exception):
+        bad.select(cosine_to_constant_batched("v", q)).collect()
