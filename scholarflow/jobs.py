@@ -64,6 +64,7 @@ JOBS: dict[str, Job] = {
     "embed_questions": embeddings.embed_questions,
     "embed_all_abstracts": embeddings.embed_all_abstracts,
     "embed_sections": embeddings.embed_sections,
+    "search_by_text": embeddings.search_by_text,
     # maps
     "map_papers_2d": maps.map_papers_2d,
     "topic_map": maps.topic_map,

@@ -15,6 +15,7 @@ from scholarflow.functions.records import paper_id
 from scholarflow.functions.text import clean_abstract
 from scholarflow.operators import imports, sections
 from scholarflow.operators.partitioning import spread, spread_if_narrow
+from scholarflow.operators.search import top_hits
 from scholarflow.plans.corpus import DEFAULT_CORPUS_TABLE, DEFAULT_IMPORT_TABLE, corpus
 from scholarflow.sinks.tables import replace_table, table_properties
 from scholarflow.sources.tables import read_table, read_works
@@ -108,3 +109,38 @@ def embed_sections(
 def ensure_same_encoder(spark: SparkSession, vectors_table: str, encoder: TextEncoder) -> None:
     """Refuse to search a vectors table with questions from another encoder."""
     check_compatible(table_properties(spark, vectors_table), encoder)
+
+
+def search_by_text(
+    spark: SparkSession,
+    tables_dir: str,
+    question_id: int = 1000003,
+    k: int = 30,
+    encoder_name: str = DEFAULT_ENCODER,
+    corpus_name: str = DEFAULT_CORPUS_TABLE,
+    sql_name: str = SQL_FUNCTION,
+) -> DataFrame:
+    """Answer a question's text against the corpus, end to end with one encoder.
+
+    Corpus abstracts are encoded and stored as '<corpus>_embed_abstracts';
+    the question's text is encoded by the same encoder, called through its
+    SQL function; the stored table's encoder is checked before scoring; the
+    k best distinct papers are returned with rank and metadata.
+    """
+    encoder = get_encoder(encoder_name)
+    papers = corpus(spark, tables_dir)
+    table = vectors_table_name(corpus_name)
+    stored = store_vectors(embed_rows(papers, encoder), table, encoder)
+    ensure_same_encoder(spark, table, encoder)
+    encoder.register(spark, sql_name)
+    question = (
+        read_table(spark, tables_dir, "questions")
+        .filter(F.col("question_id") == question_id)
+        .select(F.call_function(sql_name, F.col("text")).alias("embedding"))
+        .limit(2)
+        .collect()
+    )
+    if len(question) != 1:
+        raise KeyError(f"no single question with id {question_id}")
+    query = [float(x) for x in question[0].embedding]
+    return top_hits(papers, stored, query, k=k, dim=encoder.dim)

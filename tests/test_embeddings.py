@@ -57,3 +57,22 @@ def test_embed_sections_and_all_abstracts(spark, sf001):
     assert sec.count() == embeddings.sections.split_sections(spark.read.parquet(f"{sf001}/fulltext_html.parquet")).count()
     allv = embeddings.embed_all_abstracts(spark, sf001, encoder_name="hashing-8")
     assert allv.count() == allv.select("id").distinct().count() > 0
+
+
+def test_search_by_text_matches_brute_force(spark, sf01):
+    from scholarflow.encoders.hashing import hashing_batch_fn
+
+    got = embeddings.search_by_text(spark, sf01, k=10, encoder_name="hashing-64", corpus_name="text_search").collect()
+    papers = corpus_plans.corpus(spark, sf01).select("uuid", "abstract").collect()
+    text = spark.read.parquet(f"{sf01}/questions.parquet").filter("question_id = 1000003").first().text
+    enc = hashing_batch_fn(64)
+    q = enc(np.array([text], dtype=object))[0].astype(float)
+    vecs = enc(np.array([p.abstract for p in papers], dtype=object)).astype(float)
+    best = {}
+    for p, v in zip(papers, vecs):
+        s = float(v @ q / (np.linalg.norm(v) * np.linalg.norm(q)))
+        best[p.uuid] = max(best.get(p.uuid, -2.0), s)
+    want = sorted(best.items(), key=lambda kv: (-kv[1], kv[0]))[:10]
+    assert [(r.rank, r.uuid) for r in got] == [(i + 1, u) for i, (u, _) in enumerate(want)]
+    for r, (_, s) in zip(got, want):
+        assert r.cos_sim == pytest.approx(s, abs=1e-5)
