@@ -1,8 +1,9 @@
 """Exact nearest neighbours of every paper among all papers (all-pairs top-k).
 
-Papers are hashed into blocks of at most `block_rows`. Every (query block,
-candidate block) pair is one group: a task multiplies the two blocks' unit
-vectors and keeps each query's k best candidates. Each paper is copied once
+Papers are hashed into blocks (at least `block_rows` papers each, at most
+MAX_BLOCKS blocks). Every (query block, candidate block) pair is one group:
+a task multiplies the two blocks' unit vectors, a chunk of queries at a
+time, and keeps each query's k best candidates. Each paper is copied once
 per block (as a query and as a candidate), so no task holds more than two
 blocks and no step materialises all pairs. The per-block winners are merged
 per paper with a window over at most blocks x k rows.
@@ -20,9 +21,15 @@ from pyspark.sql import functions as F
 
 from scholarflow.operators.search import _top_k_rows, _unit_rows, rank_order
 
-# Rows per block: a group holds two blocks, so its matrix product is at most
-# block_rows^2 scores.
+# Smallest block of papers. Blocks grow beyond this so that there are at most
+# MAX_BLOCKS of them: every paper is copied once per block, so the block
+# count bounds the data moved (2 x blocks x papers rows).
 BLOCK_ROWS = 4096
+MAX_BLOCKS = 256
+
+# Query rows scored at a time inside a task, bounding the score matrix to
+# QUERY_CHUNK x block rows.
+QUERY_CHUNK = 1024
 
 
 def _block_top_k(k: int, dim: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -33,14 +40,15 @@ def _block_top_k(k: int, dim: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.
         q = _unit_rows(np.stack(queries["q_vec"].to_numpy()).astype(np.float64).reshape(len(queries), dim))
         c = _unit_rows(np.stack(cands["c_vec"].to_numpy()).astype(np.float64).reshape(len(cands), dim))
         cid = cands["c_uuid"].to_numpy()
-        scores = q @ c.T
+        qids = queries["q_uuid"].to_numpy()
         out = []
-        for i, qid in enumerate(queries["q_uuid"].to_numpy()):
-            row = scores[i].copy()
-            others = cid != qid
-            idx = np.flatnonzero(others)
-            top = idx[_top_k_rows(cid[idx], row[idx], k)]
-            out.append(pd.DataFrame({"uuid": qid, "neighbor": cid[top], "cos_sim": row[top]}))
+        for start in range(0, len(qids), QUERY_CHUNK):
+            scores = q[start : start + QUERY_CHUNK] @ c.T
+            for i, qid in enumerate(qids[start : start + QUERY_CHUNK]):
+                row = scores[i]
+                idx = np.flatnonzero(cid != qid)
+                top = idx[_top_k_rows(cid[idx], row[idx], k)]
+                out.append(pd.DataFrame({"uuid": qid, "neighbor": cid[top], "cos_sim": row[top]}))
         return pd.concat(out, ignore_index=True) if out else empty
 
     return run
@@ -54,7 +62,7 @@ def nearest_neighbors(points: DataFrame, k: int = 5, dim: int = 32, block_rows:
     `uuid, rank, neighbor, cos_sim`.
     """
     n = points.count()
-    blocks = max(1, math.ceil(n / block_rows))
+    blocks = min(MAX_BLOCKS, max(1, math.ceil(n / block_rows)))
     keyed = points.select(
         "uuid",
         F.col("embeddings").alias("vec"),
