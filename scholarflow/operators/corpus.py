@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.functions.records import family_given, paper_id
 from scholarflow.functions.text import clean_abstract, matches_all
+from scholarflow.operators.partitioning import spread_if_narrow
 from scholarflow.operators.works import WorkFields
 
 # Keywords selected when a caller names none: the study's subject of heat
@@ -75,7 +76,10 @@ def select_corpora(works: DataFrame, specs: Sequence[tuple[str, Sequence[str]]])
     names = F.array(
         *[F.when(matches_all("abstract", kws), F.lit(name)) for name, kws in specs]
     )
-    tagged = works.filter(eligible_article(works)).select(
+    # Every keyword set is a regex search over each abstract: spread the
+    # eligible rows over the cores when the scan offers fewer tasks.
+    eligible = spread_if_narrow(works.filter(eligible_article(works)))
+    tagged = eligible.select(
         F.explode(F.array_compact(names)).alias("corpus_name"), *corpus_projection(works)
     )
     return tagged
