@@ -69,3 +69,23 @@ def author_affiliations(works: DataFrame, keys=("shard", "item", "doi")) -> Data
         (F.col("fpos") + 1).cast("int").alias("aff_num"),
         F.col("f.name").alias("affiliation"),
     )
+
+
+def pivot_authors(long_authors: DataFrame, keys=("shard", "item", "doi"), slots: int = AUTHOR_SLOTS) -> DataFrame:
+    """Long author rows (one per author_num) to one row per work with slot columns.
+
+    The general long-to-wide form of `widen_authors`: a `groupBy(...).pivot`
+    over the known slot numbers, so no pass is spent finding them. It needs a
+    shuffle on the work keys; `widen_authors` reaches the same columns from
+    the author list without one, and is what ingest uses.
+    """
+    wide = (
+        long_authors.filter(F.col("author_num") <= slots)
+        .groupBy(*keys)
+        .pivot("author_num", list(range(1, slots + 1)))
+        .agg(F.first("given").alias("given"), F.first("family").alias("family"), F.first("affiliation").alias("affiliation"))
+    )
+    given = [F.col(f"{i}_given").alias(f"given_{i}") for i in range(1, slots + 1)]
+    family = [F.col(f"{i}_family").alias(f"family_{i}") for i in range(1, slots + 1)]
+    aff = [F.col(f"{i}_affiliation").alias(f"affiliation_{i}") for i in range(1, slots + 1)]
+    return wide.select(*keys, *given, *family, *aff)

@@ -13,12 +13,10 @@ from pyspark.sql import functions as F
 
 from scholarflow.functions.records import shard_number
 from scholarflow.operators.positions import with_positions
+from scholarflow.sinks.parquet import ROWS_PER_FILE, ROWS_PER_ROW_GROUP, write_sized_parquet
 
-# Output sizing: rows per Parquet file, rows per row group, and the records a
-# dump file is expected to hold (which sets how many dump files go into one
-# output batch).
-ROWS_PER_FILE = 1_000_000
-ROWS_PER_ROW_GROUP = 100_000
+# Records a dump file is expected to hold, which with the rows per output
+# file sets how many dump files go into one output batch.
 RECORDS_PER_SHARD = 5_000
 
 # Above this many dump files the shard-to-batch map is joined with a shuffle
@@ -39,10 +37,33 @@ def shard_batches(items: DataFrame, per_batch: int | None = None) -> DataFrame:
     `per_batch` consecutive files (by number) it falls in. Gaps in the
     numbering do not shrink a group; the last group may be smaller.
     """
-    per_batch = per_batch or shards_per_batch()
-    shards = items.groupBy("shard").agg(F.count(F.lit(1)).alias("records")).withColumn(
-        "shard_number", shard_number("shard")
+    shards = items.groupBy("shard").agg(F.count(F.lit(1)).alias("records"))
+    return assign_batches(shards, per_batch)
+
+
+def batches_from_listing(listing: DataFrame, per_batch: int | None = None) -> DataFrame:
+    """The batch map of dump files from a file listing `(path, length)`.
+
+    Reads no records: each file counts as RECORDS_PER_SHARD records, scaled
+    by its size relative to the average file, which is enough to decide how
+    many output files its batch needs.
+    """
+    sized = listing.select(
+        F.regexp_extract("path", r"([^/]*)\z", 1).alias("shard"), F.col("length").cast("double").alias("_bytes")
+    )
+    # One number: the average file size.
+    mean = sized.agg(F.avg("_bytes")).first()[0] or 1.0
+    shards = sized.select(
+        "shard",
+        F.greatest(F.lit(1), F.round(F.lit(RECORDS_PER_SHARD) * F.col("_bytes") / F.lit(mean))).cast("bigint").alias("records"),
     )
+    return assign_batches(shards, per_batch)
+
+
+def assign_batches(shards: DataFrame, per_batch: int | None = None) -> DataFrame:
+    """Batches of `per_batch` consecutive dump files for `(shard, records)` rows."""
+    per_batch = per_batch or shards_per_batch()
+    shards = shards.withColumn("shard_number", shard_number("shard"))
     ranked = with_positions(shards, ["shard_number", "shard"], name="_pos")
     ranked = ranked.withColumn("_batch", F.floor(F.col("_pos") / per_batch))
     # Each batch window holds at most `per_batch` rows.
@@ -80,37 +101,3 @@ def attach_batches(
         mapping = F.broadcast(mapping)
     slot = F.pmod(F.xxhash64("shard", "item"), F.greatest(F.col("_files"), F.lit(1))).cast("int")
     return items.join(mapping, "shard", "left").withColumn("file_slot", slot).drop("_files")
-
-
-def write_sized_parquet(
-    df: DataFrame,
-    path: str,
-    partition_by: str | None = None,
-    rows_per_file: int = ROWS_PER_FILE,
-    rows_per_row_group: int = ROWS_PER_ROW_GROUP,
-    spread_by: str | None = None,
-) -> None:
-    """Write Parquet with capped rows per file and per row group.
-
-    With `partition_by`, rows are first clustered by that column (and by
-    `spread_by` within it, when given) so each partition folder gets few, full
-    files, and only the partitions present in `df` are replaced: rerunning
-    after a stop rewrites the interrupted partitions and leaves the completed
-    ones as they are.
-    """
-    if partition_by:
-        keys = [partition_by] + ([spread_by] if spread_by else [])
-        writer_df = df.repartition(*keys)
-        if spread_by:
-            writer_df = writer_df.drop(spread_by)
-    else:
-        writer_df = df
-    writer = (
-        writer_df.write.option("maxRecordsPerFile", rows_per_file)
-        .option("parquet.block.row.count.limit", rows_per_row_group)
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-    )
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)

@@ -12,11 +12,14 @@ from scholarflow.operators.ingest import (
     ROWS_PER_FILE,
     ROWS_PER_ROW_GROUP,
     attach_batches,
+    batches_from_listing,
     shard_batches as assign_shard_batches,
     write_sized_parquet,
 )
 from scholarflow.operators.works import WORKS_COLUMNS, flatten_works
 from scholarflow.sinks.storage import stable_state_dir
+from scholarflow.sources.dumps import read_dump_items
+from scholarflow.sources.files import list_files
 from scholarflow.sources.tables import read_works, table_path
 
 BATCH_COLUMN = "batch"
@@ -53,6 +56,7 @@ def ingest(
     per_batch: int | None = None,
     rows_per_file: int = ROWS_PER_FILE,
     rows_per_row_group: int = ROWS_PER_ROW_GROUP,
+    batches: DataFrame | None = None,
 ) -> DataFrame:
     """Write dump items as the flat works table under `out_dir`; return it.
 
@@ -62,7 +66,9 @@ def ingest(
     batch once. With `wide_authors`, rows without an author list are dropped,
     authors are cut to four and twelve author columns are added.
     """
-    labelled = attach_batches(items, assign_shard_batches(items, per_batch), rows_per_file=rows_per_file)
+    if batches is None:
+        batches = assign_shard_batches(items, per_batch)
+    labelled = attach_batches(items, batches, rows_per_file=rows_per_file)
     done = completed_batches(spark, out_dir)
     if done is not None:
         labelled = labelled.join(F.broadcast(done), BATCH_COLUMN, "left_anti")
@@ -82,6 +88,28 @@ def ingest(
     return spark.read.parquet(out_dir).select(*columns)
 
 
+def ingest_dumps(
+    spark: SparkSession,
+    dump_root: str,
+    out_dir: str,
+    wide_authors: bool = False,
+    per_batch: int | None = None,
+) -> DataFrame:
+    """Ingest every `*.json.gz` dump file under `dump_root` into `out_dir`.
+
+    The batch map comes from the file listing (names and sizes), so the
+    compressed JSON is parsed once, by the write itself.
+    """
+    listing = list_files(spark, dump_root, glob="*.json.gz")
+    return ingest(
+        spark,
+        read_dump_items(spark, dump_root),
+        out_dir,
+        wide_authors=wide_authors,
+        batches=batches_from_listing(listing, per_batch),
+    )
+
+
 def ingest_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest the raw works of `tables_dir` into the flat works table."""
     out_dir = stable_state_dir(spark, "ingest_works", table_path(tables_dir, "works_raw")) + "/works"

@@ -115,3 +115,16 @@ def test_hot_dump_file_is_written_by_several_tasks(spark):
     files = glob.glob(out + "/batch=7_8/*.parquet")
     sizes = [pq.ParquetFile(f).metadata.num_rows for f in files]
     assert sum(sizes) == 401 and max(sizes) <= 50 and len(files) >= 8
+
+
+def test_ingest_dumps_end_to_end(spark):
+    from scholarflow.plans.works import ingest_dumps
+
+    root = tempfile.mkdtemp(prefix="dumps-")
+    for n in (0, 2, 10):
+        _write_shard(os.path.join(root, f"{n}.json.gz"), [_record(n * 10 + i) for i in range(n + 1)])
+    out = tempfile.mkdtemp(prefix="ingest-dumps-") + "/works"
+    works = ingest_dumps(spark, root, out, per_batch=2)
+    assert works.count() == 1 + 3 + 11
+    assert sorted(d for d in os.listdir(out) if d.startswith("batch=")) == ["batch=0_2", "batch=10_10"]
+    assert works.columns[0] == "doi" and works.columns[-1] == "year"
