@@ -69,10 +69,20 @@ def embed_csv_corpus(
 
 
 def embed_questions(
-    spark: SparkSession, tables_dir: str, encoder_name: str = DEFAULT_ENCODER, sql_name: str = SQL_FUNCTION
+    spark: SparkSession,
+    tables_dir: str,
+    encoder_name: str = DEFAULT_ENCODER,
+    sql_name: str = SQL_FUNCTION,
+    vectors_table: str | None = vectors_table_name(DEFAULT_CORPUS_TABLE),
 ) -> DataFrame:
-    """Encode every question's text with the encoder registered as a SQL function."""
+    """Encode every question's text with the encoder registered as a SQL function.
+
+    When the paper vectors the questions will be compared with are stored
+    (`vectors_table`), a different encoder or vector length is refused.
+    """
     encoder = get_encoder(encoder_name)
+    if vectors_table and spark.catalog.tableExists(vectors_table):
+        ensure_same_encoder(spark, vectors_table, encoder)
     encoder.register(spark, sql_name)
     questions = read_table(spark, tables_dir, "questions")
     return questions.select("question_id", F.call_function(sql_name, F.col("text")).alias("embedding"))

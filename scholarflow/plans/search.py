@@ -9,6 +9,7 @@ from scholarflow.operators import search, vectors
 from scholarflow.operators.neighbors import nearest_neighbors
 from scholarflow.operators.search import TOP_K
 from scholarflow.plans.corpus import corpus
+from scholarflow.sinks.tables import replace_table
 from scholarflow.sources.tables import read_table, read_works
 
 # The question answered when a caller names none.
@@ -75,9 +76,17 @@ def related_papers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFram
     return nearest_neighbors(points, k=k)
 
 
-def check_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per stored paper vector id: copies, valid copies, status and whether a work has it."""
-    return vectors.check_vectors(read_table(spark, tables_dir, "paper_vectors"), read_works(spark, tables_dir))
+def check_vectors(spark: SparkSession, tables_dir: str, table_prefix: str = "paper_vectors") -> DataFrame:
+    """Per stored paper vector id: copies, valid copies, status and whether a work has it.
+
+    Also stores the unusable rows with their reason as '<prefix>_invalid'
+    and one vector per usable ('ok') id as '<prefix>_ok', the table search
+    reads.
+    """
+    stored = read_table(spark, tables_dir, "paper_vectors")
+    replace_table(vectors.invalid_vectors(stored), f"{table_prefix}_invalid")
+    replace_table(vectors.ok_vectors(stored), f"{table_prefix}_ok")
+    return vectors.check_vectors(stored, read_works(spark, tables_dir))
 
 
 def pending_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:

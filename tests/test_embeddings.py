@@ -43,7 +43,7 @@ def test_embed_corpus_stores_one_vector_per_row(spark, sf01):
 
 
 def test_embed_questions_through_sql_function(spark, sf001):
-    got = embeddings.embed_questions(spark, sf001, encoder_name="hashing-16", sql_name="embed_test")
+    got = embeddings.embed_questions(spark, sf001, encoder_name="hashing-16", sql_name="embed_test", vectors_table=None)
     assert got.count() == spark.read.parquet(f"{sf001}/questions.parquet").count()
     via_sql = spark.sql("SELECT embed_test('Heat and health') AS v").first().v
     direct = spark.createDataFrame([("Heat and health",)], "t string").select(
@@ -76,3 +76,10 @@ def test_search_by_text_matches_brute_force(spark, sf01):
     assert [(r.rank, r.uuid) for r in got] == [(i + 1, u) for i, (u, _) in enumerate(want)]
     for r, (_, s) in zip(got, want):
         assert r.cos_sim == pytest.approx(s, abs=1e-5)
+
+
+def test_questions_refuse_vectors_of_another_encoder(spark, sf001):
+    embeddings.embed_corpus(spark, sf001, encoder_name="hashing-32", corpus_name="refusal")
+    embeddings.embed_questions(spark, sf001, encoder_name="hashing-32", vectors_table="refusal_embed_abstracts")
+    with pytest.raises(ValueError):
+        embeddings.embed_questions(spark, sf001, encoder_name="hashing-16", vectors_table="refusal_embed_abstracts")

@@ -91,3 +91,16 @@ def test_batched_cosine_matches_expression_form(spark):
     bad = spark.createDataFrame([([1.0, 2.0],)], "v array<float>")
     with pytest.raises(Exception):
         bad.select(cosine_to_constant_batched("v", q)).collect()
+
+
+def test_check_vectors_stores_invalid_and_usable_rows(spark, sf01):
+    from scholarflow.plans import search as search_plans
+
+    report = search_plans.check_vectors(spark, sf01, table_prefix="checked")
+    invalid = spark.table("checked_invalid")
+    ok = spark.table("checked_ok")
+    stored = spark.read.parquet(f"{sf01}/paper_vectors.parquet")
+    assert set(r.reason for r in invalid.select("reason").distinct().collect()) <= {"null", "length", "not_finite", "zero_norm"}
+    assert invalid.count() > 0
+    assert ok.count() == ok.select("id").distinct().count() == report.filter("status = 'ok'").count()
+    assert stored.count() >= invalid.count() + ok.count()
