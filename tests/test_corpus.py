@@ -2,14 +2,14 @@ import pytest
 
 from conftest import assert_same_rows, duck
 from scholarflow.plans import corpus as corpus_plans
-from scholarflow.plans.sql import reference_sql
+from scholarflow.plans.sql import expected_sql
 
 
 @pytest.mark.parametrize("which", ["sf001", "sf01", "odd"])
-def test_build_corpus_matches_reference_sql(spark, request, which):
+def test_build_corpus_matches_its_sql(spark, request, which):
     tables = request.getfixturevalue(which)
     got = corpus_plans.build_corpus(spark, tables)
-    want = duck(tables, reference_sql("build_corpus"))
+    want = duck(tables, expected_sql("build_corpus"))
     assert len(want) > 0
     assert_same_rows(got, want)
     assert spark.table("papers").count() == len(want)

@@ -8,7 +8,7 @@ from conftest import assert_same_rows, duck, spark_rows
 from scholarflow.operators.corpus import select_corpus
 from scholarflow.plans import corpus as corpus_plans
 from scholarflow.plans import fulltext
-from scholarflow.plans.sql import reference_sql
+from scholarflow.plans.sql import expected_sql
 from scholarflow.plans.works import ingest_works
 from scholarflow.streaming import jobs
 from scholarflow.streaming.sources import table_stream
@@ -20,7 +20,7 @@ def _sorted(df):
 
 def test_stream_ingest_equals_batch(spark, sf001):
     got = jobs.stream_ingest_works(spark, sf001)
-    assert_same_rows(got, duck(sf001, reference_sql("ingest_works")))
+    assert_same_rows(got, duck(sf001, expected_sql("ingest_works")))
     again = jobs.stream_ingest_works(spark, sf001)  # a rerun reads its checkpoint: no repeats
     assert again.count() == got.count()
 
