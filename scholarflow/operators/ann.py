@@ -106,18 +106,23 @@ def _probe_fn(centroids: np.ndarray, radii: np.ndarray, first_lists: int, dim: i
             sims = np.clip(np.nan_to_num(q @ cunit.T, nan=-1.0), -1.0, 1.0)
             bounds = np.cos(np.maximum(0.0, np.arccos(sims) - radius[None, :]))
             order = np.argsort(-sims, axis=1, kind="stable")
-            for i, row in enumerate(pdf.itertuples(index=False)):
-                first = np.zeros(len(cunit), dtype=bool)
-                first[order[i, :first_lists]] = True
-                yield pd.DataFrame(
-                    {
-                        "question_id": np.concatenate([[row.question_id], np.full(len(cunit), row.question_id)]),
-                        "embedding": [row.embedding] * (len(cunit) + 1),
-                        "list_id": np.concatenate([[UNPLACED], np.arange(len(cunit))]).astype(np.int32),
-                        "first": np.concatenate([[True], first]),
-                        "bound": np.concatenate([[1.0], bounds[i]]),
-                    }
-                )
+            nq, nl = sims.shape
+            first = np.zeros((nq, nl), dtype=bool)
+            np.put_along_axis(first, order[:, :first_lists], True, axis=1)
+            # One row per (question, list), plus the always-read unplaced list.
+            lists = np.concatenate([np.full((nq, 1), UNPLACED), np.tile(np.arange(nl), (nq, 1))], axis=1)
+            firsts = np.concatenate([np.ones((nq, 1), dtype=bool), first], axis=1)
+            bound = np.concatenate([np.ones((nq, 1)), bounds], axis=1)
+            take = np.repeat(np.arange(nq), nl + 1)
+            yield pd.DataFrame(
+                {
+                    "question_id": pdf["question_id"].to_numpy()[take],
+                    "embedding": pdf["embedding"].to_numpy()[take],
+                    "list_id": lists.ravel().astype(np.int32),
+                    "first": firsts.ravel(),
+                    "bound": bound.ravel(),
+                }
+            )
 
     return run
 

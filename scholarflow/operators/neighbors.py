@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarflow.operators.search import _top_k_rows, _unit_rows, rank_order
+from scholarflow.operators.search import _key_rank, _unit_rows, rank_order, top_k_per_row
 
 # Smallest block of papers. Blocks grow beyond this so that there are at most
 # MAX_BLOCKS of them: every paper is copied once per block, so the block
@@ -41,14 +41,22 @@ def _block_top_k(k: int, dim: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.
         c = _unit_rows(np.stack(cands["c_vec"].to_numpy()).astype(np.float64).reshape(len(cands), dim))
         cid = cands["c_uuid"].to_numpy()
         qids = queries["q_uuid"].to_numpy()
+        rank = _key_rank(cid)
+        # Where each query paper sits among the candidates (-1: not there).
+        self_pos = pd.Index(cid).get_indexer(qids)
         out = []
         for start in range(0, len(qids), QUERY_CHUNK):
+            chunk = qids[start : start + QUERY_CHUNK]
             scores = q[start : start + QUERY_CHUNK] @ c.T
-            for i, qid in enumerate(qids[start : start + QUERY_CHUNK]):
-                row = scores[i]
-                idx = np.flatnonzero(cid != qid)
-                top = idx[_top_k_rows(cid[idx], row[idx], k)]
-                out.append(pd.DataFrame({"uuid": qid, "neighbor": cid[top], "cos_sim": row[top]}))
+            # A paper is not its own neighbour.
+            pos = self_pos[start : start + QUERY_CHUNK]
+            here = np.flatnonzero(pos >= 0)
+            scores[here, pos[here]] = np.nan
+            mine = ~np.isnan(scores)
+            rows, cols = top_k_per_row(scores, rank, k)
+            keep = mine[rows, cols]
+            rows, cols = rows[keep], cols[keep]
+            out.append(pd.DataFrame({"uuid": chunk[rows], "neighbor": cid[cols], "cos_sim": scores[rows, cols]}))
         return pd.concat(out, ignore_index=True) if out else empty
 
     return run

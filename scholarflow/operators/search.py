@@ -28,8 +28,9 @@ from scholarflow.operators.vectors import STORED_DIM, searchable_vectors
 # Hits kept by default for a top-k search.
 TOP_K = 30
 
-# Questions scored together in one pass; their matrix travels with each task.
-QUESTION_BLOCK = 4096
+# Questions scored together in one pass; their matrix travels with each task,
+# and a batch of 10,000 vectors makes a 10,000 x 512 score matrix (40 MB).
+QUESTION_BLOCK = 512
 
 
 def question_vector(questions: DataFrame, question_id: int) -> list[float] | None:
@@ -114,28 +115,47 @@ def _unit_rows(matrix: np.ndarray) -> np.ndarray:
     return out
 
 
-def _top_k_rows(uuids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
-    """Indexes of the k best rows: score descending with NaN last, then uuid."""
-    n = len(scores)
-    if n > 4 * k:
-        valid = ~np.isnan(scores)
-        nvalid = int(valid.sum())
-        if nvalid >= k:
-            kth = np.partition(scores[valid], nvalid - k)[nvalid - k]
-            cand = np.flatnonzero(valid & (scores >= kth))
-        else:
-            cand = np.arange(n)
+def top_k_per_row(scores: np.ndarray, key_rank: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The k best columns of every row of a score matrix, vectorised.
+
+    Order: score descending with NaN last, ties by `key_rank` (the columns'
+    positions in key order). Returns (rows, cols), grouped by row and in rank
+    order within a row. Ties at the k-th score are all kept as candidates
+    before the exact ordering, so the result is exact.
+    """
+    m, n = scores.shape
+    if m == 0 or n == 0:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    filled = np.where(np.isnan(scores), -np.inf, scores)
+    if n > k:
+        kth = np.partition(filled, n - k, axis=1)[:, n - k]
+        rows, cols = np.nonzero(filled >= kth[:, None])
     else:
-        cand = np.arange(n)
-    sub = pd.DataFrame({"s": scores[cand], "u": uuids[cand], "i": cand})
-    sub = sub.sort_values(["s", "u"], ascending=[False, True], na_position="last", kind="mergesort")
-    return sub["i"].to_numpy()[:k]
+        rows, cols = np.nonzero(np.ones((m, n), dtype=bool))
+    order = np.lexsort((key_rank[cols], -filled[rows, cols], rows))
+    rows, cols = rows[order], cols[order]
+    starts = np.searchsorted(rows, np.arange(m))
+    keep = (np.arange(len(rows)) - starts[rows]) < k
+    return rows[keep], cols[keep]
+
+
+def _key_rank(keys: np.ndarray) -> np.ndarray:
+    order = np.argsort(keys.astype(str), kind="stable")
+    rank = np.empty(len(keys), dtype=np.int64)
+    rank[order] = np.arange(len(keys))
+    return rank
 
 
 def _local_top_k(question_ids: np.ndarray, qmatrix: np.ndarray, k: int, dim: int):
     """A mapInPandas function: each task's k best distinct uuids per question."""
     qunit = _unit_rows(qmatrix.astype(np.float64))
 
+    def shrink(best: pd.DataFrame) -> pd.DataFrame:
+        # Keep the rows that are among some question's k best so far.
+        idx = best.index.to_numpy()
+        rows, cols = top_k_per_row(best.to_numpy().T, _key_rank(idx), k)
+        return best.iloc[np.unique(cols)]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         best: pd.DataFrame | None = None  # index: uuid; columns: questions
         for pdf in batches:
@@ -143,25 +163,18 @@ def _local_top_k(question_ids: np.ndarray, qmatrix: np.ndarray, k: int, dim: int
                 continue
             vecs = np.stack(pdf["embeddings"].to_numpy()).astype(np.float64).reshape(len(pdf), dim)
             scores = _unit_rows(vecs) @ qunit.T
-            frame = pd.DataFrame(scores, index=pdf["uuid"].to_numpy())
-            frame = frame.groupby(level=0).max()
+            frame = pd.DataFrame(scores, index=pdf["uuid"].to_numpy()).groupby(level=0).max()
             best = frame if best is None else pd.concat([best, frame]).groupby(level=0).max()
-            # Keep only rows that are among some question's k best so far.
             if len(best) > 8 * k:
-                keep = set()
-                idx = best.index.to_numpy()
-                for j in range(best.shape[1]):
-                    keep.update(idx[_top_k_rows(idx, best.iloc[:, j].to_numpy(), k)])
-                best = best.loc[sorted(keep)]
+                best = shrink(best)
         if best is None:
             return
         idx = best.index.to_numpy()
-        for j, qid in enumerate(question_ids):
-            col = best.iloc[:, j].to_numpy()
-            rows = _top_k_rows(idx, col, k)
-            yield pd.DataFrame(
-                {"question_id": np.full(len(rows), qid, dtype=np.int64), "uuid": idx[rows], "cos_sim": col[rows]}
-            )
+        matrix = best.to_numpy().T  # questions x uuids
+        rows, cols = top_k_per_row(matrix, _key_rank(idx), k)
+        yield pd.DataFrame(
+            {"question_id": question_ids[rows].astype(np.int64), "uuid": idx[cols], "cos_sim": matrix[rows, cols]}
+        )
 
     return run
 
