@@ -128,3 +128,33 @@ def test_ingest_dumps_end_to_end(spark):
     assert works.count() == 1 + 3 + 11
     assert sorted(d for d in os.listdir(out) if d.startswith("batch=")) == ["batch=0_2", "batch=10_10"]
     assert works.columns[0] == "doi" and works.columns[-1] == "year"
+
+
+def test_positions_are_consecutive_across_partitions(spark):
+    from scholarflow.operators.positions import with_positions
+
+    rng = __import__("random").Random(5)
+    keys = list(range(0, 3000, 3))
+    rng.shuffle(keys)
+    df = spark.createDataFrame([(k, f"s{k}") for k in keys], "k bigint, s string").repartition(7)
+    got = sorted((r.position, r.k) for r in with_positions(df, ["k", "s"], partitions=9).collect())
+    assert [p for p, _ in got] == list(range(len(keys)))
+    assert [k for _, k in got] == sorted(keys)
+
+
+def test_dump_stream_ingests_files_as_they_land(spark):
+    from scholarflow.streaming.jobs import start_ingest
+    from scholarflow.streaming.sources import dump_stream
+
+    root = tempfile.mkdtemp(prefix="landing-dumps-")
+    land = os.path.join(root, "in")
+    out, cp = os.path.join(root, "out"), os.path.join(root, "cp")
+    _write_shard(os.path.join(land, "0.json.gz"), [_record(i) for i in range(3)])
+    q = start_ingest(dump_stream(spark, land, max_files_per_trigger=1), out, cp)
+    q.awaitTermination()
+    _write_shard(os.path.join(land, "1.json.gz"), [_record(10 + i) for i in range(4)])
+    q = start_ingest(dump_stream(spark, land, max_files_per_trigger=1), out, cp)
+    q.awaitTermination()
+    got = spark.read.parquet(out)
+    assert got.count() == 7
+    assert sorted(r.doi for r in got.collect()) == sorted(f"10.5555/t{i}" for i in [0, 1, 2, 10, 11, 12, 13])

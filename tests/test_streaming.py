@@ -42,17 +42,45 @@ def test_stream_embeddings_match_batch_vectors(spark, sf001):
     assert _sorted(streamed) == _sorted(batch)
 
 
+def _land_in_two_waves(spark, works, land):
+    """Write the works as several files: the first wave now, the second returned for later."""
+    staged = os.path.join(land, "staged")
+    works.repartition(6, "shard").write.parquet(staged)
+    files = sorted(f for f in os.listdir(staged) if f.endswith(".parquet"))
+    target = os.path.join(land, "works_raw.parquet")
+    os.makedirs(target)
+    for f in files[:2]:
+        os.link(os.path.join(staged, f), os.path.join(target, f))
+    return [(os.path.join(staged, f), os.path.join(target, f)) for f in files[2:]]
+
+
 def test_restart_after_stop_neither_loses_nor_repeats(spark, sf01):
-    # Split the works into several files that land one micro-batch at a time.
     land = tempfile.mkdtemp(prefix="landing-")
     works = spark.read.parquet(f"{sf01}/works_raw.parquet")
-    works.repartition(6, "shard").write.parquet(os.path.join(land, "works_raw.parquet"))
-    out = os.path.join(land, "out")
-    cp = os.path.join(land, "cp")
+    later = _land_in_two_waves(spark, works, land)
+    out, cp = os.path.join(land, "out"), os.path.join(land, "cp")
     first = jobs.start_corpus(table_stream(spark, land, "works_raw", max_files_per_trigger=1), out, cp)
-    first.processAllAvailable()
-    first.stop()
-    # Restart from the same checkpoint.
+    first.awaitTermination()
+    for src, dst in later:
+        os.link(src, dst)
+    # A new query on the same checkpoint: only the new files are read.
     second = jobs.start_corpus(table_stream(spark, land, "works_raw", max_files_per_trigger=1), out, cp)
     second.awaitTermination()
     assert _sorted(spark.read.parquet(out)) == _sorted(select_corpus(works))
+
+
+def test_running_year_counts_survive_a_restart(spark, sf01):
+    land = tempfile.mkdtemp(prefix="landing-years-")
+    works = spark.read.parquet(f"{sf01}/works_raw.parquet")
+    later = _land_in_two_waves(spark, works, land)
+    out, cp = os.path.join(land, "out"), os.path.join(land, "cp")
+    first = jobs.start_year_counts(table_stream(spark, land, "works_raw", max_files_per_trigger=2), out, cp)
+    first.awaitTermination()
+    for src, dst in later:
+        os.link(src, dst)
+    second = jobs.start_year_counts(table_stream(spark, land, "works_raw", max_files_per_trigger=2), out, cp)
+    second.awaitTermination()
+    got = {r.year: r.works for r in spark.read.parquet(out).collect()}
+    arts = works.filter("type = 'journal-article'")
+    want = {r.year: r["count"] for r in arts.groupBy(F.get(F.get("published.date_parts", 0), 0).alias("year")).count().collect()}
+    assert got == want
