@@ -84,3 +84,7 @@ def test_running_year_counts_survive_a_restart(spark, sf01):
     arts = works.filter("type = 'journal-article'")
     want = {r.year: r["count"] for r in arts.groupBy(F.get(F.get("published.date_parts", 0), 0).alias("year")).count().collect()}
     assert got == want
+
+
+def test_stream_year_counts_match_sql(spark, sf001):
+    assert_same_rows(jobs.stream_count_by_year(spark, sf001), duck(sf001, expected_sql("journal_article_year_counts")))
