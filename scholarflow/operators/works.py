@@ -91,7 +91,9 @@ class WorkFields:
     @property
     def year(self) -> Column:
         if self.has("year"):
-            return F.col("year").cast("int")
+            # A year written by other tools may arrive as double (even NaN):
+            # converted without failing the query.
+            return F.col("year").try_cast("int")
         if self.has("published"):
             return publication_year("published")
         if self.has("published_date_parts"):
