@@ -102,10 +102,23 @@ def corpus_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return overlap.corpus_overlap(tagged, [name for name, _ in specs])
 
 
+# Up to this many ids are tested as a literal set in the filter; a longer
+# list is joined as a table.
+MAX_LITERAL_IDS = 10_000
+
+
 def lookup_papers_by_id(spark: SparkSession, tables_dir: str, ids: Sequence[str]) -> DataFrame:
-    """Corpus rows whose uuid is one of `ids` (exact, case-sensitive)."""
+    """Corpus rows whose uuid is one of `ids` (exact, case-sensitive).
+
+    A repeated id does not repeat rows; an id with several corpus rows
+    returns all of them.
+    """
     wanted = sorted(set(ids))
-    return corpus(spark, tables_dir).filter(F.col("uuid").isin(wanted))
+    papers = corpus(spark, tables_dir)
+    if len(wanted) <= MAX_LITERAL_IDS:
+        return papers.filter(F.col("uuid").isin(wanted))
+    id_table = spark.createDataFrame([(i,) for i in wanted], "uuid string")
+    return papers.join(id_table, "uuid", "left_semi").select(*CORPUS_COLUMNS)
 
 
 def import_csv_corpus(
