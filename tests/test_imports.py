@@ -46,3 +46,13 @@ def test_apply_columns_renders_text(spark, sf001):
     assert df.count() == raw.count()
     upper = corpus_plans.apply_columns(spark, sf001, func=lambda c: F.upper(c.cast("string")))
     assert upper.filter(F.col("type").isNotNull()).select("type").first()[0].isupper()
+
+
+def test_lookup_with_a_long_id_list(spark, sf01):
+    papers = corpus_plans.corpus(spark, sf01)
+    some = [r.uuid for r in papers.select("uuid").distinct().orderBy("uuid").limit(5).collect()]
+    ids = some + [f"{i:010x}" for i in range(corpus_plans.MAX_LITERAL_IDS + 10)]
+    got = corpus_plans.lookup_papers_by_id(spark, sf01, ids)
+    want = papers.filter(F.col("uuid").isin(some + [f"{i:010x}" for i in range(corpus_plans.MAX_LITERAL_IDS + 10)]))
+    assert got.columns == papers.columns
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
