@@ -19,13 +19,20 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     An explicit partition count is kept as given by adaptive execution, so
     the CPU-heavy stage that follows runs with that many tasks.
     """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     current = df.rdd.getNumPartitions()
     return df.repartition(max(target, current))
 
 
 def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Like `spread`, but only when the input has fewer tasks than the target."""
+    """Like `spread`, but only when the input has fewer tasks than the target.
+
+    Streams are returned as they are: each micro-batch is planned on its own.
+    """
+    if df.isStreaming:
+        return df
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
