@@ -28,8 +28,8 @@ BLOCK_ROWS = 4096
 MAX_BLOCKS = 256
 
 # Query rows scored at a time inside a task, bounding the score matrix to
-# QUERY_CHUNK x block rows.
-QUERY_CHUNK = 1024
+# QUERY_CHUNK x block rows (about 80 MB for the largest blocks).
+QUERY_CHUNK = 256
 
 
 def _block_top_k(k: int, dim: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:

@@ -42,3 +42,25 @@ def test_keyword_test_matches_python(spark, batch, keyword):
     got = {r.i: r.m for r in df.select("i", matches_all("t", [keyword]).alias("m")).collect()}
     for i, t in enumerate(batch):
         assert got[i] == bool(re.search(keyword, t, re.IGNORECASE | re.DOTALL)), (repr(t), keyword)
+
+
+@settings(max_examples=60, deadline=None)
+@given(
+    st.integers(min_value=1, max_value=6),
+    st.integers(min_value=1, max_value=12),
+    st.integers(min_value=1, max_value=5),
+    st.data(),
+)
+def test_vectorised_top_k_matches_a_plain_sort(m, n, k, data):
+    import numpy as np
+
+    from scholarflow.operators.search import top_k_per_row
+
+    # Few distinct values, so ties and missing scores are common.
+    values = st.sampled_from([float("nan"), -1.0, 0.0, 0.25, 0.5, 1.0])
+    scores = np.array(data.draw(st.lists(st.lists(values, min_size=n, max_size=n), min_size=m, max_size=m)))
+    key_rank = np.array(data.draw(st.permutations(list(range(n)))))
+    rows, cols = top_k_per_row(scores, key_rank, k)
+    for i in range(m):
+        want = sorted(range(n), key=lambda j: (np.isnan(scores[i, j]), -np.nan_to_num(scores[i, j]), key_rank[j]))[:k]
+        assert list(cols[rows == i]) == want
