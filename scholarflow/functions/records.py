@@ -39,6 +39,11 @@ def first_element(col) -> Column:
     return F.get(as_column(col), 0)
 
 
+def first_authors(authors, n: int = 4) -> Column:
+    """The first n entries of an author list (all of a shorter list)."""
+    return F.slice(as_column(authors), 1, n)
+
+
 def year_from_date_parts(date_parts) -> Column:
     """First number of the first date-parts entry as an int; null if missing."""
     return F.get(F.get(as_column(date_parts), 0), 0).cast("int")

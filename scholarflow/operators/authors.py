@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarflow.functions.records import affiliation_names
+from scholarflow.functions.records import affiliation_names, first_authors
 
 # Author slots kept when authors are flattened into columns.
 AUTHOR_SLOTS = 4
@@ -23,9 +23,7 @@ def widen_authors(works: DataFrame, slots: int = AUTHOR_SLOTS) -> DataFrame:
     slots. Columns are all given_N, then all family_N, then all affiliation_N,
     after the existing columns.
     """
-    kept = works.filter(F.col("author").isNotNull()).withColumn(
-        "author", F.slice("author", 1, slots)
-    )
+    kept = works.filter(F.col("author").isNotNull()).withColumn("author", first_authors("author", slots))
     slot = [F.get(F.col("author"), i) for i in range(slots)]
     given = [s.getField("given").alias(f"given_{i + 1}") for i, s in enumerate(slot)]
     family = [s.getField("family").alias(f"family_{i + 1}") for i, s in enumerate(slot)]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.functions.records import export_doi, normalized_doi
 from scholarflow.operators.corpus import CORPUS_COLUMNS
+from scholarflow.operators.ordering import union_by_name
 
 
 def normalize_export_header(name: str) -> str:
@@ -40,7 +41,7 @@ def combine_corpora(papers: DataFrame, imported: DataFrame) -> DataFrame:
     left = papers.select(F.lit("papers").alias("source"), *CORPUS_COLUMNS)
     shared = [c for c in CORPUS_COLUMNS if c in imported.columns]
     right = imported.select(F.lit("csv").alias("source"), *shared)
-    return left.unionByName(right, allowMissingColumns=True).select("source", *CORPUS_COLUMNS)
+    return union_by_name(left, right).select("source", *CORPUS_COLUMNS)
 
 
 def match_to_works(export: DataFrame, works: DataFrame) -> DataFrame:

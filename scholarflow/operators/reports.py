@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.functions.records import given_family, numeric_id
 from scholarflow.operators.corpus import JOURNAL_ARTICLE
+from scholarflow.operators.ordering import sort_results
 from scholarflow.operators.works import WorkFields
 
 # Titles about climate adaptation (case-sensitive regular expression).
@@ -44,7 +45,7 @@ def title_listing(works: DataFrame, pattern: str = CLIMATE_ADAPTATION) -> DataFr
     return (
         _articles_with_title(works, pattern)
         .select(f.title.alias("title"), "type", "url", f.year.alias("year"))
-        .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("title"), F.asc_nulls_last("url"))
+        .transform(sort_results, "year", tiebreak=("title", "url"))
     )
 
 
@@ -61,7 +62,7 @@ def title_listing_bibliographic(works: DataFrame, pattern: str = CLIMATE_ADAPTAT
             f.first_family.alias("family_1"),
             f.year.alias("year"),
         )
-        .orderBy(F.asc_nulls_last("url"), F.asc_nulls_last("doi"))
+        .transform(sort_results, "url", tiebreak=("doi",))
     )
 
 
@@ -72,7 +73,7 @@ def title_listing_with_abstract(works: DataFrame, pattern: str = CLIMATE_ADAPTAT
         _articles_with_title(works, pattern)
         .filter(F.col("abstract").isNotNull())
         .select(f.title.alias("title"), "type", "url", "abstract", f.year.alias("year"))
-        .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("title"), F.asc_nulls_last("url"))
+        .transform(sort_results, "year", tiebreak=("title", "url"))
     )
 
 
@@ -103,7 +104,7 @@ def count_by_affiliation(works: DataFrame, year: int = 2020) -> DataFrame:
         .filter(F.col("year") == year)
         .groupBy("affiliation")
         .agg(F.count(F.lit(1)).alias("papers"))
-        .orderBy(F.desc("papers"), F.asc("affiliation"))
+        .transform(sort_results, "papers", descending=True, tiebreak=("affiliation",))
     )
 
 

@@ -82,3 +82,18 @@ def test_topics_doi_export_and_shards(spark):
     dois = spark.createDataFrame([(" doi:10.5555/AB ",), ("HTTPS://doi.example.org/10.5555/Ab",), (None,)], "d string")
     assert [r.x for r in dois.select(export_doi("d").alias("x")).collect()] == ["10.5555/ab", "10.5555/ab", None]
     assert _one(spark, shard_number, "12.json.gz", "string") == 12
+
+
+def test_ordering_helpers(spark):
+    from scholarflow.functions.records import first_authors
+    from scholarflow.operators.ordering import sort_results, top_k, union_by_name
+
+    df = spark.createDataFrame([(1, "b"), (None, "a"), (3, "c"), (1, "a")], "n int, s string")
+    assert [tuple(r) for r in sort_results(df, "n", tiebreak=("s",)).collect()] == [(1, "a"), (1, "b"), (3, "c"), (None, "a")]
+    assert [tuple(r) for r in sort_results(df, "n", descending=True, tiebreak=("s",)).collect()] == [(3, "c"), (1, "a"), (1, "b"), (None, "a")]
+    assert [tuple(r) for r in top_k(df, 2, "n", tiebreak=("s",)).collect()] == [(3, "c"), (1, "a")]
+    other = spark.createDataFrame([("x", 9.5)], "s string, f double")
+    both = union_by_name(df, other)
+    assert both.columns == ["n", "s", "f"] and both.count() == 5
+    authors = spark.createDataFrame([([str(i) for i in range(6)],), ([],)], "a array<string>")
+    assert [r.x for r in authors.select(first_authors("a").alias("x")).collect()] == [["0", "1", "2", "3"], []]
