@@ -9,6 +9,7 @@ from pyspark.sql.utils import AnalysisException
 from scholarflow.functions.text import clean_abstract
 from scholarflow.operators import authors, hygiene
 from scholarflow.operators.ingest import (
+    BROADCAST_SHARD_LIMIT,
     ROWS_PER_FILE,
     ROWS_PER_ROW_GROUP,
     attach_batches,
@@ -71,7 +72,11 @@ def ingest(
     labelled = attach_batches(items, batches, rows_per_file=rows_per_file)
     done = completed_batches(spark, out_dir)
     if done is not None:
-        labelled = labelled.join(F.broadcast(done), BATCH_COLUMN, "left_anti")
+        # One row per finished batch (a million rows each): broadcast below a
+        # checked count, joined with a shuffle above it.
+        if done.count() <= BROADCAST_SHARD_LIMIT:
+            done = F.broadcast(done)
+        labelled = labelled.join(done, BATCH_COLUMN, "left_anti")
     flat = flatten_works(labelled)
     columns = [c for c in WORKS_COLUMNS if c in flat.columns]
     if wide_authors:
