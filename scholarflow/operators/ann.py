@@ -127,17 +127,47 @@ def _probe_fn(centroids: np.ndarray, radii: np.ndarray, first_lists: int, dim: i
     return run
 
 
-def _score(probes: DataFrame, index: DataFrame) -> DataFrame:
-    return probes.join(index, "list_id").select(
-        "question_id",
-        "uuid",
-        F.array_max(F.transform("vecs", lambda v: cosine_similarity(F.col("embedding"), v))).alias("cos_sim"),
-    )
+def _local_best(k: int, dim: int):
+    """A mapInPandas function over (question, paper) candidates: each task's
+    k best papers per question, scored with NumPy (best cosine over the
+    paper's vectors)."""
 
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept: list[pd.DataFrame] = []
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            counts = pdf["vecs"].map(len).to_numpy()
+            flat = [v for vs in pdf["vecs"] for v in vs]
+            owner = np.repeat(np.arange(len(pdf)), counts)
+            vecs = _unit_rows(np.stack(flat).astype(np.float64).reshape(len(flat), dim)) if flat else np.zeros((0, dim))
+            qs = _unit_rows(np.stack(pdf["embedding"].to_numpy()).astype(np.float64).reshape(len(pdf), dim))
+            sims = np.einsum("ij,ij->i", vecs, qs[owner]) if len(flat) else np.zeros(0)
+            best = np.full(len(pdf), np.nan)
+            valid = ~np.isnan(sims)
+            np.fmax.at(best, owner[valid], sims[valid])
+            kept.append(pd.DataFrame({"question_id": pdf["question_id"].to_numpy(), "uuid": pdf["uuid"].to_numpy(), "cos_sim": best}))
+            kept = [_shrink(pd.concat(kept, ignore_index=True), k)]
+        if kept:
+            yield kept[0]
+
+    return run
 
-def _top_k(scored: DataFrame, k: int) -> DataFrame:
+
+def _shrink(frame: pd.DataFrame, k: int) -> pd.DataFrame:
+    """Per question, the k best rows (score descending, NaN last, then uuid)."""
+    frame = frame.sort_values(["question_id", "cos_sim", "uuid"], ascending=[True, False, True], na_position="last", kind="mergesort")
+    return frame.groupby("question_id", sort=False).head(k)
+
+
+def _top_k(candidates: DataFrame, index: DataFrame, k: int, dim: int) -> DataFrame:
+    """Rank 1..k per question over (question, list) probes joined to the index."""
+    local = candidates.join(index, "list_id").select("question_id", "embedding", "uuid", "vecs").mapInPandas(
+        _local_best(k, dim), "question_id bigint, uuid string, cos_sim double"
+    )
+    # At most tasks x k rows per question reach this window.
     rank = F.row_number().over(Window.partitionBy("question_id").orderBy(*rank_order()))
-    return scored.withColumn("rank", rank).filter(F.col("rank") <= k)
+    return local.withColumn("rank", rank).filter(F.col("rank") <= k)
 
 
 def approx_top_hits(
@@ -167,7 +197,7 @@ def approx_top_hits(
         _probe_fn(centroids, radii, first_lists, dim),
         "question_id bigint, embedding array<float>, list_id int, first boolean, bound double",
     )
-    first = _top_k(_score(probes.filter("first"), index), k)
+    first = _top_k(probes.filter("first"), index, k, dim)
     if not bound_check:
         return first.select("question_id", F.col("rank").cast("int").alias("rank"), "uuid", "cos_sim")
     # The k-th score per question, or -1 (every list is read) when fewer than k scored.
@@ -180,5 +210,11 @@ def approx_top_hits(
         .filter(F.col("bound") + F.lit(1e-9) >= F.col("kth"))
         .drop("kth")
     )
-    scored = first.select("question_id", "uuid", "cos_sim").unionByName(_score(second_probes, index))
-    return _top_k(scored, k).select("question_id", F.col("rank").cast("int").alias("rank"), "uuid", "cos_sim")
+    second = _top_k(second_probes, index, k, dim)
+    both = first.select("question_id", "uuid", "cos_sim").unionByName(second.select("question_id", "uuid", "cos_sim"))
+    rank = F.row_number().over(Window.partitionBy("question_id").orderBy(*rank_order()))
+    return (
+        both.withColumn("rank", rank)
+        .filter(F.col("rank") <= k)
+        .select("question_id", F.col("rank").cast("int").alias("rank"), "uuid", "cos_sim")
+    )

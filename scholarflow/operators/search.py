@@ -78,7 +78,9 @@ def semantic_search(corpus: DataFrame, vectors: DataFrame, query: Sequence[float
 def best_per_paper(corpus: DataFrame, vectors: DataFrame, query: Sequence[float] | None, dim: int = STORED_DIM) -> DataFrame:
     """Each corpus uuid's best score over its vectors (null only if all are null)."""
     scores = score_vectors(vectors, query, dim).groupBy("id").agg(F.max("cos_sim").alias("cos_sim"))
-    uuids = corpus.select(F.col("uuid").alias("id")).filter(F.col("id").isNotNull())
+    # Distinct ids first: a paper repeated across many corpus rows must not
+    # skew the join.
+    uuids = corpus.select(F.col("uuid").alias("id")).filter(F.col("id").isNotNull()).distinct()
     return scores.join(uuids, "id", "left_semi").withColumnRenamed("id", "uuid")
 
 
@@ -196,7 +198,7 @@ def batch_top_hits(
     qs = questions.filter(F.col("embedding").isNotNull() & (F.size("embedding") == dim)).select(
         "question_id", "embedding"
     )
-    uuids = corpus.select(F.col("uuid").alias("id")).filter(F.col("id").isNotNull())
+    uuids = corpus.select(F.col("uuid").alias("id")).filter(F.col("id").isNotNull()).distinct()
     cands = spread_if_narrow(
         searchable_vectors(vectors, dim)
         .join(uuids, "id", "left_semi")

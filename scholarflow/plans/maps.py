@@ -68,7 +68,7 @@ def approx_semantic_search(
     bound_check: bool = True,
 ) -> DataFrame:
     """Top-k corpus papers for every question, reading only the nearest index lists."""
-    uuids = corpus(spark, tables_dir).select(F.col("uuid").alias("id")).filter(F.col("id").isNotNull())
+    uuids = corpus(spark, tables_dir).select(F.col("uuid").alias("id")).filter(F.col("id").isNotNull()).distinct()
     papers = (
         vectors.searchable_vectors(read_table(spark, tables_dir, "paper_vectors"))
         .join(uuids, "id", "left_semi")

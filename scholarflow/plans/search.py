@@ -65,7 +65,7 @@ def search_csv_corpus(spark: SparkSession, tables_dir: str, question_id: int = D
 def corpus_points(spark: SparkSession, tables_dir: str, papers: DataFrame | None = None) -> DataFrame:
     """Distinct corpus uuids with exactly one distinct valid stored vector."""
     papers = corpus(spark, tables_dir) if papers is None else papers
-    uuids = papers.select(F.col("uuid").alias("id")).filter(F.col("id").isNotNull())
+    uuids = papers.select(F.col("uuid").alias("id")).filter(F.col("id").isNotNull()).distinct()
     ok = vectors.ok_vectors(read_table(spark, tables_dir, "paper_vectors"))
     return ok.join(uuids, "id", "left_semi")
 
