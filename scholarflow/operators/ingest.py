@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.functions.records import shard_number
 from scholarflow.operators.positions import with_positions
-from scholarflow.sinks.parquet import ROWS_PER_FILE, ROWS_PER_ROW_GROUP, write_sized_parquet
+from scholarflow.sinks.parquet import ROWS_PER_FILE
 
 # Records a dump file is expected to hold, which with the rows per output
 # file sets how many dump files go into one output batch.

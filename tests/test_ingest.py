@@ -7,7 +7,8 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from scholarflow.operators.ingest import shard_batches, write_sized_parquet
+from scholarflow.operators.ingest import shard_batches
+from scholarflow.sinks.parquet import write_sized_parquet
 from scholarflow.operators.works import flatten_works
 from scholarflow.plans.works import ingest
 from scholarflow.sources.dumps import read_dump_items
