@@ -18,22 +18,43 @@ _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
 
 
-def dedupe_works(works: DataFrame) -> DataFrame:
-    """One current record per stored DOI: the most recently registered row.
-
-    Rows with a null DOI are left out; DOIs are compared as stored. `copies`
-    counts the DOI's rows. The kept row has the greatest created timestamp
-    (null lowest), then the smallest shard number, then the smallest item.
-    """
+def _recency(works: DataFrame):
     f = WorkFields(works)
     has_pos = "shard" in works.columns and "item" in works.columns
     shard_no = F.coalesce(shard_number("shard"), F.lit(_LONG_MAX)) if has_pos else F.lit(0)
     item = F.coalesce(F.col("item").cast("bigint"), F.lit(_LONG_MAX)) if has_pos else F.lit(0)
-    recency = F.struct(
+    return F.struct(
         F.coalesce(f.created_timestamp, F.lit(_LONG_MIN)).alias("ts"),
         (-shard_no).alias("shard"),
         (-item).alias("item"),
     )
+
+
+def current_records(works: DataFrame) -> DataFrame:
+    """Works with each stored DOI reduced to its latest-registered row.
+
+    Same choice as `dedupe_works` (greatest created timestamp, then smallest
+    dump file number, then smallest item), but whole rows are kept. Rows
+    with a null DOI cannot be matched to each other and are kept as they are.
+    """
+    keyed = works.filter(F.col("doi").isNotNull())
+    latest = (
+        keyed.groupBy("doi")
+        .agg(F.max_by(F.struct(*[F.col(c) for c in works.columns]), _recency(works)).alias("_row"))
+        .select("_row.*")
+    )
+    return latest.unionByName(works.filter(F.col("doi").isNull()))
+
+
+def dedupe_works(works: DataFrame) -> DataFrame:
+    """One current record per stored DOI: the most recently registered row.
+
+    Rows with a null DOI are left out; DOIs are compared as stored. `copies`
+    counts the DOI's rows. The kept row has the greatest created timestamp
+    (null lowest), then the smallest shard number, then the smallest item.
+    """
+    f = WorkFields(works)
+    recency = _recency(works)
     kept = F.struct(
         f.title.alias("title"),
         f.year.alias("year"),

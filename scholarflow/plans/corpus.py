@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarflow.operators import imports, overlap
+from scholarflow.operators import hygiene, imports, overlap
 from scholarflow.operators.corpus import CORPUS_COLUMNS, DEFAULT_KEYWORDS, select_corpora, select_corpus
 from scholarflow.operators.works import standardize_headers
 from scholarflow.sinks.storage import fresh_dir
@@ -168,3 +168,14 @@ def apply_columns(
     By default every column is rendered as text, ready for a flat export.
     """
     return standardize_headers(read_works(spark, tables_dir), func)
+
+
+def current_corpus(
+    spark: SparkSession, tables_dir: str, keywords: Iterable[str] | None = DEFAULT_KEYWORDS
+) -> DataFrame:
+    """The keyword corpus over the current record of each DOI.
+
+    Re-deposits and exact repeats of a DOI count once, through its latest
+    registered record; works without a DOI are kept as they are.
+    """
+    return select_corpus(hygiene.current_records(read_works(spark, tables_dir)), keywords)
