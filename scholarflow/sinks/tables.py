@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql.utils import AnalysisException
+
+from scholarflow.sinks.storage import materialize
 
 _PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
 
@@ -29,7 +32,14 @@ def replace_table(df: DataFrame, name: str, properties: dict[str, str] | None =
     """
     spark = df.sparkSession
     ident = table_identifier(name)
-    df.write.mode("overwrite").format("parquet").saveAsTable(ident)
+    try:
+        df.write.mode("overwrite").format("parquet").saveAsTable(ident)
+    except AnalysisException as err:
+        if "read from" not in str(err) and "being read" not in str(err):
+            raise
+        # The result reads the table it replaces: write the rows once to
+        # shared storage, then replace the table from that copy.
+        materialize(df, "replace_table").write.mode("overwrite").format("parquet").saveAsTable(ident)
     if properties:
         set_table_properties(spark, name, properties)
     return spark.table(ident)

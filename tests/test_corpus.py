@@ -32,3 +32,11 @@ def test_adding_a_keyword_never_adds_rows(spark, sf01):
     narrower = corpus_plans.corpus(spark, sf01, ["heat", "mortality"]).count()
     assert narrower <= base
     assert corpus_plans.corpus(spark, sf01, []).count() >= base
+
+
+def test_a_table_can_be_replaced_by_a_result_that_reads_it(spark):
+    from scholarflow.sinks.tables import replace_table
+
+    replace_table(spark.range(10).withColumnRenamed("id", "n"), "self_replace")
+    replaced = replace_table(spark.table("self_replace").filter("n % 2 = 0"), "self_replace")
+    assert sorted(r.n for r in replaced.collect()) == [0, 2, 4, 6, 8]
