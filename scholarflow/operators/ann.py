@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarflow.functions.vectors import cosine_similarity, is_valid_vector, unit_vector
-from scholarflow.operators.search import TOP_K, _unit_rows, rank_order
+from scholarflow.operators.search import TOP_K, rank_order
+from scholarflow.operators.topk import unit_rows
 from scholarflow.sinks.storage import materialize
 
 # Papers whose vectors cannot be placed (all null-scoring) sit in this list,
@@ -69,7 +70,7 @@ def list_radii(index: DataFrame, centroids: np.ndarray, dim: int) -> np.ndarray:
 
     One row per list comes back to the driver (at most MAX_LISTS rows).
     """
-    cunit = _unit_rows(centroids.astype(np.float64))
+    cunit = unit_rows(centroids.astype(np.float64))
     lookup = index.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(cunit)], "list_id int, c array<double>"
     )
@@ -95,14 +96,14 @@ def _probe_fn(centroids: np.ndarray, radii: np.ndarray, first_lists: int, dim: i
     b from c, the angle between q and x is at least b - a, so the cosine is
     at most cos(max(0, b - radius)).
     """
-    cunit = _unit_rows(centroids.astype(np.float64))
+    cunit = unit_rows(centroids.astype(np.float64))
     radius = np.arccos(np.clip(radii, -1.0, 1.0))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if pdf.empty:
                 continue
-            q = _unit_rows(np.stack(pdf["embedding"].to_numpy()).astype(np.float64).reshape(len(pdf), dim))
+            q = unit_rows(np.stack(pdf["embedding"].to_numpy()).astype(np.float64).reshape(len(pdf), dim))
             sims = np.clip(np.nan_to_num(q @ cunit.T, nan=-1.0), -1.0, 1.0)
             bounds = np.cos(np.maximum(0.0, np.arccos(sims) - radius[None, :]))
             order = np.argsort(-sims, axis=1, kind="stable")
@@ -140,8 +141,8 @@ def _local_best(k: int, dim: int):
             counts = pdf["vecs"].map(len).to_numpy()
             flat = [v for vs in pdf["vecs"] for v in vs]
             owner = np.repeat(np.arange(len(pdf)), counts)
-            vecs = _unit_rows(np.stack(flat).astype(np.float64).reshape(len(flat), dim)) if flat else np.zeros((0, dim))
-            qs = _unit_rows(np.stack(pdf["embedding"].to_numpy()).astype(np.float64).reshape(len(pdf), dim))
+            vecs = unit_rows(np.stack(flat).astype(np.float64).reshape(len(flat), dim)) if flat else np.zeros((0, dim))
+            qs = unit_rows(np.stack(pdf["embedding"].to_numpy()).astype(np.float64).reshape(len(pdf), dim))
             sims = np.einsum("ij,ij->i", vecs, qs[owner]) if len(flat) else np.zeros(0)
             best = np.full(len(pdf), np.nan)
             valid = ~np.isnan(sims)

@@ -19,7 +19,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarflow.operators.search import _key_rank, _unit_rows, rank_order, top_k_per_row
+from scholarflow.operators.search import rank_order
+from scholarflow.operators.topk import key_rank, top_k_per_row, unit_rows
 
 # Smallest block of papers. Blocks grow beyond this so that there are at most
 # MAX_BLOCKS of them: every paper is copied once per block, so the block
@@ -37,11 +38,11 @@ def _block_top_k(k: int, dim: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.
         empty = pd.DataFrame({"uuid": pd.Series(dtype=str), "neighbor": pd.Series(dtype=str), "cos_sim": pd.Series(dtype=float)})
         if queries.empty or cands.empty:
             return empty
-        q = _unit_rows(np.stack(queries["q_vec"].to_numpy()).astype(np.float64).reshape(len(queries), dim))
-        c = _unit_rows(np.stack(cands["c_vec"].to_numpy()).astype(np.float64).reshape(len(cands), dim))
+        q = unit_rows(np.stack(queries["q_vec"].to_numpy()).astype(np.float64).reshape(len(queries), dim))
+        c = unit_rows(np.stack(cands["c_vec"].to_numpy()).astype(np.float64).reshape(len(cands), dim))
         cid = cands["c_uuid"].to_numpy()
         qids = queries["q_uuid"].to_numpy()
-        rank = _key_rank(cid)
+        rank = key_rank(cid)
         # Where each query paper sits among the candidates (-1: not there).
         self_pos = pd.Index(cid).get_indexer(qids)
         out = []

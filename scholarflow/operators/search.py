@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.functions.vectors import cosine_to_constant_batched
 from scholarflow.operators.partitioning import spread_if_narrow
+from scholarflow.operators.topk import key_rank, top_k_per_row, unit_rows
 from scholarflow.operators.vectors import STORED_DIM, searchable_vectors
 
 # Hits kept by default for a top-k search.
@@ -108,54 +109,14 @@ def top_hits(
     )
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    """Rows scaled to unit length; rows that are not finite or have norm 0 become NaN."""
-    norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
-    ok = np.isfinite(matrix).all(axis=1) & np.isfinite(norms) & (norms > 0)
-    out = np.full_like(matrix, np.nan)
-    out[ok] = matrix[ok] / norms[ok, None]
-    return out
-
-
-def top_k_per_row(scores: np.ndarray, key_rank: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k best columns of every row of a score matrix, vectorised.
-
-    Order: score descending with NaN last, ties by `key_rank` (the columns'
-    positions in key order). Returns (rows, cols), grouped by row and in rank
-    order within a row. Ties at the k-th score are all kept as candidates
-    before the exact ordering, so the result is exact.
-    """
-    m, n = scores.shape
-    if m == 0 or n == 0:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    filled = np.where(np.isnan(scores), -np.inf, scores)
-    if n > k:
-        kth = np.partition(filled, n - k, axis=1)[:, n - k]
-        rows, cols = np.nonzero(filled >= kth[:, None])
-    else:
-        rows, cols = np.nonzero(np.ones((m, n), dtype=bool))
-    order = np.lexsort((key_rank[cols], -filled[rows, cols], rows))
-    rows, cols = rows[order], cols[order]
-    starts = np.searchsorted(rows, np.arange(m))
-    keep = (np.arange(len(rows)) - starts[rows]) < k
-    return rows[keep], cols[keep]
-
-
-def _key_rank(keys: np.ndarray) -> np.ndarray:
-    order = np.argsort(keys.astype(str), kind="stable")
-    rank = np.empty(len(keys), dtype=np.int64)
-    rank[order] = np.arange(len(keys))
-    return rank
-
-
 def _local_top_k(question_ids: np.ndarray, qmatrix: np.ndarray, k: int, dim: int):
     """A mapInPandas function: each task's k best distinct uuids per question."""
-    qunit = _unit_rows(qmatrix.astype(np.float64))
+    qunit = unit_rows(qmatrix.astype(np.float64))
 
     def shrink(best: pd.DataFrame) -> pd.DataFrame:
         # Keep the rows that are among some question's k best so far.
         idx = best.index.to_numpy()
-        rows, cols = top_k_per_row(best.to_numpy().T, _key_rank(idx), k)
+        rows, cols = top_k_per_row(best.to_numpy().T, key_rank(idx), k)
         return best.iloc[np.unique(cols)]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -164,7 +125,7 @@ def _local_top_k(question_ids: np.ndarray, qmatrix: np.ndarray, k: int, dim: int
             if pdf.empty:
                 continue
             vecs = np.stack(pdf["embeddings"].to_numpy()).astype(np.float64).reshape(len(pdf), dim)
-            scores = _unit_rows(vecs) @ qunit.T
+            scores = unit_rows(vecs) @ qunit.T
             frame = pd.DataFrame(scores, index=pdf["uuid"].to_numpy()).groupby(level=0).max()
             best = frame if best is None else pd.concat([best, frame]).groupby(level=0).max()
             if len(best) > 8 * k:
@@ -173,7 +134,7 @@ def _local_top_k(question_ids: np.ndarray, qmatrix: np.ndarray, k: int, dim: int
             return
         idx = best.index.to_numpy()
         matrix = best.to_numpy().T  # questions x uuids
-        rows, cols = top_k_per_row(matrix, _key_rank(idx), k)
+        rows, cols = top_k_per_row(matrix, key_rank(idx), k)
         yield pd.DataFrame(
             {"question_id": question_ids[rows].astype(np.int64), "uuid": idx[cols], "cos_sim": matrix[rows, cols]}
         )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from scholarflow.operators import fulltext, sections
 from scholarflow.operators.search import top_hits
 from scholarflow.plans.corpus import corpus
-from scholarflow.plans.search import DEFAULT_QUESTION_ID, _question
+from scholarflow.plans.search import DEFAULT_QUESTION_ID, stored_question_vector
 from scholarflow.sources.tables import read_table, read_works
 
 
@@ -44,7 +44,8 @@ def hits_with_fulltext(
     The ranking is cut to k before files are checked.
     """
     papers = corpus(spark, tables_dir)
-    hits = top_hits(papers, read_table(spark, tables_dir, "paper_vectors"), _question(spark, tables_dir, question_id), k)
+    question = stored_question_vector(spark, tables_dir, question_id)
+    hits = top_hits(papers, read_table(spark, tables_dir, "paper_vectors"), question, k)
     stored = fulltext.with_stored_file(hits.select("uuid"), _listing(spark, tables_dir))
     # At most k ids: broadcast to the corpus.
     rows = papers.join(F.broadcast(stored), "uuid", "left_semi").select(
@@ -63,7 +64,8 @@ def methods_sections(
 ) -> DataFrame:
     """Method sections of the full texts of the top-k hits for a question."""
     papers = corpus(spark, tables_dir)
-    hits = top_hits(papers, read_table(spark, tables_dir, "paper_vectors"), _question(spark, tables_dir, question_id), k)
+    question = stored_question_vector(spark, tables_dir, question_id)
+    hits = top_hits(papers, read_table(spark, tables_dir, "paper_vectors"), question, k)
     docs = read_table(spark, tables_dir, "fulltext_html").filter(F.col("path").endswith(fulltext.PDF_SUFFIX))
     docs = docs.withColumn("uuid", fulltext.file_stem("path"))
     # Only the top-k papers' texts are split; k ids are broadcast.

@@ -9,7 +9,7 @@ from scholarflow.operators import ann, maps, vectors
 from scholarflow.operators.reports import topic_label
 from scholarflow.operators.search import TOP_K, top_hits
 from scholarflow.plans.corpus import corpus
-from scholarflow.plans.search import DEFAULT_QUESTION_ID, _question, corpus_points
+from scholarflow.plans.search import DEFAULT_QUESTION_ID, corpus_points, stored_question_vector
 from scholarflow.sinks.storage import materialize
 from scholarflow.sources.tables import read_table
 
@@ -40,7 +40,8 @@ def topic_map(spark: SparkSession, tables_dir: str, question_id: int = DEFAULT_Q
     )
     points = paper_points.unionByName(csv_points)
     coords = maps.project_2d(points, id_col=["source", "uuid"])
-    hits = top_hits(papers, read_table(spark, tables_dir, "paper_vectors"), _question(spark, tables_dir, question_id), k)
+    question = stored_question_vector(spark, tables_dir, question_id)
+    hits = top_hits(papers, read_table(spark, tables_dir, "paper_vectors"), question, k)
     # At most k hit ids, broadcast.
     flagged = F.broadcast(hits.select("uuid", F.lit(True).alias("_hit")))
     return (

@@ -16,7 +16,7 @@ from scholarflow.sources.tables import read_table, read_works
 DEFAULT_QUESTION_ID = 1000003
 
 
-def _question(spark: SparkSession, tables_dir: str, question_id: int):
+def stored_question_vector(spark: SparkSession, tables_dir: str, question_id: int):
     return search.question_vector(read_table(spark, tables_dir, "questions"), question_id)
 
 
@@ -25,7 +25,7 @@ def semantic_search(spark: SparkSession, tables_dir: str, question_id: int = DEF
     return search.semantic_search(
         corpus(spark, tables_dir),
         read_table(spark, tables_dir, "paper_vectors"),
-        _question(spark, tables_dir, question_id),
+        stored_question_vector(spark, tables_dir, question_id),
     )
 
 
@@ -36,7 +36,7 @@ def search_top_hits(
     return search.top_hits(
         corpus(spark, tables_dir),
         read_table(spark, tables_dir, "paper_vectors"),
-        _question(spark, tables_dir, question_id),
+        stored_question_vector(spark, tables_dir, question_id),
         k,
     )
 
@@ -56,7 +56,7 @@ def search_csv_corpus(spark: SparkSession, tables_dir: str, question_id: int = D
     return search.search_table(
         read_table(spark, tables_dir, "external_papers"),
         read_table(spark, tables_dir, "csv_vectors"),
-        _question(spark, tables_dir, question_id),
+        stored_question_vector(spark, tables_dir, question_id),
         key="key",
         columns=("title",),
     )

@@ -54,7 +54,7 @@ def test_keyword_test_matches_python(spark, batch, keyword):
 def test_vectorised_top_k_matches_a_plain_sort(m, n, k, data):
     import numpy as np
 
-    from scholarflow.operators.search import top_k_per_row
+    from scholarflow.operators.topk import top_k_per_row
 
     # Few distinct values, so ties and missing scores are common.
     values = st.sampled_from([float("nan"), -1.0, 0.0, 0.25, 0.5, 1.0])

@@ -58,7 +58,7 @@ def test_methods_sections_are_method_titled_sections_of_top_hits(spark, sf01):
     hits = {r.uuid for r in fulltext.top_hits(
         fulltext.corpus(spark, sf01),
         spark.read.parquet(f"{sf01}/paper_vectors.parquet"),
-        fulltext._question(spark, sf01, 1000003),
+        fulltext.stored_question_vector(spark, sf01, 1000003),
         30,
     ).collect()}
     docs = spark.read.parquet(f"{sf01}/fulltext_html.parquet").collect()
