@@ -66,6 +66,7 @@ JOBS: dict[str, Job] = {
     "embed_all_abstracts": embeddings.embed_all_abstracts,
     "embed_sections": embeddings.embed_sections,
     "search_by_text": embeddings.search_by_text,
+    "search_sections": embeddings.search_sections,
     # maps
     "map_papers_2d": maps.map_papers_2d,
     "topic_map": maps.topic_map,

@@ -7,11 +7,12 @@ table that records the encoder's name and length.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarflow.encoders import DEFAULT_ENCODER, TextEncoder, check_compatible, get_encoder
 from scholarflow.functions.records import paper_id
+from scholarflow.functions.vectors import cosine_to_constant_batched
 from scholarflow.functions.text import clean_abstract
 from scholarflow.operators import imports, sections
 from scholarflow.operators.partitioning import spread, spread_if_narrow
@@ -154,3 +155,46 @@ def search_by_text(
         raise KeyError(f"no single question with id {question_id}")
     query = [float(x) for x in question[0].embedding]
     return top_hits(papers, stored, query, k=k, dim=encoder.dim)
+
+
+def search_sections(
+    spark: SparkSession,
+    tables_dir: str,
+    question_id: int = 1000003,
+    k: int = 30,
+    encoder_name: str = DEFAULT_ENCODER,
+    table_name: str = "fulltext_sections",
+    sql_name: str = SQL_FUNCTION,
+) -> DataFrame:
+    """The k full-text sections that best answer a stored question's text.
+
+    Sections are encoded and stored (as `embed_sections` does); the question
+    is encoded by the same encoder through its SQL function; the stored
+    table's encoder is checked; sections are ranked by cosine descending,
+    ties by path and section number, as a take-ordered top-k.
+    """
+    encoder = get_encoder(encoder_name)
+    stored = embed_sections(spark, tables_dir, encoder_name, table_name)
+    ensure_same_encoder(spark, f"{table_name}_embeddings", encoder)
+    encoder.register(spark, sql_name)
+    question = (
+        read_table(spark, tables_dir, "questions")
+        .filter(F.col("question_id") == question_id)
+        .select(F.call_function(sql_name, F.col("text")).alias("embedding"))
+        .limit(2)
+        .collect()
+    )
+    if len(question) != 1:
+        raise KeyError(f"no single question with id {question_id}")
+    query = [float(x) for x in question[0].embedding]
+    scored = stored.select("path", "section_num", cosine_to_constant_batched("embeddings", query).alias("cos_sim"))
+    top = scored.orderBy(F.desc_nulls_last("cos_sim"), "path", "section_num").limit(k)
+    # k rows: only the documents they come from are split again for titles.
+    docs = read_table(spark, tables_dir, "fulltext_html").join(F.broadcast(top.select("path").distinct()), "path", "left_semi")
+    titles = sections.split_sections(docs).select("path", "section_num", "title")
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc_nulls_last("cos_sim"), "path", "section_num")))
+    return (
+        ranked.join(titles, ["path", "section_num"], "left")
+        .select(F.col("rank").cast("int").alias("rank"), "path", "section_num", "title", "cos_sim")
+        .orderBy("rank")
+    )

@@ -83,3 +83,21 @@ def test_questions_refuse_vectors_of_another_encoder(spark, sf001):
     embeddings.embed_questions(spark, sf001, encoder_name="hashing-32", vectors_table="refusal_embed_abstracts")
     with pytest.raises(ValueError):
         embeddings.embed_questions(spark, sf001, encoder_name="hashing-16", vectors_table="refusal_embed_abstracts")
+
+
+def test_search_sections_matches_brute_force(spark, sf01):
+    from scholarflow.encoders.hashing import hashing_batch_fn
+    from scholarflow.operators.sections import section_text, split_sections
+
+    got = embeddings.search_sections(spark, sf01, k=8, encoder_name="hashing-64", table_name="section_search").collect()
+    parts = split_sections(spark.read.parquet(f"{sf01}/fulltext_html.parquet"))
+    rows = parts.select("path", "section_num", "title", section_text("html").alias("text")).collect()
+    text = spark.read.parquet(f"{sf01}/questions.parquet").filter("question_id = 1000003").first().text
+    enc = hashing_batch_fn(64)
+    q = enc(np.array([text], dtype=object))[0].astype(float)
+    vecs = enc(np.array([r.text for r in rows], dtype=object)).astype(float)
+    scored = [(float(v @ q / (np.linalg.norm(v) * np.linalg.norm(q))), r.path, r.section_num, r.title) for v, r in zip(vecs, rows)]
+    want = sorted(scored, key=lambda t: (-t[0], t[1], t[2]))[:8]
+    assert [(r.rank, r.path, r.section_num, r.title) for r in got] == [(i + 1, p, n, t) for i, (_, p, n, t) in enumerate(want)]
+    for r, w in zip(got, want):
+        assert r.cos_sim == pytest.approx(w[0], abs=1e-5)
