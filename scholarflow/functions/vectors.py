@@ -78,7 +78,7 @@ def cosine_similarity(a, b) -> Column:
     na, nb = squared_norm(va), squared_norm(vb)
     ok = all_finite(va) & all_finite(vb) & (na > 0) & (nb > 0)
     return F.when(
-        F.size(va) != F.size(vb),
+        va.isNotNull() & vb.isNotNull() & (F.size(va) != F.size(vb)),
         F.raise_error(F.lit("cosine_similarity: vectors differ in length")),
     ).when(ok, dot(va, vb) / (F.sqrt(na) * F.sqrt(nb)))
 
@@ -97,7 +97,7 @@ def cosine_to_constant(v, query: Sequence[float]) -> Column:
     nb = squared_norm(vb)
     ok = all_finite(vb) & (nb > 0)
     return F.when(
-        F.size(vb) != len(q),
+        vb.isNotNull() & (F.size(vb) != len(q)),
         F.raise_error(F.lit("cosine_similarity: vectors differ in length")),
     ).when(ok, dot(vb, q) / (F.lit(math.sqrt(qn2)) * F.sqrt(nb)))
 
