@@ -81,8 +81,11 @@ def first_affiliation_name(affiliations) -> Column:
 
 
 def shard_number(shard) -> Column:
-    """Integer before the first '.' of a dump file name such as '12.json.gz'."""
-    return F.substring_index(as_column(shard), ".", 1).cast("bigint")
+    """Integer before the first '.' of a dump file name such as '12.json.gz'.
+
+    Null for a name that does not start with a number, rather than an error.
+    """
+    return F.substring_index(as_column(shard), ".", 1).try_cast("bigint")
 
 
 def normalized_doi(doi) -> Column:

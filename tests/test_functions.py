@@ -97,3 +97,8 @@ def test_ordering_helpers(spark):
     assert both.columns == ["n", "s", "f"] and both.count() == 5
     authors = spark.createDataFrame([([str(i) for i in range(6)],), ([],)], "a array<string>")
     assert [r.x for r in authors.select(first_authors("a").alias("x")).collect()] == [["0", "1", "2", "3"], []]
+
+
+def test_shard_number_of_odd_names(spark):
+    df = spark.createDataFrame([("12.json.gz",), ("notes.json.gz",), ("007.json.gz",)], "s string")
+    assert [r.n for r in df.select(shard_number("s").alias("n")).collect()] == [12, None, 7]
