@@ -17,7 +17,7 @@ from scholarflow.operators.ingest import (
 from scholarflow.sinks.parquet import ROWS_PER_FILE, ROWS_PER_ROW_GROUP, write_sized_parquet
 from scholarflow.operators.works import WORKS_COLUMNS, flatten_works
 from scholarflow.sinks.storage import stable_state_dir
-from scholarflow.sources.dumps import read_dump_items
+from scholarflow.sources.dumps import read_dump_items, read_item_table
 from scholarflow.sources.files import list_files
 from scholarflow.sources.tables import read_works, table_path
 
@@ -114,15 +114,17 @@ def ingest_dumps(
 
 
 def ingest_works(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the raw works of `tables_dir` into the flat works table."""
-    out_dir = stable_state_dir(spark, "ingest_works", table_path(tables_dir, "works_raw")) + "/works"
-    return ingest(spark, read_works(spark, tables_dir), out_dir)
+    """Ingest the raw dump items of `tables_dir` into the flat works table."""
+    items_path = table_path(tables_dir, "works_raw")
+    out_dir = stable_state_dir(spark, "ingest_works", items_path) + "/works"
+    return ingest(spark, read_item_table(spark, items_path), out_dir)
 
 
 def ingest_works_wide_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest with four author slots flattened into columns."""
-    out_dir = stable_state_dir(spark, "ingest_works_wide", table_path(tables_dir, "works_raw")) + "/works"
-    return ingest(spark, read_works(spark, tables_dir), out_dir, wide_authors=True)
+    items_path = table_path(tables_dir, "works_raw")
+    out_dir = stable_state_dir(spark, "ingest_works_wide", items_path) + "/works"
+    return ingest(spark, read_item_table(spark, items_path), out_dir, wide_authors=True)
 
 
 def shard_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

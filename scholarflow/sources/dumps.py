@@ -128,3 +128,17 @@ def read_dump_items(
             for f, r in zip(record_schema.fields, renamed.fields)
         ],
     )
+
+
+# Dump items as a table: their position in the dump, then the record keys
+# with standardised names.
+ITEM_SCHEMA = T.StructType(
+    [T.StructField("shard", T.StringType()), T.StructField("item", T.IntegerType())]
+    + standardize_type(RECORD_SCHEMA).fields
+)
+
+
+def read_item_table(spark: SparkSession, path: str, schema: T.StructType = ITEM_SCHEMA) -> DataFrame:
+    """Dump items already stored as a table (one row per item), read with the
+    declared item schema: keys a file lacks read as null, others are dropped."""
+    return spark.read.schema(schema).parquet(path)
