@@ -28,6 +28,7 @@ from scholarflow.operators.fulltext import missing_fulltext, pdf_files
 from scholarflow.operators.works import WORKS_COLUMNS, WorkFields, flatten_works
 from scholarflow.plans.corpus import corpus
 from scholarflow.sinks.storage import stable_state_dir
+from scholarflow.sources.dumps import ITEM_SCHEMA
 from scholarflow.sources.tables import read_works, table_path
 from scholarflow.streaming.sources import table_stream
 
@@ -121,7 +122,7 @@ def _schema_of(df: DataFrame):
 def stream_ingest_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest raw works as a stream into the flat works folder; return the folder."""
     out, cp = _state(spark, "stream_ingest_works", tables_dir, "works_raw")
-    query = start_ingest(table_stream(spark, tables_dir, "works_raw"), out, cp)
+    query = start_ingest(table_stream(spark, tables_dir, "works_raw", schema=ITEM_SCHEMA), out, cp)
     _finish(query)
     return _read_output(spark, out, _schema_of(flatten_works(read_works(spark, tables_dir))))
 
@@ -129,21 +130,21 @@ def stream_ingest_works(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_build_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keep the default keyword corpus current from arriving works."""
     out, cp = _state(spark, "stream_build_corpus", tables_dir, "works_raw")
-    _finish(start_corpus(table_stream(spark, tables_dir, "works_raw"), out, cp))
+    _finish(start_corpus(table_stream(spark, tables_dir, "works_raw", schema=ITEM_SCHEMA), out, cp))
     return _read_output(spark, out, corpus(spark, tables_dir).schema)
 
 
 def stream_count_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running journal-article counts per publication year over arriving works."""
     out, cp = _state(spark, "stream_count_by_year", tables_dir, "works_raw")
-    _finish(start_year_counts(table_stream(spark, tables_dir, "works_raw"), out, cp))
+    _finish(start_year_counts(table_stream(spark, tables_dir, "works_raw", schema=ITEM_SCHEMA), out, cp))
     return _read_output(spark, out, "year int, works bigint")
 
 
 def stream_embed_corpus(spark: SparkSession, tables_dir: str, encoder_name: str = DEFAULT_ENCODER) -> DataFrame:
     """Encode corpus abstracts as corpus rows arrive; return the vectors folder."""
     out, cp = _state(spark, f"stream_embed_corpus_{encoder_name}", tables_dir, "works_raw")
-    _finish(start_embeddings(table_stream(spark, tables_dir, "works_raw"), out, cp, encoder_name))
+    _finish(start_embeddings(table_stream(spark, tables_dir, "works_raw", schema=ITEM_SCHEMA), out, cp, encoder_name))
     return _read_output(spark, out, "id string, embeddings array<float>")
 
 
