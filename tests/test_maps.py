@@ -81,3 +81,16 @@ def test_approx_search_recall(spark, request, which):
                 assert r.cos_sim == pytest.approx(best[r.uuid], rel=1e-6)
         assert list(mine.sort_values("rank").cos_sim.fillna(-9)) == sorted(mine.cos_sim.fillna(-9), reverse=True)
     assert np.mean(recalls) >= 0.9 and min(recalls) >= 0.7, recalls
+
+
+@pytest.mark.parametrize("which", ["sf01", "odd"])
+def test_map_matches_numpy_on_real_vectors(spark, request, which):
+    tables = request.getfixturevalue(which)
+    points = search.corpus_points(spark, tables).toPandas()
+    ids = list(points.id)
+    vecs = np.array([np.asarray(v, dtype=np.float32) for v in points.embeddings], dtype=float)
+    want = _numpy_map(vecs)
+    got = {r.id: (r.x, r.y) for r in maps.map_papers_2d(spark, tables).collect()}
+    for i, pid in enumerate(ids):
+        assert got[pid][0] == pytest.approx(want[i, 0], abs=1e-6)
+        assert got[pid][1] == pytest.approx(want[i, 1], abs=1e-6)
