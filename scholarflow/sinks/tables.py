@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from scholarflow.sinks.storage import materialize
 

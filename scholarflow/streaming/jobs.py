@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from scholarflow.encoders import DEFAULT_ENCODER, get_encoder
 from scholarflow.operators.corpus import JOURNAL_ARTICLE, select_corpus
