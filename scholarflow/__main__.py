@@ -3,6 +3,8 @@
     python -m scholarflow list
     python -m scholarflow run build_corpus /data/tables --show 20
     python -m scholarflow run count_by_affiliation /data/tables --out /data/reports/affiliations
+    python -m scholarflow ingest-dumps /data/dumps /data/works --wide-authors
+    python -m scholarflow import-csv /data/export.csv --id Key --text "Abstract Note" --table my_list
 
 On a cluster, submit the same module with spark-submit and leave --master unset.
 """
@@ -12,6 +14,8 @@ from __future__ import annotations
 import argparse
 
 from scholarflow.jobs import JOBS
+from scholarflow.plans.corpus import import_csv_file
+from scholarflow.plans.works import ingest_dumps
 from scholarflow.session import create_session
 
 
@@ -24,8 +28,19 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("tables_dir")
     run.add_argument("--out", help="write the result as Parquet to this folder")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
-    run.add_argument("--master", help="Spark master, e.g. local[8]; unset on a cluster")
-    run.add_argument("--shuffle-partitions", type=int)
+    ingest = sub.add_parser("ingest-dumps", help="ingest *.json.gz dump files into a works folder")
+    ingest.add_argument("dump_root")
+    ingest.add_argument("out_dir")
+    ingest.add_argument("--wide-authors", action="store_true", help="add four author slots as columns")
+    ingest.add_argument("--per-batch", type=int, help="dump files per output batch (default 200)")
+    imp = sub.add_parser("import-csv", help="store a reference-manager CSV export as a corpus table")
+    imp.add_argument("csv_path")
+    imp.add_argument("--id", default="key", help="id column, renamed uuid")
+    imp.add_argument("--text", default="abstract_note", help="text column, renamed abstract")
+    imp.add_argument("--table", default="csv_papers")
+    for p in (run, ingest, imp):
+        p.add_argument("--master", help="Spark master, e.g. local[8]; unset on a cluster")
+        p.add_argument("--shuffle-partitions", type=int)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -35,6 +50,14 @@ def main(argv: list[str] | None = None) -> None:
         return
 
     spark = create_session(master=args.master, shuffle_partitions=args.shuffle_partitions)
+    if args.command == "ingest-dumps":
+        works = ingest_dumps(spark, args.dump_root, args.out_dir, wide_authors=args.wide_authors, per_batch=args.per_batch)
+        print(f"{args.out_dir}: {works.count()} works")
+        return
+    if args.command == "import-csv":
+        table = import_csv_file(spark, args.csv_path, args.id, args.text, args.table)
+        print(f"{args.table}: {table.count()} rows")
+        return
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
