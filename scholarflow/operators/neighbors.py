@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.operators.search import rank_order
 from scholarflow.operators.topk import key_rank, top_k_per_row, unit_rows
+from scholarflow.sinks.storage import materialize
 
 # Smallest block of papers. Blocks grow beyond this so that there are at most
 # MAX_BLOCKS of them: every paper is copied once per block, so the block
@@ -70,6 +71,9 @@ def nearest_neighbors(points: DataFrame, k: int = 5, dim: int = 32, block_rows:
     in double precision; ties go to the smaller uuid. Output columns:
     `uuid, rank, neighbor, cos_sim`.
     """
+    # The points are read three times (count, and both sides of every block
+    # pair): written once to shared storage.
+    points = materialize(points.select("uuid", "embeddings"), "neighbor_points")
     n = points.count()
     blocks = min(MAX_BLOCKS, max(1, math.ceil(n / block_rows)))
     keyed = points.select(

@@ -88,24 +88,25 @@ def best_per_paper(corpus: DataFrame, vectors: DataFrame, query: Sequence[float]
 def top_hits(
     corpus: DataFrame, vectors: DataFrame, query: Sequence[float] | None, k: int = TOP_K, dim: int = STORED_DIM
 ) -> DataFrame:
-    """The k best distinct corpus papers with rank and metadata."""
+    """The k best distinct corpus papers with rank and metadata.
+
+    One pass over each table: the vectors' best score per paper (combined
+    on the map side) is joined to one metadata row per corpus paper, and a
+    take-ordered plan keeps each task's k best before the final k.
+    """
     spark = corpus.sparkSession
-    best = best_per_paper(corpus, vectors, query, dim)
-    # The answer itself: k rows, computed once and bound as a small table
-    # that the corpus lookup below can broadcast.
-    top_rows = best.orderBy(*rank_order()).limit(k).collect()
-    ranked = spark.createDataFrame(
-        [(i + 1, r.uuid, r.cos_sim) for i, r in enumerate(top_rows)], "rank int, uuid string, cos_sim double"
-    )
+    best = score_vectors(vectors, query, dim).groupBy("id").agg(F.max("cos_sim").alias("cos_sim"))
     meta = (
-        corpus.filter(F.col("uuid").isin([r.uuid for r in top_rows]))
+        corpus.filter(F.col("uuid").isNotNull())
         .groupBy("uuid")
         .agg(F.min(F.struct("title", "first_author", "year")).alias("m"))
     )
-    return (
-        ranked.join(F.broadcast(meta), "uuid", "left")
-        .select("rank", "uuid", "cos_sim", "m.title", "m.first_author", "m.year")
-        .orderBy("rank")
+    joined = best.join(meta, best.id == meta.uuid).select("uuid", "cos_sim", "m")
+    # The answer itself: k rows.
+    top_rows = joined.orderBy(*rank_order()).limit(k).collect()
+    return spark.createDataFrame(
+        [(i + 1, r.uuid, r.cos_sim, r.m.title, r.m.first_author, r.m.year) for i, r in enumerate(top_rows)],
+        "rank int, uuid string, cos_sim double, title string, first_author string, year int",
     )
 
 
