@@ -15,6 +15,7 @@ from scholarflow.operators.ingest import (
     shard_batches as assign_shard_batches,
 )
 from scholarflow.sinks.parquet import ROWS_PER_FILE, ROWS_PER_ROW_GROUP, write_sized_parquet
+from scholarflow.operators.partitioning import spread_if_narrow
 from scholarflow.operators.works import WORKS_COLUMNS, flatten_works
 from scholarflow.sinks.storage import stable_state_dir
 from scholarflow.sources.dumps import read_dump_items, read_item_table
@@ -160,6 +161,7 @@ def author_affiliations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_abstracts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored abstract as plain text."""
     works = read_works(spark, tables_dir)
-    return works.filter(F.col("abstract").isNotNull()).select(
-        "shard", "item", "doi", clean_abstract("abstract").alias("abstract")
-    )
+    # Four regex passes over every abstract: spread over the cores first
+    # when the scan offers fewer tasks.
+    rows = spread_if_narrow(works.filter(F.col("abstract").isNotNull()).select("shard", "item", "doi", "abstract"))
+    return rows.select("shard", "item", "doi", clean_abstract("abstract").alias("abstract"))
