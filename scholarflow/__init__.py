@@ -1,0 +1,9 @@
+"""scholarflow: PySpark jobs for the data work of a scientific literature review.
+
+Raw bibliographic dumps become clean works tables; keyword corpora,
+reports, embeddings, searches, maps and full-text work lists are built from
+them as Spark DataFrame jobs. `scholarflow.jobs.JOBS` lists the jobs that
+run over a table folder; `python -m scholarflow` runs them.
+"""
+
+__version__ = "0.1.0"
