@@ -18,6 +18,7 @@ from scholarflow.operators import imports, sections
 from scholarflow.operators.partitioning import spread, spread_if_narrow
 from scholarflow.operators.search import top_hits
 from scholarflow.plans.corpus import DEFAULT_CORPUS_TABLE, DEFAULT_IMPORT_TABLE, corpus
+from scholarflow.sinks.storage import materialize
 from scholarflow.sinks.tables import replace_table, table_properties
 from scholarflow.sources.tables import read_table, read_works
 
@@ -139,7 +140,8 @@ def search_by_text(
     k best distinct papers are returned with rank and metadata.
     """
     encoder = get_encoder(encoder_name)
-    papers = corpus(spark, tables_dir)
+    # Read twice (encoding, then ranking): written once first.
+    papers = materialize(corpus(spark, tables_dir), "text_search_corpus")
     table = vectors_table_name(corpus_name)
     stored = store_vectors(embed_rows(papers, encoder), table, encoder)
     ensure_same_encoder(spark, table, encoder)

@@ -9,6 +9,7 @@ from scholarflow.operators import fulltext, sections
 from scholarflow.operators.search import top_hits
 from scholarflow.plans.corpus import corpus
 from scholarflow.plans.search import DEFAULT_QUESTION_ID, stored_question_vector
+from scholarflow.sinks.storage import materialize
 from scholarflow.sources.tables import read_table, read_works
 
 
@@ -41,9 +42,10 @@ def hits_with_fulltext(
 ) -> DataFrame:
     """The top-k hits for a question that have a stored full text, by first author.
 
-    The ranking is cut to k before files are checked.
+    The ranking is cut to k before files are checked. The corpus is read
+    twice (ranking, then rows of the hits), so it is written once first.
     """
-    papers = corpus(spark, tables_dir)
+    papers = materialize(corpus(spark, tables_dir), "hits_corpus")
     question = stored_question_vector(spark, tables_dir, question_id)
     hits = top_hits(papers, read_table(spark, tables_dir, "paper_vectors"), question, k)
     stored = fulltext.with_stored_file(hits.select("uuid"), _listing(spark, tables_dir))
