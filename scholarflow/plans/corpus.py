@@ -89,7 +89,7 @@ def build_corpora_from_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     empty = stored.select(*CORPUS_COLUMNS).limit(0)
     for name, _ in specs:
         if name in folders:
-            register_table(spark, name, folders[name])
+            register_table(spark, name, folders[name], schema=empty.schema)
         else:
             replace_table(empty, name)
     return stored.select("corpus_name", *CORPUS_COLUMNS)

@@ -45,14 +45,18 @@ def replace_table(df: DataFrame, name: str, properties: dict[str, str] | None =
     return spark.table(ident)
 
 
-def register_table(spark, name: str, path: str, source: str = "parquet") -> DataFrame:
+def register_table(spark, name: str, path: str, source: str = "parquet", schema=None) -> DataFrame:
     """Point the catalog table `name` at existing files, replacing an earlier table.
 
     No rows are copied; dropping the table later leaves the files in place.
+    With `schema` given, no file is opened to infer it.
     """
     ident = table_identifier(name)
     spark.sql(f"DROP TABLE IF EXISTS {ident}")
-    spark.catalog.createTable(ident, path=path, source=source)
+    if schema is None:
+        spark.catalog.createTable(ident, path=path, source=source)
+    else:
+        spark.catalog.createTable(ident, path=path, source=source, schema=schema)
     return spark.table(ident)
 
 
