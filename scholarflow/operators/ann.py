@@ -52,13 +52,15 @@ def build_index(papers: DataFrame, dim: int, lists: int | None = None, seed: int
     placed = per_paper.filter(F.col("anchor").isNotNull()).select(
         "uuid", "vecs", array_to_vector(unit_vector("anchor")).alias("features")
     )
-    n = placed.count()
+    counts = per_paper.agg(F.count("anchor").alias("n"), F.countDistinct("anchor").alias("d")).first()
+    n, distinct = counts.n, counts.d
     if n == 0:
         return per_paper.select(F.lit(UNPLACED).alias("list_id"), "uuid", "vecs"), np.zeros((0, dim))
-    lists = max(1, min(MAX_LISTS, lists or int(round(math.sqrt(n)))))
     # k-means needs at least as many distinct vectors as clusters.
-    lists = max(1, min(lists, placed.select("features").distinct().limit(lists).count()))
-    model = KMeans(k=lists, seed=seed, maxIter=50, tol=1e-6, featuresCol="features").fit(placed)
+    lists = max(1, min(MAX_LISTS, distinct, lists or int(round(math.sqrt(n)))))
+    # The lists only decide what is read; the bound check keeps results
+    # exact, so a coarse k-means is enough.
+    model = KMeans(k=lists, seed=seed, maxIter=20, tol=1e-4, featuresCol="features").fit(placed)
     centroids = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
     index = model.transform(placed).select(F.col("prediction").cast("int").alias("list_id"), "uuid", "vecs")
     unplaced = per_paper.filter(F.col("anchor").isNull()).select(F.lit(UNPLACED).alias("list_id"), "uuid", "vecs")
