@@ -1,12 +1,20 @@
-"""Approximate top-k search with an inverted-file (IVF) index.
-
-Papers are grouped into `lists` clusters by k-means on their unit vectors.
-A question is compared only with the papers of its `probes` nearest
-clusters, so each question reads about probes/lists of the papers instead of
-all of them. The probes are an equi-join on the cluster id; a cluster that
-holds a large share of the papers is split by adaptive skew-join handling.
-Scores returned are exact for the papers they name: every vector a paper
-has travels with it in the index, and its best cosine is taken.
+"""Top-k search with an inverted-file (IVF) index.
+
+Papers are grouped into lists by k-means on their unit vectors, and each
+list records its radius (the smallest cosine between its centroid and a
+member). A question first reads its nearest lists (about a tenth of them);
+a second pass reads only the lists whose cosine upper bound, from the
+question's angle to the centroid and the list's radius, can still beat the
+question's k-th score. Lists that cannot contribute are never read, and the
+result equals the exact top k. With the second pass turned off, the first
+pass alone is a faster approximation.
+
+Reading a list is an equi-join of (question, list) probes with the index on
+the list id; a list holding a large share of the papers is split by
+adaptive skew-join handling. Each task keeps its own k best papers per
+question before ranking. Scores are exact for the papers they name: every
+vector a paper has travels with it in the index, and its best cosine is
+taken.
 """
 
 from __future__ import annotations

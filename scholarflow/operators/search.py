@@ -2,8 +2,9 @@
 
 Scores are computed on the vectors table before any join, so the 32-float
 vectors never cross a shuffle: only `(id, cos_sim)` pairs are joined to paper
-metadata. Top-k results use Spark's take-ordered plan (each task keeps its
-own k best) instead of a full sort.
+metadata. One question is scored with NumPy over Arrow batches (one
+matrix-vector product per batch). Top-k results use Spark's take-ordered
+plan (each task keeps its own k best) instead of a full sort.
 
 Many questions at once are scored with NumPy inside Arrow batches: each task
 multiplies its block of vectors by the question matrix, keeps its own k best
