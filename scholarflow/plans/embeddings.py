@@ -15,7 +15,7 @@ from scholarflow.functions.records import paper_id
 from scholarflow.functions.vectors import cosine_to_constant_batched
 from scholarflow.functions.text import clean_abstract
 from scholarflow.operators import imports, sections
-from scholarflow.operators.partitioning import spread, spread_if_narrow
+from scholarflow.operators.partitioning import spread_if_narrow
 from scholarflow.operators.search import top_hits
 from scholarflow.plans.corpus import DEFAULT_CORPUS_TABLE, DEFAULT_IMPORT_TABLE, corpus
 from scholarflow.sinks.storage import materialize
@@ -101,9 +101,14 @@ def embed_all_abstracts(
     encoder = get_encoder(encoder_name)
     works = read_works(spark, tables_dir).filter(F.col("doi").isNotNull() & F.col("abstract").isNotNull())
     # One raw abstract per paper id first; cleaning and encoding then run on
-    # the reduced rows, spread over the cluster.
-    raw = works.groupBy(paper_id("doi").alias("uuid")).agg(F.min("abstract").alias("raw"))
-    texts = spread(raw).select("uuid", clean_abstract("raw").alias("abstract"))
+    # the reduced rows. The single shuffle is hash-partitioned by paper id
+    # into an explicit number of partitions (at least one per core), which
+    # the grouping reuses and adaptive execution keeps, so the encoder runs
+    # wide without a second shuffle.
+    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keyed = works.select(paper_id("doi").alias("uuid"), "abstract").repartition(parts, "uuid")
+    raw = keyed.groupBy("uuid").agg(F.min("abstract").alias("raw"))
+    texts = raw.select("uuid", clean_abstract("raw").alias("abstract"))
     return store_vectors(embed_rows(texts, encoder), vectors_table_name(table_name), encoder)
 
 
