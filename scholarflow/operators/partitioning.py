@@ -12,24 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin `df` over at least `min_partitions` tasks (default: the
-    cluster's default parallelism), keeping any larger partition count.
-
-    An explicit partition count is kept as given by adaptive execution, so
-    the CPU-heavy stage that follows runs with that many tasks.
-    """
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
-    return df.repartition(max(target, current))
-
-
 def spread_if_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Like `spread`, but only when the input has fewer tasks than the target.
+    """Round-robin `df` over `min_partitions` tasks (default: the cluster's
+    default parallelism) when it has fewer; otherwise return it unchanged.
 
-    Streams are returned as they are: each micro-batch is planned on its own.
+    An explicit partition count is kept as given by adaptive execution, so
+    the CPU-heavy stage that follows runs with that many tasks. Streams are
+    returned as they are: each micro-batch is planned on its own.
     """
     if df.isStreaming:
         return df
