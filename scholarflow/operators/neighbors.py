@@ -1,68 +1,14 @@
-"""Exact nearest neighbours of every paper among all papers (all-pairs top-k).
-
-Papers are hashed into blocks (at least `block_rows` papers each, at most
-MAX_BLOCKS blocks). Every (query block, candidate block) pair is one group:
-a task multiplies the two blocks' unit vectors, a chunk of queries at a
-time, and keeps each query's k best candidates. Each paper is copied once
-per block (as a query and as a candidate), so no task holds more than two
-blocks and no step materialises all pairs. The per-block winners are merged
-per paper with a window over at most blocks x k rows.
-"""
+"""Exact nearest neighbours of every paper among all papers (all-pairs top-k),
+computed in bounded blocks of papers (see `operators.blocks`)."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scholarflow.operators.search import rank_order
-from scholarflow.operators.topk import key_rank, top_k_per_row, unit_rows
+from scholarflow.operators.blocks import BLOCK_ROWS, block_top_k
 from scholarflow.sinks.storage import materialize
 
-# Smallest block of papers. Blocks grow beyond this so that there are at most
-# MAX_BLOCKS of them: every paper is copied once per block, so the block
-# count bounds the data moved (2 x blocks x papers rows).
-BLOCK_ROWS = 4096
-MAX_BLOCKS = 256
-
-# Query rows scored at a time inside a task, bounding the score matrix to
-# QUERY_CHUNK x block rows (about 80 MB for the largest blocks).
-QUERY_CHUNK = 256
-
-
-def _block_top_k(k: int, dim: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
-        empty = pd.DataFrame({"uuid": pd.Series(dtype=str), "neighbor": pd.Series(dtype=str), "cos_sim": pd.Series(dtype=float)})
-        if queries.empty or cands.empty:
-            return empty
-        q = unit_rows(np.stack(queries["q_vec"].to_numpy()).astype(np.float64).reshape(len(queries), dim))
-        c = unit_rows(np.stack(cands["c_vec"].to_numpy()).astype(np.float64).reshape(len(cands), dim))
-        cid = cands["c_uuid"].to_numpy()
-        qids = queries["q_uuid"].to_numpy()
-        rank = key_rank(cid)
-        # Where each query paper sits among the candidates (-1: not there).
-        self_pos = pd.Index(cid).get_indexer(qids)
-        out = []
-        for start in range(0, len(qids), QUERY_CHUNK):
-            chunk = qids[start : start + QUERY_CHUNK]
-            scores = q[start : start + QUERY_CHUNK] @ c.T
-            # A paper is not its own neighbour.
-            pos = self_pos[start : start + QUERY_CHUNK]
-            here = np.flatnonzero(pos >= 0)
-            scores[here, pos[here]] = np.nan
-            mine = ~np.isnan(scores)
-            rows, cols = top_k_per_row(scores, rank, k)
-            keep = mine[rows, cols]
-            rows, cols = rows[keep], cols[keep]
-            out.append(pd.DataFrame({"uuid": chunk[rows], "neighbor": cid[cols], "cos_sim": scores[rows, cols]}))
-        return pd.concat(out, ignore_index=True) if out else empty
-
-    return run
-
 
 def nearest_neighbors(points: DataFrame, k: int = 5, dim: int = 32, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For each point `(uuid, embeddings)`, its k most similar other points.
@@ -74,34 +20,7 @@ def nearest_neighbors(points: DataFrame, k: int = 5, dim: int = 32, block_rows:
     # The points are read three times (count, and both sides of every block
     # pair): written once to shared storage.
     points = materialize(points.select("uuid", "embeddings"), "neighbor_points")
-    n = points.count()
-    blocks = min(MAX_BLOCKS, max(1, math.ceil(n / block_rows)))
-    keyed = points.select(
-        "uuid",
-        F.col("embeddings").alias("vec"),
-        F.pmod(F.xxhash64("uuid"), F.lit(blocks)).cast("int").alias("blk"),
-    )
-    all_blocks = F.sequence(F.lit(0), F.lit(blocks - 1))
-    queries = keyed.select(
-        F.col("blk").alias("qb"),
-        F.explode(all_blocks).alias("cb"),
-        F.col("uuid").alias("q_uuid"),
-        F.col("vec").alias("q_vec"),
-    )
-    cands = keyed.select(
-        F.explode(all_blocks).alias("qb"),
-        F.col("blk").alias("cb"),
-        F.col("uuid").alias("c_uuid"),
-        F.col("vec").alias("c_vec"),
-    )
-    local = (
-        queries.groupBy("qb", "cb")
-        .cogroup(cands.groupBy("qb", "cb"))
-        .applyInPandas(_block_top_k(k, dim), "uuid string, neighbor string, cos_sim double")
-    )
-    rank = F.row_number().over(Window.partitionBy("uuid").orderBy(*rank_order(key="neighbor")))
-    return (
-        local.withColumn("rank", rank)
-        .filter(F.col("rank") <= k)
-        .select("uuid", F.col("rank").cast("int").alias("rank"), "neighbor", "cos_sim")
-    )
+    queries = points.select(F.col("uuid").alias("q_key"), F.col("embeddings").alias("q_vec"))
+    cands = points.select(F.col("uuid").alias("c_key"), F.col("embeddings").alias("c_vec"))
+    pairs = block_top_k(queries, cands, k, dim, exclude_same_key=True, block_rows=block_rows)
+    return pairs.select(F.col("q_key").alias("uuid"), "rank", F.col("c_key").alias("neighbor"), "cos_sim")

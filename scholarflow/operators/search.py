@@ -10,7 +10,8 @@ Many questions at once are scored with NumPy inside Arrow batches: each task
 multiplies its block of vectors by the question matrix, keeps its own k best
 papers per question, and only those candidates are shuffled to pick the
 final k. The cost grows with papers x questions, but the data moved grows
-only with tasks x questions x k.
+only with tasks x questions x k. Question lists larger than one block are
+matched with the vectors in bounded blocks of both sides instead.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarflow.functions.vectors import cosine_to_constant_batched
+from scholarflow.operators.blocks import block_top_k
 from scholarflow.operators.partitioning import spread_if_narrow
 from scholarflow.operators.topk import key_rank, top_k_per_row, unit_rows
 from scholarflow.operators.vectors import STORED_DIM, searchable_vectors
@@ -150,37 +152,39 @@ def batch_top_hits(
     questions: DataFrame,
     k: int = TOP_K,
     dim: int = STORED_DIM,
+    question_block: int = QUESTION_BLOCK,
 ) -> DataFrame:
     """Top-k corpus papers for every question with a scorable embedding.
 
     One row per (question_id, rank). Exact: each task's k best per question
     always contain the global k best it holds, so merging the candidates gives
-    the true top k.
+    the true top k. Up to `question_block` questions travel with the tasks in
+    one pass over the vectors; more questions are matched with the vectors
+    in bounded blocks of both (see `operators.blocks`), still in one job.
     """
     spark = corpus.sparkSession
     qs = questions.filter(F.col("embedding").isNotNull() & (F.size("embedding") == dim)).select(
         "question_id", "embedding"
     )
     uuids = corpus.select(F.col("uuid").alias("id")).filter(F.col("id").isNotNull()).distinct()
-    cands = spread_if_narrow(
-        searchable_vectors(vectors, dim)
-        .join(uuids, "id", "left_semi")
-        .select(F.col("id").alias("uuid"), "embeddings")
-    )
-    schema = "question_id bigint, uuid string, cos_sim double"
-    n_questions = qs.count()
-    parts = []
-    # Questions are read in blocks of bounded size; each block is one pass over the vectors.
-    for start in range(0, n_questions, QUESTION_BLOCK):
-        block = qs.orderBy("question_id").offset(start).limit(QUESTION_BLOCK).collect()
-        ids = np.array([r.question_id for r in block], dtype=np.int64)
-        mat = np.array([list(r.embedding) for r in block], dtype=np.float64).reshape(len(block), dim)
-        parts.append(cands.mapInPandas(_local_top_k(ids, mat, k, dim), schema))
-    if not parts:
+    scorable = searchable_vectors(vectors, dim).join(uuids, "id", "left_semi")
+    block = qs.limit(question_block + 1).collect()
+    if not block:
         return spark.createDataFrame([], "question_id bigint, rank int, uuid string, cos_sim double")
-    local = parts[0]
-    for p in parts[1:]:
-        local = local.unionByName(p)
+    if len(block) > question_block:
+        pairs = block_top_k(
+            qs.select(F.col("question_id").alias("q_key"), F.col("embedding").alias("q_vec")),
+            scorable.select(F.col("id").alias("c_key"), F.col("embeddings").alias("c_vec")),
+            k,
+            dim,
+            query_key_type="bigint",
+        )
+        return pairs.select(F.col("q_key").alias("question_id"), "rank", F.col("c_key").alias("uuid"), "cos_sim")
+    # A bounded block of questions (checked above): it travels with the tasks.
+    ids = np.array([r.question_id for r in block], dtype=np.int64)
+    mat = np.array([list(r.embedding) for r in block], dtype=np.float64).reshape(len(block), dim)
+    cands = spread_if_narrow(scorable.select(F.col("id").alias("uuid"), "embeddings"))
+    local = cands.mapInPandas(_local_top_k(ids, mat, k, dim), "question_id bigint, uuid string, cos_sim double")
     merged = local.groupBy("question_id", "uuid").agg(F.max("cos_sim").alias("cos_sim"))
     rank = F.row_number().over(Window.partitionBy("question_id").orderBy(*rank_order()))
     return (

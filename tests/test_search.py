@@ -47,7 +47,8 @@ def test_neighbors_across_blocks_match_brute_force(spark):
         assert r.cos_sim == pytest.approx(s, abs=1e-12)
 
 
-def test_batch_top_hits_match_brute_force(spark):
+@pytest.mark.parametrize("question_block", [512, 2])
+def test_batch_top_hits_match_brute_force(spark, question_block):
     rng = np.random.default_rng(3)
     n, d = 120, 4
     vecs = rng.normal(size=(n, d))
@@ -57,7 +58,7 @@ def test_batch_top_hits_match_brute_force(spark):
     corpus = spark.createDataFrame([(f"u{i:03d}",) for i in range(0, 100, 2)] + [(None,)], "uuid string")
     qs = [(1, [1.0, 0.0, 0.0, 0.0]), (2, [0.0, 0.0, 0.0, 0.0]), (3, None), (4, [0.5, -1.0, 2.0, 0.1])]
     questions = spark.createDataFrame(qs, "question_id bigint, embedding array<float>")
-    got = batch_top_hits(corpus, vectors, questions, k=7, dim=4).collect()
+    got = batch_top_hits(corpus, vectors, questions, k=7, dim=4, question_block=question_block).collect()
     keep = {f"u{i:03d}" for i in range(0, 100, 2)}
     for qid, q in qs:
         if q is None:
