@@ -105,3 +105,26 @@ def test_check_vectors_stores_invalid_and_usable_rows(spark, sf01):
     assert invalid.count() > 0
     assert ok.count() == ok.select("id").distinct().count() == report.filter("status = 'ok'").count()
     assert stored.count() >= invalid.count() + ok.count()
+
+
+def test_block_top_k_with_repeated_candidates_across_blocks(spark):
+    from scholarflow.operators.blocks import block_top_k
+
+    rng = np.random.default_rng(21)
+    cand_rows = [(f"c{i % 30:02d}", [float(x) for x in rng.normal(size=3)]) for i in range(45)]  # repeated keys
+    cand_rows.append(("c99", [0.0, 0.0, 0.0]))  # scores null
+    query_rows = [(i, [float(x) for x in rng.normal(size=3)]) for i in range(11)]
+    queries = spark.createDataFrame(query_rows, "q_key bigint, q_vec array<float>")
+    cands = spark.createDataFrame(cand_rows, "c_key string, c_vec array<float>")
+    got = block_top_k(queries, cands, k=4, dim=3, query_key_type="bigint", block_rows=4).collect()
+    for qid, qv in query_rows:
+        best = {}
+        for key, v in cand_rows:
+            s = _brute_cos(np.float32(qv), np.float32(v))
+            if key not in best or (s is not None and (best[key] is None or s > best[key])):
+                best[key] = s if key not in best or s is not None else best[key]
+        want = sorted(best.items(), key=lambda kv: (kv[1] is None, -(kv[1] or 0), kv[0]))[:4]
+        mine = sorted((r.rank, r.c_key, r.cos_sim) for r in got if r.q_key == qid)
+        assert [m[1] for m in mine] == [key for key, _ in want]
+        for (_, _, s), (_, w) in zip(mine, want):
+            assert (s is None and w is None) or s == pytest.approx(w, abs=1e-12)
