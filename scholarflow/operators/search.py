@@ -28,6 +28,7 @@ from scholarflow.operators.blocks import block_top_k
 from scholarflow.operators.partitioning import spread_if_narrow
 from scholarflow.operators.topk import key_rank, top_k_per_row, unit_rows
 from scholarflow.operators.vectors import STORED_DIM, searchable_vectors
+from scholarflow.sinks.storage import materialize
 
 # Hits kept by default for a top-k search.
 TOP_K = 30
@@ -172,9 +173,11 @@ def batch_top_hits(
     if not block:
         return spark.createDataFrame([], "question_id bigint, rank int, uuid string, cos_sim double")
     if len(block) > question_block:
+        # Counted, then read by every block pair: written once.
+        cands = materialize(scorable.select(F.col("id").alias("c_key"), F.col("embeddings").alias("c_vec")), "block_cands")
         pairs = block_top_k(
             qs.select(F.col("question_id").alias("q_key"), F.col("embedding").alias("q_vec")),
-            scorable.select(F.col("id").alias("c_key"), F.col("embeddings").alias("c_vec")),
+            cands,
             k,
             dim,
             query_key_type="bigint",
