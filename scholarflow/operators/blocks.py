@@ -32,7 +32,9 @@ MAX_BLOCKS = 256
 QUERY_CHUNK = 256
 
 
-def _pair_top_k(k: int, dim: int, exclude_same_key: bool, key_type) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+def _pair_top_k(
+    k: int, dim: int, exclude_same_key: bool, key_type
+) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
         empty = pd.DataFrame(
             {"q_key": pd.Series(dtype=key_type), "c_key": pd.Series(dtype=str), "cos_sim": pd.Series(dtype=float)}
@@ -61,7 +63,11 @@ def _pair_top_k(k: int, dim: int, exclude_same_key: bool, key_type) -> Callable[
             keep = ~excluded[rows, cols]
             rows, cols = rows[keep], cols[keep]
             chunk = qkeys[start : start + QUERY_CHUNK]
-            out.append(pd.DataFrame({"q_key": chunk[rows], "c_key": np.asarray(unique_keys)[cols], "cos_sim": scores[rows, cols]}))
+            out.append(
+                pd.DataFrame(
+                    {"q_key": chunk[rows], "c_key": np.asarray(unique_keys)[cols], "cos_sim": scores[rows, cols]}
+                )
+            )
         return pd.concat(out, ignore_index=True) if out else empty
 
     return run

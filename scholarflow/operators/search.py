@@ -65,7 +65,9 @@ def rank_order(score: str = "cos_sim", key: str = "uuid"):
     return [F.desc_nulls_last(score), F.asc(key)]
 
 
-def semantic_search(corpus: DataFrame, vectors: DataFrame, query: Sequence[float] | None, dim: int = STORED_DIM) -> DataFrame:
+def semantic_search(
+    corpus: DataFrame, vectors: DataFrame, query: Sequence[float] | None, dim: int = STORED_DIM
+) -> DataFrame:
     """Every corpus row paired with each of its scorable vectors, best first.
 
     One row per (corpus row, vector row) with id = uuid; papers without a
@@ -174,7 +176,9 @@ def batch_top_hits(
         return spark.createDataFrame([], "question_id bigint, rank int, uuid string, cos_sim double")
     if len(block) > question_block:
         # Counted, then read by every block pair: written once.
-        cands = materialize(scorable.select(F.col("id").alias("c_key"), F.col("embeddings").alias("c_vec")), "block_cands")
+        cands = materialize(
+            scorable.select(F.col("id").alias("c_key"), F.col("embeddings").alias("c_vec")), "block_cands"
+        )
         pairs = block_top_k(
             qs.select(F.col("question_id").alias("q_key"), F.col("embedding").alias("q_vec")),
             cands,
