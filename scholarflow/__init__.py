@@ -6,4 +6,12 @@ them as Spark DataFrame jobs. `scholarflow.jobs.JOBS` lists the jobs that
 run over a table folder; `python -m scholarflow` runs them.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run inside Spark tasks (encoders, NumPy scoring) are shipped
+# by value, so Python workers need no installed copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
