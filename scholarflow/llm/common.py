@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import atexit
 from collections.abc import Iterator
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -23,19 +24,27 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
 
 
-def saved(df: DataFrame, job: str) -> DataFrame:
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def saved(df: DataFrame, job: str, instead_of: tuple[DataFrame, ...] = ()) -> DataFrame:
     """Write `df` once to the shared checkpoint folder and read it back.
 
     For results that several later steps read: the files survive lost
     executors, and are removed when the program ends. Shuffle files that only
     led to the result are of no more use, so Spark's cleaner is set off.
+    Tables in `instead_of`, saved earlier and not read again, are removed.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, job)
     df.write.option("compression", "zstd").parquet(path)
     atexit.register(_remove, spark, path)
     spark._jvm.System.gc()
-    return spark.read.schema(df.schema).parquet(path)
+    for earlier in instead_of:
+        _remove(spark, _folders.pop(earlier))
+    result = spark.read.schema(df.schema).parquet(path)
+    _folders[result] = path
+    return result
 
 
 def _remove(spark, path: str) -> None:

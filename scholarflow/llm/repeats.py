@@ -102,6 +102,7 @@ def repeated_ranges(
     gram: int,
     finder: Callable[[list[np.ndarray], int], Iterable[tuple[int, int, int]]],
     shard_units: int,
+    stored: str = "<u8",
 ) -> DataFrame:
     """(doc_id, tag, ranges) of the texts that hold repeated windows; ranges
     has the first and last window of each run, by the unit they start at.
@@ -109,17 +110,18 @@ def repeated_ranges(
     `rows` has doc_id, tag (a hash of the text, to tell rows of one id
     apart) and text. `units()` gives a function from a text to its units.
     `finder` gets the unit sequences of a shard and yields (sequence, first window, last
-    window) wherever a window occurs more than once in the shard.
+    window) wherever a window occurs more than once in the shard. `stored` is
+    the NumPy type that tells units apart.
     """
     kind = rows.schema["doc_id"].dataType.simpleString()
     found = saved(_anchors(rows, units, window, gram, kind), "repeats")
     known = found.groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("context").alias("low"), F.max("context").alias("high")
     )
-    found = saved(
-        found.join(known.where("n > 1"), "anchor").select(*found.columns, (F.col("low") != F.col("high")).alias("mixed")),
-        "repeats",
+    often = found.join(known.where("n > 1"), "anchor").select(
+        *found.columns, (F.col("low") != F.col("high")).alias("mixed")
     )
+    found = saved(often, "repeats", instead_of=(found,))
     place = F.struct("doc_id", "tag", "start", "more")
     contexts = found.where("mixed").groupBy("anchor", "context").agg(F.count("*").alias("n"), F.min(place).alias("at"))
     sizes = contexts.groupBy("anchor").agg((F.count("*") > MOST_CONTEXTS).alias("many"))
@@ -129,22 +131,21 @@ def repeated_ranges(
         .groupBy("doc_id", "tag")
         .agg(F.collect_list("one").alias("wanted"))
     )
-    texts = saved(_context_units(_joined(rows, wanted, "inner"), units, window), "repeats")
+    texts = saved(_context_units(_joined(rows, wanted, "inner"), units, window, stored), "repeats")
     few = (
         texts.where("not many")
         .repartition("anchor")
         .sortWithinPartitions("anchor")
-        .mapInArrow(_in_shards(finder, window, shard_units), "anchor long, context long, first long, last long")
+        .mapInArrow(_in_shards(finder, window, shard_units, stored), "anchor long, context long, first long, last long")
     )
-    settled = few.union(_by_counting(texts.where("many"), window, gram))
+    settled = few.union(_by_counting(texts.where("many"), window, gram, stored))
     whole = contexts.where("n > 1").select("anchor", "context", F.lit(0).cast("long").alias("first"), F.col("at.more").alias("last"))
     inside = found.where("mixed").join(settled.union(whole), ["anchor", "context"])
     ranges = found.where("not mixed").select("doc_id", "tag", "start", (F.col("start") + F.col("more")).alias("stop")).union(
         inside.select("doc_id", "tag", F.col("start") + F.col("first"), F.col("start") + F.col("last"))
     )
-    return saved(
-        ranges.groupBy("doc_id", "tag").agg(F.collect_set(F.struct("start", "stop")).alias("ranges")), "repeats"
-    )
+    by_text = ranges.groupBy("doc_id", "tag").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
+    return saved(by_text, "repeats", instead_of=(found, texts))
 
 
 def with_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -178,7 +179,7 @@ def _anchors(rows: DataFrame, units: Callable[[], Units], window: int, gram: int
     )
 
 
-def _context_units(rows: DataFrame, units: Callable[[], Units], window: int) -> DataFrame:
+def _context_units(rows: DataFrame, units: Callable[[], Units], window: int, stored: str) -> DataFrame:
     """One row for each wanted context, with its units as binary."""
 
     def cut(batches):
@@ -189,7 +190,7 @@ def _context_units(rows: DataFrame, units: Callable[[], Units], window: int) ->
                 own = read(text)
                 for w in wanted:
                     stretch = own[w["start"] : w["start"] + w["more"] + window]
-                    out.append((w["anchor"], w["context"], w["many"], stretch.astype("<u8").tobytes()))
+                    out.append((w["anchor"], w["context"], w["many"], stretch.astype(stored).tobytes()))
             columns = list(zip(*out)) or [()] * 4
             types = (pa.int64(), pa.int64(), pa.bool_(), pa.binary())
             yield pa.record_batch(
@@ -199,7 +200,7 @@ def _context_units(rows: DataFrame, units: Callable[[], Units], window: int) ->
     return rows.select("text", "wanted").mapInArrow(cut, "anchor long, context long, many boolean, units binary")
 
 
-def _in_shards(finder, window: int, shard_units: int):
+def _in_shards(finder, window: int, shard_units: int, stored: str):
     """Gather the contexts of whole anchors into shards and search each."""
 
     def search(held: list[tuple]) -> pa.RecordBatch:
@@ -217,20 +218,20 @@ def _in_shards(finder, window: int, shard_units: int):
                 if size >= shard_units and held[-1][0] != anchor:
                     yield search(held)
                     held, size = [], 0
-                held.append((anchor, context, np.frombuffer(units, "<u8")))
-                size += len(units) // 8
+                held.append((anchor, context, np.frombuffer(units, stored)))
+                size += len(held[-1][2])
         yield search(held)
 
     return shards
 
 
-def _by_counting(texts: DataFrame, window: int, gram: int) -> DataFrame:
+def _by_counting(texts: DataFrame, window: int, gram: int, stored: str) -> DataFrame:
     """Repeated windows of anchors with very many contexts, by window hash."""
 
     def hashed(batches):
         hasher = Hasher(window, gram)
         for batch in batches:
-            found = [hasher.windows(np.frombuffer(u, "<u8")) for u in batch.column("units").to_pylist()]
+            found = [hasher.windows(np.frombuffer(u, stored).astype("<u8")) for u in batch.column("units").to_pylist()]
             sizes = [len(f) for f in found]
             owner = pa.array(np.repeat(np.arange(len(found)), sizes))
             at = np.concatenate([np.arange(n) for n in sizes] or [np.empty(0, np.int64)])

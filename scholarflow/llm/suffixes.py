@@ -100,7 +100,7 @@ def repeated_windows(strings: list[np.ndarray], window: int) -> Iterator[tuple[i
     text = np.zeros(stops[-1] + 1, np.int64)
     inside = np.ones(len(text), bool)
     inside[stops] = False
-    text[inside] = (np.concatenate(strings) & np.uint64(255)).astype(np.int64) + 1
+    text[inside] = np.concatenate(strings).astype(np.int64) + 1
     owner = np.repeat(np.arange(len(strings)), sizes + 1)
     before = np.r_[0, text[:-1]]
     starts = np.r_[0, stops[:-1] + 1]
@@ -127,7 +127,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     """(doc_id, n_bytes, spans, kept) for every row: the removed stretches of
     the text's UTF-8 bytes as [start, stop), and the bytes that remain."""
     rows = id_and_text(docs, id_col, text_col).withColumn("tag", F.hash("text"))
-    ranges = repeated_ranges(rows, _bytes, length, 64 * length // 200, repeated_windows, 1 << 20)
+    ranges = repeated_ranges(rows, _bytes, length, 64 * length // 200, repeated_windows, 1 << 20, "u1")
 
     def cut(batches):
         for batch in batches:
