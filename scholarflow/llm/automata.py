@@ -29,8 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from scholarflow.llm.common import id_and_text
-from scholarflow.llm.repeats import repeated_ranges, with_ranges
-from scholarflow.llm.suffixes import merged
+from scholarflow.llm.repeats import repeated_ranges, stretches, with_ranges
 
 _CACHE_WORDS = 500_000
 #: A word and the white space after it.
@@ -149,15 +148,14 @@ def remove_passages(
     def cut(batches):
         for batch in batches:
             texts, sizes, spans = [], [], []
-            for text, own in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist()):
-                stretches = merged(own, window)
+            for text, own in zip(batch.column("text").to_pylist(), stretches(batch.column("ranges"), window)):
                 sizes.append(len(text.encode().split()))
-                spans.append([{"start": a, "stop": b} for a, b in stretches])
-                if stretches:
+                spans.append([{"start": a, "stop": b} for a, b in own])
+                if own:
                     places = [0, *(m.end() for m in _WORD.finditer(text))]
                     places[0] = len(text) - len(text.lstrip(" \t\n\v\f\r"))
                     at, parts = 0, []
-                    for start, stop in stretches:
+                    for start, stop in own:
                         parts.append(text[at : places[start]])
                         at = places[stop]
                     text = "".join([*parts, text[at:]])

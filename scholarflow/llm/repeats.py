@@ -153,6 +153,20 @@ def with_ranges(rows: DataFrame, ranges: DataFrame) -> DataFrame:
     return _joined(rows, ranges, "left")
 
 
+def stretches(ranges: pa.ListArray, window: int) -> Iterator[list[tuple[int, int]]]:
+    """For each row, the units its windows cover, as maximal [start, stop)."""
+    first, last = (ranges.values.field(i).to_numpy() for i in (0, 1))
+    offsets = ranges.offsets.to_numpy()
+    for at, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
+        order = np.argsort(first[at:end])
+        start, stop = first[at:end][order], np.maximum.accumulate(last[at:end][order] + window)
+        apart = np.flatnonzero(start[1:] > stop[:-1])
+        if end > at:
+            yield list(zip(start[np.r_[0, apart + 1]].tolist(), stop[np.r_[apart, end - at - 1]].tolist()))
+        else:
+            yield []
+
+
 def _joined(rows: DataFrame, other: DataFrame, how: str) -> DataFrame:
     other = other.withColumnsRenamed({"doc_id": "other_id", "tag": "other_tag"})
     same = rows.doc_id.eqNullSafe(other.other_id) & (rows.tag == other.other_tag)

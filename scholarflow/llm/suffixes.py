@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.llm.common import id_and_text
-from scholarflow.llm.repeats import repeated_ranges, with_ranges
+from scholarflow.llm.repeats import repeated_ranges, stretches, with_ranges
 
 _PACKED = 7  # bytes that fit in one number with a mark for the end
 
@@ -94,7 +94,7 @@ def maximal_repeats(order: np.ndarray, shared: np.ndarray, before: np.ndarray, l
 
 
 def repeated_windows(strings: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int]]:
-    """(string, first window, last window) of each occurrence of a repeat."""
+    """(string, first window, last window) of each run of repeated windows."""
     sizes = np.array([len(s) for s in strings])
     stops = np.cumsum(sizes + 1) - 1
     text = np.zeros(stops[-1] + 1, np.int64)
@@ -106,21 +106,16 @@ def repeated_windows(strings: list[np.ndarray], window: int) -> Iterator[tuple[i
     starts = np.r_[0, stops[:-1] + 1]
     before[starts] = -1 - np.arange(len(strings))
     order, shared = suffix_order(text, stops[owner], int(sizes.max()))
+    # Repeats overlap; each place counts the windows that begin and end there.
+    change = np.zeros(len(text) + 1, np.int64)
     for length, places in maximal_repeats(order, shared, before, window):
-        own = owner[places]
-        at = places - starts[own]
-        yield from zip(own.tolist(), at.tolist(), (at + length - window).tolist())
-
-
-def merged(ranges: list[dict] | None, window: int) -> list[tuple[int, int]]:
-    """Maximal covered stretches [start, stop) from ranges of windows."""
-    out: list[tuple[int, int]] = []
-    for start, stop in sorted((r["start"], r["stop"] + window) for r in ranges or []):
-        if out and start <= out[-1][1]:
-            out[-1] = out[-1][0], max(out[-1][1], stop)
-        else:
-            out.append((start, stop))
-    return out
+        change[places] += 1
+        change[places + length - window + 1] -= 1
+    repeated = np.r_[False, np.cumsum(change) > 0]
+    turns = np.flatnonzero(repeated[1:] != repeated[:-1])
+    first, last = turns[::2], turns[1::2] - 1
+    own = owner[first]
+    yield from zip(own.tolist(), (first - starts[own]).tolist(), (last - starts[own]).tolist())
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,14 +127,13 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
     def cut(batches):
         for batch in batches:
             sizes, spans, kept = [], [], []
-            for text, own in zip(batch.column("text").to_pylist(), batch.column("ranges").to_pylist()):
+            for text, own in zip(batch.column("text").to_pylist(), stretches(batch.column("ranges"), length)):
                 raw, at, parts = text.encode(), 0, []
-                stretches = merged(own, length)
-                for start, stop in stretches:
+                for start, stop in own:
                     parts.append(raw[at:start])
                     at = stop
                 sizes.append(len(raw))
-                spans.append([{"start": a, "stop": b} for a, b in stretches])
+                spans.append([{"start": a, "stop": b} for a, b in own])
                 kept.append(b"".join([*parts, raw[at:]]))
             span = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
             yield pa.record_batch(
