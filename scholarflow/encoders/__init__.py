@@ -1,13 +1,14 @@
 """Text encoders by name.
 
 - 'hashing-<d>': the feature-hashing encoder of length d (default 768).
-- Any other name is taken as a sentence-transformers model name, used only
-  when that library and the model are installed on the workers.
+- Any other name is taken as a sentence-transformers model name with its
+  vector length, as in 'all-mpnet-base-v1@768'. The workers need that library
+  and the model; the program that starts the job doesn't.
 """
 
 from __future__ import annotations
 
-import importlib.util
+import numpy as np
 
 from scholarflow.encoders.base import TextEncoder, check_compatible, checked_length
 from scholarflow.encoders.hashing import hashing_encoder
@@ -22,19 +23,40 @@ def sentence_model_encoder(model_name: str, dim: int) -> TextEncoder:
         from sentence_transformers import SentenceTransformer
 
         model = SentenceTransformer(model_name)
-        return lambda texts: model.encode(list(texts), convert_to_numpy=True)
+        # A word is rarely more than two of the model's tokens.
+        return whole_texts(lambda texts: model.encode(texts, convert_to_numpy=True), model.max_seq_length // 2)
 
     return TextEncoder(model_name, dim, make)
 
 
+def whole_texts(encode, words: int):
+    """An encoder of whole texts from one that reads `words` words at most:
+    the mean of a text's parts, weighted by their words."""
+
+    def run(texts) -> np.ndarray:
+        parts, owner, weight = [], [], []
+        for i, text in enumerate(texts):
+            split = text.split() or [""]
+            for at in range(0, len(split), words):
+                part = split[at : at + words]
+                parts.append(" ".join(part) if len(split) > words else text)
+                owner.append(i)
+                weight.append(len(part))
+        vectors = np.asarray(encode(parts), dtype=np.float64)
+        out = np.zeros((len(texts), vectors.shape[1]))
+        np.add.at(out, owner, vectors * np.array(weight)[:, None])
+        return out / np.bincount(owner, weight)[:, None]
+
+    return run
+
+
 def get_encoder(name: str = DEFAULT_ENCODER, dim: int | None = None) -> TextEncoder:
     if name.startswith("hashing-"):
         return hashing_encoder(int(name.split("-", 1)[1]))
-    if dim is None:
-        raise ValueError(f"give the vector length of model {name!r}")
-    if importlib.util.find_spec("sentence_transformers") is None:
-        raise RuntimeError(f"model {name!r} needs the sentence-transformers library")
-    return sentence_model_encoder(name, dim)
+    model, _, length = name.partition("@")
+    if dim is None and not length.isdigit():
+        raise ValueError(f"give the vector length of model {name!r}, as in {model}@768")
+    return sentence_model_encoder(model, dim or int(length))
 
 
 __all__ = [
@@ -45,4 +67,5 @@ __all__ = [
     "get_encoder",
     "hashing_encoder",
     "sentence_model_encoder",
+    "whole_texts",
 ]

@@ -85,7 +85,9 @@ def check_compatible(properties: dict[str, str], encoder: TextEncoder) -> None:
     """Refuse to compare vectors made by a different encoder or of another length."""
     stored_name = properties.get(ENCODER_PROPERTY)
     stored_dim = properties.get(DIM_PROPERTY)
-    if stored_name is not None and stored_name != encoder.name:
+    if stored_name is None or stored_dim is None:
+        raise ValueError("the vectors don't say which encoder made them")
+    if stored_name != encoder.name:
         raise ValueError(f"vectors were made by {stored_name!r}, not {encoder.name!r}")
-    if stored_dim is not None and int(stored_dim) != encoder.dim:
+    if int(stored_dim) != encoder.dim:
         raise ValueError(f"vectors have length {stored_dim}, the encoder gives {encoder.dim}")

@@ -137,7 +137,8 @@ def cosine_to_constant_batched(v, query: Sequence[float]) -> Column:
             norms = np.sqrt(np.einsum("ij,ij->i", m, m))
             ok = np.isfinite(m).all(axis=1) & (norms > 0) & np.isfinite(norms)
             sel = idx[ok]
-            out[sel] = (m[ok] @ q) / (qn * norms[ok])
+            # Summed row by row in one order, so equal vectors score equally.
+            out[sel] = (m[ok] * q).sum(axis=1) / (qn * norms[ok])
             mask[sel] = True
         result = pd.Series(np.where(mask, out, 0.0), dtype="Float64")
         result[~mask] = pd.NA

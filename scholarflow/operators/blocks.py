@@ -1,7 +1,7 @@
 """Exact top-k between two sets of vectors, in bounded blocks.
 
-Queries and candidates are each hashed into blocks (at least `block_rows`
-rows each, at most MAX_BLOCKS blocks). Every (query block, candidate block)
+Queries and candidates are each hashed into blocks of about `block_rows`
+rows. Every (query block, candidate block)
 pair is one group: a task multiplies the two blocks' unit vectors, a chunk
 of queries at a time, and keeps each query's k best candidates. A query is
 copied once per candidate block and a candidate once per query block, so no
@@ -22,13 +22,11 @@ from pyspark.sql import functions as F
 
 from scholarflow.operators.topk import key_rank, top_k_per_row, unit_rows
 
-# Smallest block. Blocks grow beyond this so that there are at most
-# MAX_BLOCKS of them per side: the block counts bound the data moved.
-BLOCK_ROWS = 4096
-MAX_BLOCKS = 256
+# Rows of a block, whatever the size of the tables: it bounds a task's memory.
+BLOCK_ROWS = 16_384
 
 # Query rows scored at a time inside a task, bounding the score matrix to
-# QUERY_CHUNK x block rows (about 80 MB for the largest blocks).
+# QUERY_CHUNK x block rows (about 32 MB).
 QUERY_CHUNK = 256
 
 
@@ -90,8 +88,7 @@ def block_top_k(
     key. Output: `q_key, rank, c_key, cos_sim`.
     """
     nq, nc = queries.count(), candidates.count()
-    bq = min(MAX_BLOCKS, max(1, math.ceil(nq / block_rows)))
-    bc = min(MAX_BLOCKS, max(1, math.ceil(nc / block_rows)))
+    bq, bc = max(1, math.ceil(nq / block_rows)), max(1, math.ceil(nc / block_rows))
     q = queries.select(
         F.pmod(F.xxhash64("q_key"), F.lit(bq)).cast("int").alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("cb"),

@@ -48,14 +48,16 @@ def batches_from_listing(listing: DataFrame, per_batch: int | None = None) -> Da
     by its size relative to the average file, which is enough to decide how
     many output files its batch needs.
     """
-    sized = listing.select(
-        F.regexp_extract("path", r"([^/]*)\z", 1).alias("shard"), F.col("length").cast("double").alias("_bytes")
+    # Files of one name in several folders share a batch.
+    sized = listing.groupBy(F.regexp_extract("path", r"([^/]*)\z", 1).alias("shard")).agg(
+        F.sum("length").alias("_bytes")
     )
     # One number: the average file size.
     mean = sized.agg(F.avg("_bytes")).first()[0] or 1.0
     shards = sized.select(
         "shard",
         F.greatest(F.lit(1), F.round(F.lit(RECORDS_PER_SHARD) * F.col("_bytes") / F.lit(mean))).cast("bigint").alias("records"),
+        F.col("_bytes").alias("size"),
     )
     return assign_batches(shards, per_batch)
 
@@ -73,7 +75,16 @@ def assign_batches(shards: DataFrame, per_batch: int | None = None) -> DataFrame
         F.min("shard_number").over(group).cast("string"),
         F.max("shard_number").over(group).cast("string"),
     )
-    return ranked.select("shard", "shard_number", "records", label.alias("batch"))
+    kept = [c for c in ("size",) if c in shards.columns]
+    return ranked.select("shard", "shard_number", "records", *kept, label.alias("batch"))
+
+
+def batch_contents(batches: DataFrame) -> DataFrame:
+    """`(batch, content)`: content changes when a dump file joins or leaves the
+    batch, or when one grows."""
+    size = "size" if "size" in batches.columns else "records"
+    file = F.xxhash64("shard", F.col(size).cast("bigint")).cast("decimal(20,0)")
+    return batches.groupBy("batch").agg(F.sum(file).cast("string").alias("content"))
 
 
 def attach_batches(

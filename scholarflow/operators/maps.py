@@ -93,4 +93,7 @@ def kmeans_clusters(
         return unit.join(F.broadcast(codes), "u").select(id_col, "cluster")
     features = unit.select(id_col, array_to_vector("u").alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(features)
+    while model.summary.numIter >= max_iter:  # not settled: the same start, with more time
+        max_iter *= 4
+        model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(features)
     return model.transform(features).select(id_col, F.col("prediction").cast("int").alias("cluster"))

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from scholarflow.functions.vectors import cosine_to_constant_batched
 from scholarflow.operators.blocks import block_top_k
-from scholarflow.operators.partitioning import spread_if_narrow
 from scholarflow.operators.topk import key_rank, top_k_per_row, unit_rows
 from scholarflow.operators.vectors import STORED_DIM, searchable_vectors
 from scholarflow.sinks.storage import materialize
@@ -190,7 +189,7 @@ def batch_top_hits(
     # A bounded block of questions (checked above): it travels with the tasks.
     ids = np.array([r.question_id for r in block], dtype=np.int64)
     mat = np.array([list(r.embedding) for r in block], dtype=np.float64).reshape(len(block), dim)
-    cands = spread_if_narrow(scorable.select(F.col("id").alias("uuid"), "embeddings"))
+    cands = scorable.select(F.col("id").alias("uuid"), "embeddings")
     local = cands.mapInPandas(_local_top_k(ids, mat, k, dim), "question_id bigint, uuid string, cos_sim double")
     merged = local.groupBy("question_id", "uuid").agg(F.max("cos_sim").alias("cos_sim"))
     rank = F.row_number().over(Window.partitionBy("question_id").orderBy(*rank_order()))

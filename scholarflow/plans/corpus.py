@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +48,8 @@ def corpus_year_counts(spark: SparkSession, tables_dir: str, keywords: Sequence[
     )
 
 
-# Keyword sets are turned into one filter expression each; this bounds how
-# many a single job builds.
-MAX_CORPUS_SPECS = 1000
+# Keyword sets tested in one scan: each adds a filter expression to the plan.
+SPECS_PER_SCAN = 200
 
 DEFAULT_IMPORT_TABLE = "csv_papers"
 
@@ -57,10 +57,14 @@ DEFAULT_IMPORT_TABLE = "csv_papers"
 def corpus_specs(spark: SparkSession, tables_dir: str) -> list[tuple[str, list[str]]]:
     """Named keyword sets as (name, keywords), ordered by name; a small config table."""
     specs = read_table(spark, tables_dir, "corpus_specs")
-    rows = specs.orderBy("corpus_name").limit(MAX_CORPUS_SPECS + 1).collect()
-    if len(rows) > MAX_CORPUS_SPECS:
-        raise ValueError(f"more than {MAX_CORPUS_SPECS} corpus specs; split them into several jobs")
-    return [(r.corpus_name, list(r.keywords or [])) for r in rows]
+    return [(r.corpus_name, list(r.keywords or [])) for r in specs.orderBy("corpus_name").collect()]
+
+
+def named_corpora(spark: SparkSession, tables_dir: str, specs: list[tuple[str, list[str]]]) -> DataFrame:
+    """Rows of every named corpus, tagged; one scan for each group of specs."""
+    works = read_works(spark, tables_dir)
+    groups = [specs[i : i + SPECS_PER_SCAN] for i in range(0, max(1, len(specs)), SPECS_PER_SCAN)]
+    return reduce(DataFrame.unionByName, [select_corpora(works, group) for group in groups])
 
 
 def build_corpora_from_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,10 +76,11 @@ def build_corpora_from_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     no rows gets an empty table.
     """
     specs = corpus_specs(spark, tables_dir)
-    tagged = select_corpora(read_works(spark, tables_dir), specs)
+    tagged = named_corpora(spark, tables_dir, specs)
     path = fresh_dir(spark, "corpora")
     tagged.write.partitionBy("corpus_name").parquet(path)
-    stored = spark.read.parquet(path)
+    # Declared, as names like 007 would be read as numbers, and no files as no table.
+    stored = spark.read.schema(tagged.schema).parquet(path)
     # One row per corpus: where its files landed (file names only, no data read).
     folders = {
         r.corpus_name: r.folder
@@ -98,7 +103,7 @@ def build_corpora_from_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def corpus_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct papers shared by each pair of named corpora."""
     specs = corpus_specs(spark, tables_dir)
-    tagged = select_corpora(read_works(spark, tables_dir), specs)
+    tagged = named_corpora(spark, tables_dir, specs)
     return overlap.corpus_overlap(tagged, [name for name, _ in specs])
 
 

@@ -19,7 +19,7 @@ from scholarflow.operators.partitioning import spread_if_narrow
 from scholarflow.operators.search import top_hits
 from scholarflow.plans.corpus import DEFAULT_CORPUS_TABLE, DEFAULT_IMPORT_TABLE, corpus
 from scholarflow.sinks.storage import materialize
-from scholarflow.sinks.tables import replace_table, table_properties
+from scholarflow.sinks.tables import replace_table, table_identifier, table_properties
 from scholarflow.sources.tables import read_table, read_works
 
 # Name under which the encoder is callable from SQL.
@@ -52,9 +52,17 @@ def embed_corpus(
     id_column: str = "uuid",
     text_column: str = "abstract",
 ) -> DataFrame:
-    """Encode every corpus abstract (cleaned) and store '<corpus>_embed_abstracts'."""
+    """Encode every text of a corpus and store '<corpus>_embed_abstracts'.
+
+    The default corpus is selected from the works; any other name is a stored
+    table, with its own id and text columns.
+    """
     encoder = get_encoder(encoder_name)
-    vectors = embed_rows(corpus(spark, tables_dir), encoder, id_column, text_column)
+    if corpus_name == DEFAULT_CORPUS_TABLE:
+        rows = corpus(spark, tables_dir)
+    else:
+        rows = spark.table(table_identifier(corpus_name))
+    vectors = embed_rows(rows, encoder, id_column, text_column)
     return store_vectors(vectors, vectors_table_name(corpus_name), encoder)
 
 
@@ -100,16 +108,12 @@ def embed_all_abstracts(
     """
     encoder = get_encoder(encoder_name)
     works = read_works(spark, tables_dir).filter(F.col("doi").isNotNull() & F.col("abstract").isNotNull())
-    # One raw abstract per paper id first; cleaning and encoding then run on
-    # the reduced rows. The single shuffle is hash-partitioned by paper id
-    # into an explicit number of partitions (at least one per core), which
-    # the grouping reuses and adaptive execution keeps, so the encoder runs
-    # wide without a second shuffle.
-    parts = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keyed = works.select(paper_id("doi").alias("uuid"), "abstract").repartition(parts, "uuid")
-    raw = keyed.groupBy("uuid").agg(F.min("abstract").alias("raw"))
-    texts = raw.select("uuid", clean_abstract("raw").alias("abstract"))
-    return store_vectors(embed_rows(texts, encoder), vectors_table_name(table_name), encoder)
+    # One raw abstract per paper id first, combined before the shuffle, so a
+    # DOI that is deposited very often costs one row for each task.
+    raw = works.groupBy(paper_id("doi").alias("uuid")).agg(F.min("abstract").alias("raw"))
+    texts = raw.select(F.col("uuid").alias("id"), clean_abstract("raw").alias("abstract"))
+    vectors = texts.filter(F.col("abstract").isNotNull()).select("id", encoder.encode("abstract").alias("embeddings"))
+    return store_vectors(vectors, vectors_table_name(table_name), encoder)
 
 
 def embed_sections(
@@ -117,10 +121,13 @@ def embed_sections(
 ) -> DataFrame:
     """Encode every full-text section's text (tags removed), keyed by path and section."""
     encoder = get_encoder(encoder_name)
+    return store_vectors(section_vectors(spark, tables_dir, encoder), f"{table_name}_embeddings", encoder)
+
+
+def section_vectors(spark: SparkSession, tables_dir: str, encoder: TextEncoder) -> DataFrame:
     parts = sections.split_sections(read_table(spark, tables_dir, "fulltext_html"))
     texts = parts.select("path", "section_num", sections.section_text("html").alias("text"))
-    vectors = embed_rows(texts, encoder, text_column="text", keys=["path", "section_num"])
-    return store_vectors(vectors, f"{table_name}_embeddings", encoder)
+    return embed_rows(texts, encoder, text_column="text", keys=["path", "section_num"])
 
 
 def ensure_same_encoder(spark: SparkSession, vectors_table: str, encoder: TextEncoder) -> None:
@@ -134,34 +141,37 @@ def search_by_text(
     question_id: int = 1000003,
     k: int = 30,
     encoder_name: str = DEFAULT_ENCODER,
-    corpus_name: str = DEFAULT_CORPUS_TABLE,
     sql_name: str = SQL_FUNCTION,
+    question: str | None = None,
 ) -> DataFrame:
-    """Answer a question's text against the corpus, end to end with one encoder.
+    """Answer a question against the corpus, end to end with one encoder.
 
-    Corpus abstracts are encoded and stored as '<corpus>_embed_abstracts';
-    the question's text is encoded by the same encoder, called through its
-    SQL function; the stored table's encoder is checked before scoring; the
-    k best distinct papers are returned with rank and metadata.
+    The question is any sentence, or the text of a stored question by its id.
+    It and the corpus abstracts are encoded by the same encoder; the k best
+    distinct papers are returned with rank and metadata. No stored table is
+    replaced.
     """
     encoder = get_encoder(encoder_name)
     # Read twice (encoding, then ranking): written once first.
     papers = materialize(corpus(spark, tables_dir), "text_search_corpus")
-    table = vectors_table_name(corpus_name)
-    stored = store_vectors(embed_rows(papers, encoder), table, encoder)
-    ensure_same_encoder(spark, table, encoder)
+    query = question_query(spark, tables_dir, encoder, sql_name, question_id, question)
+    return top_hits(papers, materialize(embed_rows(papers, encoder), "text_search_vectors"), query, k=k, dim=encoder.dim)
+
+
+def question_query(
+    spark: SparkSession, tables_dir: str, encoder: TextEncoder, sql_name: str, question_id: int, question: str | None
+) -> list[float]:
+    """The vector of a sentence, or of a stored question's text, by the
+    encoder's SQL function."""
     encoder.register(spark, sql_name)
-    question = (
-        read_table(spark, tables_dir, "questions")
-        .filter(F.col("question_id") == question_id)
-        .select(F.call_function(sql_name, F.col("text")).alias("embedding"))
-        .limit(2)
-        .collect()
-    )
-    if len(question) != 1:
+    if question is not None:
+        texts = spark.createDataFrame([(question,)], "text string")
+    else:
+        texts = read_table(spark, tables_dir, "questions").filter(F.col("question_id") == question_id)
+    rows = texts.select(F.call_function(sql_name, F.col("text")).alias("embedding")).limit(2).collect()
+    if len(rows) != 1:
         raise KeyError(f"no single question with id {question_id}")
-    query = [float(x) for x in question[0].embedding]
-    return top_hits(papers, stored, query, k=k, dim=encoder.dim)
+    return [float(x) for x in rows[0].embedding]
 
 
 def search_sections(
@@ -170,31 +180,20 @@ def search_sections(
     question_id: int = 1000003,
     k: int = 30,
     encoder_name: str = DEFAULT_ENCODER,
-    table_name: str = "fulltext_sections",
     sql_name: str = SQL_FUNCTION,
+    question: str | None = None,
 ) -> DataFrame:
-    """The k full-text sections that best answer a stored question's text.
+    """The k full-text sections that best answer a sentence, or a stored
+    question's text.
 
-    Sections are encoded and stored (as `embed_sections` does); the question
-    is encoded by the same encoder through its SQL function; the stored
-    table's encoder is checked; sections are ranked by cosine descending,
-    ties by path and section number, as a take-ordered top-k.
+    Both are encoded by the same encoder and no stored table is replaced.
+    Sections are ranked by cosine descending, ties by path and section number,
+    as a take-ordered top-k.
     """
     encoder = get_encoder(encoder_name)
-    stored = embed_sections(spark, tables_dir, encoder_name, table_name)
-    ensure_same_encoder(spark, f"{table_name}_embeddings", encoder)
-    encoder.register(spark, sql_name)
-    question = (
-        read_table(spark, tables_dir, "questions")
-        .filter(F.col("question_id") == question_id)
-        .select(F.call_function(sql_name, F.col("text")).alias("embedding"))
-        .limit(2)
-        .collect()
-    )
-    if len(question) != 1:
-        raise KeyError(f"no single question with id {question_id}")
-    query = [float(x) for x in question[0].embedding]
-    scored = stored.select("path", "section_num", cosine_to_constant_batched("embeddings", query).alias("cos_sim"))
+    query = question_query(spark, tables_dir, encoder, sql_name, question_id, question)
+    vectors = section_vectors(spark, tables_dir, encoder)
+    scored = vectors.select("path", "section_num", cosine_to_constant_batched("embeddings", query).alias("cos_sim"))
     top = scored.orderBy(F.desc_nulls_last("cos_sim"), "path", "section_num").limit(k)
     # k rows: only the documents they come from are split again for titles.
     docs = read_table(spark, tables_dir, "fulltext_html").join(F.broadcast(top.select("path").distinct()), "path", "left_semi")

@@ -9,20 +9,22 @@ from pyspark.errors import AnalysisException
 from scholarflow.functions.text import clean_abstract
 from scholarflow.operators import authors, hygiene
 from scholarflow.operators.ingest import (
-    BROADCAST_SHARD_LIMIT,
     attach_batches,
+    batch_contents,
     batches_from_listing,
     shard_batches as assign_shard_batches,
 )
 from scholarflow.sinks.parquet import ROWS_PER_FILE, ROWS_PER_ROW_GROUP, write_sized_parquet
 from scholarflow.operators.partitioning import spread_if_narrow
 from scholarflow.operators.works import WORKS_COLUMNS, flatten_works
-from scholarflow.sinks.storage import stable_state_dir
+from scholarflow.sinks.storage import materialize, stable_state_dir
 from scholarflow.sources.dumps import read_dump_items, read_item_table
 from scholarflow.sources.files import list_files
 from scholarflow.sources.tables import read_works, table_path
 
 BATCH_COLUMN = "batch"
+# What each batch was written from; Spark's readers pass over such names.
+_CONTENTS = "_batches"
 
 WIDE_AUTHOR_COLUMNS = tuple(
     [f"given_{i}" for i in range(1, 5)] + [f"family_{i}" for i in range(1, 5)] + [f"affiliation_{i}" for i in range(1, 5)]
@@ -30,22 +32,21 @@ WIDE_AUTHOR_COLUMNS = tuple(
 
 
 def completed_batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Batches already present under `out_dir`, or None if nothing was written.
-
-    Batch folders are moved into place only when a write commits, so a folder
-    that exists is complete. Only file names are listed; no data is read.
-    """
+    """`(batch, content)` of the batches that make up the works table under
+    `out_dir`, or None if nothing was written."""
     try:
-        listing = (
-            spark.read.format("binaryFile")
-            .option("pathGlobFilter", "*.parquet")
-            .load(out_dir)
-        )
+        return spark.read.schema("batch string, content string").parquet(f"{out_dir}/{_CONTENTS}")
     except AnalysisException:
         return None
-    if BATCH_COLUMN not in listing.columns:
-        return None
-    return listing.select(F.col(BATCH_COLUMN).cast("string").alias(BATCH_COLUMN)).distinct()
+
+
+def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The works table under `out_dir`: rows of its current batches. Folders of
+    batches that were since divided otherwise are not read."""
+    works = spark.read.option("basePath", out_dir).parquet(out_dir)
+    current = completed_batches(spark, out_dir)
+    works = works.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string"))
+    return works.join(current, BATCH_COLUMN, "left_semi").drop(BATCH_COLUMN)
 
 
 def ingest(
@@ -62,20 +63,19 @@ def ingest(
 
     Output folders are `batch=<first>_<last>` per group of dump files, files
     hold at most one million rows in row groups of 100,000. Batches already
-    written by an earlier run are skipped, so a rerun after a stop writes each
-    batch once. With `wide_authors`, rows without an author list are dropped,
+    written from the same dump files by an earlier run are skipped; batches
+    with new or grown files are written again. With `wide_authors`, rows without an author list are dropped,
     authors are cut to four and twelve author columns are added.
     """
     if batches is None:
         batches = assign_shard_batches(items, per_batch)
     labelled = attach_batches(items, batches, rows_per_file=rows_per_file)
+    # One row for each million rows of works.
+    contents = materialize(batch_contents(batches), "batches")
     done = completed_batches(spark, out_dir)
     if done is not None:
-        # One row per finished batch (a million rows each): broadcast below a
-        # checked count, joined with a shuffle above it.
-        if done.count() <= BROADCAST_SHARD_LIMIT:
-            done = F.broadcast(done)
-        labelled = labelled.join(done, BATCH_COLUMN, "left_anti")
+        changed = contents.join(done, [BATCH_COLUMN, "content"], "left_anti").select(BATCH_COLUMN)
+        labelled = labelled.join(changed, BATCH_COLUMN, "left_semi")
     flat = flatten_works(labelled)
     columns = [c for c in WORKS_COLUMNS if c in flat.columns]
     if wide_authors:
@@ -89,7 +89,8 @@ def ingest(
         rows_per_row_group=rows_per_row_group,
         spread_by="file_slot",
     )
-    return spark.read.parquet(out_dir).select(*columns)
+    contents.write.mode("overwrite").parquet(f"{out_dir}/{_CONTENTS}")
+    return read_ingested(spark, out_dir).select(*columns)
 
 
 def ingest_dumps(

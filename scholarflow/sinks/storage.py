@@ -16,12 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 _STATE_FOLDER = "_scholarflow"
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller wrote in this run."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
+
+
 def shared_root(spark: SparkSession) -> str:
-    """Folder for this library's state: the checkpoint folder, else the warehouse."""
+    """Folder for this library's state: the checkpoint folder, else the warehouse.
+
+    A warehouse folder that was left at its default lies on the machine that
+    runs the program, so on a cluster one of the two must be set.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        conf = spark.sparkContext.getConf()
+        if not spark.sparkContext.master.startswith("local") and not conf.contains("spark.sql.warehouse.dir"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/") + "/" + _STATE_FOLDER
 

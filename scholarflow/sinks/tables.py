@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame
-from pyspark.errors import AnalysisException
 
-from scholarflow.sinks.storage import materialize
+from scholarflow.sinks.storage import remove_folder
+
+# Folders of the table versions that this run has written, by table name.
+_versions: dict[str, str] = {}
 
 _PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
 
 
 def table_identifier(name: str) -> str:
-    """A table name as Spark should parse it: plain (optionally db-qualified)
-    names stay as given, anything else is back-quoted as one name."""
-    return name if _PLAIN_NAME.fullmatch(name) else quote_identifier(name)
+    """The catalog's name for a table called `name`.
+
+    Plain names, with a schema before a dot or not, stay as given. Catalogs
+    take only letters, digits and underscores, so any other character becomes
+    an underscore, and a short hash of the name keeps such tables apart:
+    'heat waves' is stored as heat_waves_ and six hexadecimal digits.
+    """
+    if _PLAIN_NAME.fullmatch(name):
+        return name
+    written = re.sub(r"\W", "_", name, flags=re.ASCII)
+    if written != name:
+        written += "_" + hashlib.sha256(name.encode()).hexdigest()[:6]
+    return quote_identifier(written)
 
 
 def quote_identifier(name: str) -> str:
@@ -29,19 +43,24 @@ def replace_table(df: DataFrame, name: str, properties: dict[str, str] | None =
     Returns the stored table, so later steps read what was written rather
     than recomputing it. `properties` are recorded as table properties (for
     example the encoder that produced a vectors table).
+
+    Every version gets a folder of its own in the warehouse, and the table is
+    pointed at it once it is complete. So a result may read the table it
+    replaces, an interrupted write leaves the earlier version in place, and a
+    session with a new catalog can store the table again. A version that this
+    run wrote is removed when it is replaced; those of earlier runs stay.
     """
     spark = df.sparkSession
     ident = table_identifier(name)
-    try:
-        df.write.mode("overwrite").format("parquet").saveAsTable(ident)
-    except AnalysisException as err:
-        if "read from" not in str(err) and "being read" not in str(err):
-            raise
-        # The result reads the table it replaces: write the rows once to
-        # shared storage, then replace the table from that copy.
-        materialize(df, "replace_table").write.mode("overwrite").format("parquet").saveAsTable(ident)
+    folder = re.sub(r"\W+", "_", name)
+    path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_versions/{folder}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    register_table(spark, name, path, schema=df.schema)
     if properties:
         set_table_properties(spark, name, properties)
+    if name in _versions:
+        remove_folder(spark, _versions[name])
+    _versions[name] = path
     return spark.table(ident)
 
 

@@ -1,11 +1,8 @@
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -56,59 +53,3 @@ def sf01(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
-
-
-def duck(tables_dir: str, sql: str) -> pd.DataFrame:
-    """Run DuckDB SQL over the Parquet tables of a folder, one view per table."""
-    con = duckdb.connect()
-    for name in os.listdir(tables_dir):
-        if name.endswith(".parquet"):
-            view = name[: -len(".parquet")]
-            path = os.path.join(tables_dir, name)
-            con.execute(f"CREATE VIEW {view} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).df()
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 6)
-    if hasattr(v, "tolist"):
-        v = v.tolist()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    if hasattr(v, "item"):
-        return _norm(v.item())
-    return v
-
-
-def spark_rows(df) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
-
-
-def pandas_rows(pdf: pd.DataFrame) -> list[tuple]:
-    return [tuple(_norm(x) for x in r) for r in pdf.itertuples(index=False, name=None)]
-
-
-def _key(row):
-    return tuple((x is None, repr(x)) for x in row)
-
-
-def assert_same_rows(sdf, pdf: pd.DataFrame, ordered: bool = False):
-    assert list(sdf.columns) == list(pdf.columns)
-    left, right = spark_rows(sdf), pandas_rows(pdf)
-    if not ordered:
-        left, right = sorted(left, key=_key), sorted(right, key=_key)
-    assert len(left) == len(right)
-    for a, b in zip(left, right):
-        assert a == b, (a, b)

@@ -1,6 +1,8 @@
+import os
+
 import pytest
 
-from conftest import assert_same_rows, duck
+from row_checks import assert_same_rows, duck
 from scholarflow.plans import corpus as corpus_plans
 from scholarflow.plans.sql import expected_sql
 
@@ -40,3 +42,32 @@ def test_a_table_can_be_replaced_by_a_result_that_reads_it(spark):
     replace_table(spark.range(10).withColumnRenamed("id", "n"), "self_replace")
     replaced = replace_table(spark.table("self_replace").filter("n % 2 = 0"), "self_replace")
     assert sorted(r.n for r in replaced.collect()) == [0, 2, 4, 6, 8]
+
+
+def test_a_table_can_be_stored_again_when_the_catalog_forgot_it(spark):
+    """As from a new session over the same warehouse, or after a stop midway."""
+    from scholarflow.sinks.tables import replace_table
+
+    first = replace_table(spark.range(3).toDF("n"), "forgotten").inputFiles()
+    spark.sql("DROP TABLE forgotten")
+    assert replace_table(spark.range(5).toDF("n"), "forgotten").count() == 5
+    assert not any(os.path.exists(f.removeprefix("file:")) for f in first)
+
+
+def test_specs_are_read_in_groups(spark, sf01, monkeypatch):
+    specs = corpus_plans.corpus_specs(spark, sf01)
+    whole = corpus_plans.named_corpora(spark, sf01, specs).count()
+    monkeypatch.setattr(corpus_plans, "SPECS_PER_SCAN", 2)
+    assert corpus_plans.named_corpora(spark, sf01, specs).count() == whole
+
+
+def test_names_that_look_like_numbers_and_specs_without_matches(spark, sf01, monkeypatch):
+    from scholarflow.sinks.tables import table_identifier
+
+    specs = [("007", ["heat"]), ("no match", ["xyzzy"])]
+    monkeypatch.setattr(corpus_plans, "corpus_specs", lambda *_: specs)
+    got = corpus_plans.build_corpora_from_specs(spark, sf01)
+    assert {r.corpus_name for r in got.select("corpus_name").distinct().collect()} == {"007"}
+    assert spark.table(table_identifier("no match")).count() == 0
+    monkeypatch.setattr(corpus_plans, "corpus_specs", lambda *_: specs[1:])
+    assert corpus_plans.build_corpora_from_specs(spark, sf01).count() == 0

@@ -62,7 +62,7 @@ def test_embed_sections_and_all_abstracts(spark, sf001):
 def test_search_by_text_matches_brute_force(spark, sf01):
     from scholarflow.encoders.hashing import hashing_batch_fn
 
-    got = embeddings.search_by_text(spark, sf01, k=10, encoder_name="hashing-64", corpus_name="text_search").collect()
+    got = embeddings.search_by_text(spark, sf01, k=10, encoder_name="hashing-64").collect()
     papers = corpus_plans.corpus(spark, sf01).select("uuid", "abstract").collect()
     text = spark.read.parquet(f"{sf01}/questions.parquet").filter("question_id = 1000003").first().text
     enc = hashing_batch_fn(64)
@@ -79,6 +79,7 @@ def test_search_by_text_matches_brute_force(spark, sf01):
 
 
 def test_questions_refuse_vectors_of_another_encoder(spark, sf001):
+    corpus_plans.build_corpus(spark, sf001, table_name="refusal")
     embeddings.embed_corpus(spark, sf001, encoder_name="hashing-32", corpus_name="refusal")
     embeddings.embed_questions(spark, sf001, encoder_name="hashing-32", vectors_table="refusal_embed_abstracts")
     with pytest.raises(ValueError):
@@ -89,7 +90,7 @@ def test_search_sections_matches_brute_force(spark, sf01):
     from scholarflow.encoders.hashing import hashing_batch_fn
     from scholarflow.operators.sections import section_text, split_sections
 
-    got = embeddings.search_sections(spark, sf01, k=8, encoder_name="hashing-64", table_name="section_search").collect()
+    got = embeddings.search_sections(spark, sf01, k=8, encoder_name="hashing-64").collect()
     parts = split_sections(spark.read.parquet(f"{sf01}/fulltext_html.parquet"))
     rows = parts.select("path", "section_num", "title", section_text("html").alias("text")).collect()
     text = spark.read.parquet(f"{sf01}/questions.parquet").filter("question_id = 1000003").first().text
@@ -101,3 +102,39 @@ def test_search_sections_matches_brute_force(spark, sf01):
     assert [(r.rank, r.path, r.section_num, r.title) for r in got] == [(i + 1, p, n, t) for i, (_, p, n, t) in enumerate(want)]
     for r, w in zip(got, want):
         assert r.cos_sim == pytest.approx(w[0], abs=1e-5)
+
+
+def test_a_named_corpus_is_encoded_by_its_own_columns(spark, sf01):
+    from scholarflow.sinks.tables import replace_table
+
+    replace_table(spark.createDataFrame([("k1", "heat waves"), ("k2", None), ("k3", "smoke")], "code string, note string"), "notes 2024")
+    got = embeddings.embed_corpus(
+        spark, sf01, encoder_name="hashing-8", corpus_name="notes 2024", id_column="code", text_column="note"
+    )
+    assert {r.id for r in got.collect()} == {"k1", "k3"}
+
+
+def test_any_sentence_can_be_searched_without_replacing_tables(spark, sf001):
+    corpus_plans.build_corpus(spark, sf001)
+    stored = embeddings.embed_corpus(spark, sf001, encoder_name="hashing-8").count()
+    sentence = corpus_plans.corpus(spark, sf001).first().abstract
+    hits = embeddings.search_by_text(spark, sf001, k=3, encoder_name="hashing-64", question=sentence).collect()
+    assert hits[0].cos_sim == pytest.approx(1.0, abs=1e-5)
+    kept = spark.table("papers_embed_abstracts")
+    assert kept.count() == stored and len(kept.first().embeddings) == 8
+
+
+def test_models_read_whole_texts():
+    from scholarflow.encoders import get_encoder, whole_texts
+
+    assert get_encoder("some-model@12").dim == 12
+    # A stand-in for a model that reads three words at most: it counts them.
+    seen = []
+
+    def encode(parts):
+        seen.extend(parts)
+        return np.array([[len(p.split()), 1.0] for p in parts])
+
+    vectors = whole_texts(encode, 3)(["a b c d e f g", "a", ""])
+    assert seen == ["a b c", "d e f", "g", "a", ""]
+    assert vectors.tolist() == [[(3 * 3 + 3 * 3 + 1) / 7, 1.0], [1.0, 1.0], [0.0, 1.0]]

@@ -106,6 +106,26 @@ def test_ingest_rerun_writes_each_batch_once(spark):
     assert before == after
 
 
+def test_ingest_follows_new_and_grown_dump_files(spark):
+    def items(sizes):
+        rows = [(f"{n}.json.gz", i, f"10.5555/{n}.{i}") for n, size in sizes.items() for i in range(size)]
+        return spark.createDataFrame(rows, "shard string, item int, doi string")
+
+    out = tempfile.mkdtemp(prefix="ingest-grown-") + "/works"
+    for sizes in ({0: 3, 1: 3, 2: 3}, {0: 3, 1: 3, 2: 3, 5: 3}, {0: 3, 1: 7, 2: 3, 5: 3}, {0: 3, 1: 7, 2: 3, 5: 3}):
+        got = sorted(r.doi for r in ingest(spark, items(sizes), out, per_batch=2).collect())
+        assert got == sorted(f"10.5555/{n}.{i}" for n, size in sizes.items() for i in range(size))
+
+
+def test_dump_files_of_one_name_in_two_folders(spark):
+    from scholarflow.plans.works import ingest_dumps
+
+    root = tempfile.mkdtemp(prefix="dumps-twice-")
+    for folder in ("a", "b"):
+        _write_shard(os.path.join(root, folder, "0.json.gz"), [_record(i, DOI=f"10.5555/{folder}{i}") for i in range(3)])
+    assert ingest_dumps(spark, root, tempfile.mkdtemp(prefix="works-") + "/works").count() == 6
+
+
 def test_hot_dump_file_is_written_by_several_tasks(spark):
     # One dump file holds most of the rows.
     rows = [("7.json.gz", i, f"10.5555/hot.{i}") for i in range(400)] + [("8.json.gz", 0, "10.5555/cold")]

@@ -4,7 +4,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, spark_rows
+from row_checks import assert_same_rows, duck, spark_rows
 from scholarflow.operators.corpus import select_corpus
 from scholarflow.plans import corpus as corpus_plans
 from scholarflow.plans import fulltext
@@ -38,6 +38,7 @@ def test_stream_embeddings_match_batch_vectors(spark, sf001):
     from scholarflow.plans.embeddings import embed_corpus
 
     streamed = jobs.stream_embed_corpus(spark, sf001, encoder_name="hashing-16")
+    corpus_plans.build_corpus(spark, sf001, table_name="stream_check")
     batch = embed_corpus(spark, sf001, encoder_name="hashing-16", corpus_name="stream_check")
     assert _sorted(streamed) == _sorted(batch)
 
