@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "build_corpora_from_specs": corpus.build_corpora_from_specs,
     "corpus_overlap": corpus.corpus_overlap,
     "corpus_year_counts": corpus.corpus_year_counts,
+    "corpus_citation_leaders": corpus.corpus_citation_leaders,
     "current_corpus": corpus.current_corpus,
     "import_csv_corpus": corpus.import_csv_corpus,
     "combined_corpus": corpus.combined_corpus,

@@ -18,7 +18,8 @@ _LONG_MIN = -(2**63)
 _LONG_MAX = 2**63 - 1
 
 
-def _recency(works: DataFrame):
+def recency(works: DataFrame):
+    """Orders the records of a DOI: the greatest is its current one."""
     f = WorkFields(works)
     has_pos = "shard" in works.columns and "item" in works.columns
     shard_no = F.coalesce(shard_number("shard"), F.lit(_LONG_MAX)) if has_pos else F.lit(0)
@@ -40,7 +41,7 @@ def current_records(works: DataFrame) -> DataFrame:
     keyed = works.filter(F.col("doi").isNotNull())
     latest = (
         keyed.groupBy("doi")
-        .agg(F.max_by(F.struct(*[F.col(c) for c in works.columns]), _recency(works)).alias("_row"))
+        .agg(F.max_by(F.struct(*[F.col(c) for c in works.columns]), recency(works)).alias("_row"))
         .select("_row.*")
     )
     return latest.unionByName(works.filter(F.col("doi").isNull()))
@@ -54,7 +55,7 @@ def dedupe_works(works: DataFrame) -> DataFrame:
     (null lowest), then the smallest shard number, then the smallest item.
     """
     f = WorkFields(works)
-    recency = _recency(works)
+    recency = recency(works)
     kept = F.struct(
         f.title.alias("title"),
         f.year.alias("year"),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scholarflow.functions.records import family_given, first_element, publication_year
 from scholarflow.operators import hygiene, imports, overlap
 from scholarflow.operators.corpus import CORPUS_COLUMNS, DEFAULT_KEYWORDS, select_corpora, select_corpus
 from scholarflow.operators.works import standardize_headers
@@ -48,6 +49,36 @@ def corpus_year_counts(spark: SparkSession, tables_dir: str, keywords: Sequence[
     )
 
 
+def corpus_citation_leaders(
+    spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS, k: int = 30
+) -> DataFrame:
+    """Reading list: the k most cited corpus papers of each publication year.
+
+    Citations, year, title and author come from the current record of each
+    paper's DOI, so re-deposits count once. Records are reduced before the
+    shuffle, and each task passes on only its own k best of a year.
+    """
+    works = read_works(spark, tables_dir)
+    dois = corpus(spark, tables_dir, keywords).select("doi").where("doi IS NOT NULL").distinct()
+    cited = F.col("is_referenced_by_count").cast("bigint")
+    author = first_element("author")
+    values = F.struct(
+        publication_year("published").alias("year"),
+        first_element("title").alias("title"),
+        family_given(author.getField("family"), author.getField("given")).alias("first_author"),
+        cited.alias("citations"),
+    )
+    records = works.select("doi", values.alias("now"), F.struct(hygiene.recency(works), cited).alias("at"))
+    papers = records.join(dois, "doi", "left_semi").groupBy("doi").agg(F.max_by("now", "at").alias("now"))
+    order = Window.partitionBy("year").orderBy(F.desc_nulls_last("citations"), "doi")
+    return (
+        papers.select("doi", "now.*")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("year", "rank", "doi", "title", "first_author", "citations")
+    )
+
+
 # Keyword sets tested in one scan: each adds a filter expression to the plan.
 SPECS_PER_SCAN = 200
 
