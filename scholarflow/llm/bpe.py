@@ -36,7 +36,6 @@ class PrefixTrie:
 
     def __init__(self, ids: dict[bytes, int]):
         self._ids = ids
-        self._longest = max(map(len, ids))
         self._stay: dict[tuple[bytes, bytes], bool] = {}
         #: Endings that some token has: a longer ending can be a token only if its own ending is one of these.
         self._endings = {token[i:] for token in ids for i in range(len(token))}
@@ -64,37 +63,44 @@ class PrefixTrie:
         return found
 
     def _last_token(self, word: bytes, end: int, last: list[bytes]) -> bytes:
-        ids, endings = self._ids, self._endings
-        fits = b""
-        for start in range(end - 1, max(-1, end - 1 - self._longest), -1):
+        ids, endings, stay = self._ids, self._endings, self._stay
+        tokens = []
+        for start in range(end - 1, -1, -1):
             token = word[start:end]
             if token not in endings:
                 break
-            if token in ids and (not start or self._stays(last[start], token)):
-                fits = token
-        return fits
+            if token in ids:
+                tokens.append(token)
+        # Exactly one of them fits, and it is mostly the longest.
+        for token in reversed(tokens):
+            before = last[end - len(token)]
+            fits = not before or stay.get((before, token))
+            if fits or (fits is None and self._stays(before, token)):
+                return token
+        raise ValueError("the vocabulary lacks a byte")
 
     def _stays(self, left: bytes, right: bytes) -> bool:
-        """Whether two tokens side by side are what their bytes encode to."""
-        known = self._stay.get((left, right))
-        if known is None:
-            known = self._merged(left + right) == [left, right]
-            if len(self._stay) > 1_000_000:
-                self._stay.clear()
-            self._stay[left, right] = known
-        return known
-
-    def _merged(self, text: bytes) -> list[bytes]:
-        """Merge the lowest-ranked pair until none is left; ranks are ids."""
+        """Whether two tokens side by side are what their bytes encode to: no
+        merge, taken in order of rank, crosses the point between them."""
+        if len(self._stay) > 1_000_000:
+            self._stay.clear()
+        rank, none, text = self._ids.get, 1 << 32, left + right
         parts = [text[i : i + 1] for i in range(len(text))]
-        while len(parts) > 1:
-            ranks = [self._ids.get(a + b, 1 << 32) for a, b in zip(parts, parts[1:])]
-            best = min(ranks)
-            if best == 1 << 32:
-                break
+        ranks = [rank(text[i : i + 2], none) for i in range(len(text) - 1)]
+        edge = len(left) - 1
+        while (best := min(ranks)) < none:
             at = ranks.index(best)
+            if at == edge:
+                break
+            edge -= at < edge
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] + parts[at], none)
+            if at < len(ranks):
+                ranks[at] = rank(parts[at] + parts[at + 1], none)
+        known = self._stay[left, right] = best == none
+        return known
 
 
 def trie_codec(vocabulary: Vocabulary) -> WordCodec:
@@ -102,7 +108,11 @@ def trie_codec(vocabulary: Vocabulary) -> WordCodec:
     trie, split = PrefixTrie(vocabulary.ids), regex.compile(_WORDS).findall
 
     def encode_words(words: list[str]) -> list[bytes]:
-        parts = [[part.encode() for part in split(word)] for word in words]
+        # Letters after a space are one part, as most words are.
+        parts = [
+            [word.encode()] if word[0] == " " and word[1:].isalpha() else [part.encode() for part in split(word)]
+            for word in words
+        ]
         ids = trie.encode({part for each in parts for part in each})
         return [np.array([i for part in each for i in ids[part]], "<u4").tobytes() for each in parts]
 

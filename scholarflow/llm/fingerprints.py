@@ -61,12 +61,15 @@ def sampled_values(terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray,
     second = _mixed(first ^ (terms >> np.uint64(32)).astype(np.uint32)[:, None])
     beta = ((first + second) * np.uint32(0x27D4EB2F) >> np.uint32(8)).astype(np.float32) * np.float32(2**-24)
     r, c = _exponentials(first), _exponentials(second)
-    level = np.log(weights.astype(np.float32))[:, None] / r
-    level += beta
-    np.floor(level, out=level)
+    level = np.zeros(r.shape, np.int16)  # stays so for terms that occur once
+    often = np.flatnonzero(weights > 1)
+    level[often] = np.floor(np.log(weights[often].astype(np.float32))[:, None] / r[often] + beta[often])
     value = np.log(c, out=c)
-    value -= r * (level - beta + np.float32(1))
-    return value, level.astype(np.int16)
+    beta -= np.float32(1)
+    beta *= r
+    value += beta
+    value[often] -= r[often] * level[often]
+    return value, level
 
 
 class Sampler:
