@@ -27,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import BinaryType, DoubleType, StructField, StructType
 
 from scholarflow.llm.common import id_and_text
 
@@ -51,25 +51,33 @@ class QualityModel:
     bias: float
 
 
+def text_features(text: str, known: dict[str, list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """The whole text's buckets and the share of its features in each.
+    `known` keeps the buckets of words between calls."""
+    counts: Counter[int] = Counter()
+    for word, times in Counter(text.split()).items():
+        if word not in known:
+            known[word] = word_features(word)
+        for bucket in known[word]:
+            counts[bucket] += times
+    share = np.fromiter(counts.values(), np.float32, len(counts))
+    return np.fromiter(counts, np.int32, len(counts)), share / max(share.sum(), 1)
+
+
 def train(
-    texts: list[str], labels: list[int], dim: int = 8, epochs: int = 6, rate: float = 2.0, seed: int = 1
+    samples: list[tuple[np.ndarray, np.ndarray]],
+    labels: list[int],
+    dim: int = 8,
+    epochs: int = 6,
+    rate: float = 2.0,
+    seed: int = 1,
 ) -> QualityModel:
-    """Learn the feature vectors and the softmax by stochastic gradient descent."""
+    """Learn the feature vectors and the softmax by stochastic gradient
+    descent; `samples` are the `text_features` of documents."""
     good = sum(labels)
     if good in (0, len(labels)):
         share = good / len(labels) if labels else 1.0
         return QualityModel(np.zeros(BUCKETS, np.float32), 50.0 if share else -50.0)
-    known: dict[str, list[int]] = {}
-    samples = []
-    for text in texts:
-        counts: Counter[int] = Counter()
-        for word, times in Counter(text.split()).items():
-            if word not in known:
-                known[word] = word_features(word)
-            for bucket in known[word]:
-                counts[bucket] += times
-        share = np.fromiter(counts.values(), np.float32, len(counts))
-        samples.append((np.fromiter(counts, np.int64, len(counts)), share / max(share.sum(), 1)))
     rng = np.random.default_rng(seed)
     vectors = rng.uniform(-1 / dim, 1 / dim, (BUCKETS, dim)).astype(np.float32)
     softmax, bias = np.zeros((dim, 2), np.float32), np.zeros(2, np.float32)
@@ -98,11 +106,10 @@ def fit(
     text_col: str = "text",
     label_col: str = "quality",
     max_rows: int = 4000,
-    max_chars: int = 20_000,
 ) -> QualityModel:
     """Train on at most `max_rows` labelled documents, chosen by a hash of
-    their id, reading at most `max_chars` of each; only the sample comes to
-    the program that calls this."""
+    their id. Tasks reduce each whole text to its features, at most one number
+    and share for each bucket; only those come to the program that calls this."""
     order = F.xxhash64(F.col("doc_id").cast("string"))
     chosen = (
         labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
@@ -110,15 +117,30 @@ def fit(
         .orderBy(order, "doc_id", "label")
         .limit(max_rows)
     )
+    texts = id_and_text(docs, id_col, text_col).join(F.broadcast(chosen), "doc_id").select("doc_id", "label", "text")
+
+    def features(batches):
+        known: dict[str, list[int]] = {}
+        for batch in batches:
+            found = []
+            for text in batch.column(2).to_pylist():
+                found.append([part.tobytes() for part in text_features(text, known)])
+                if len(known) > _CACHE_WORDS:
+                    known.clear()
+            columns = [pa.array([f[i] for f in found], pa.binary()) for i in (0, 1)]
+            yield pa.record_batch([*batch.columns[:2], *columns], names=schema.names)
+
+    schema = StructType(
+        [*texts.schema.fields[:2], StructField("buckets", BinaryType()), StructField("shares", BinaryType())]
+    )
     rows = (
-        id_and_text(docs, id_col, text_col)
-        .join(F.broadcast(chosen), "doc_id")
-        .select("doc_id", "label", F.substring("text", 1, max_chars).alias("text"))
-        .orderBy("doc_id", "label", "text")
+        texts.mapInArrow(features, schema)
+        .orderBy("doc_id", "label", "buckets", "shares")
         .limit(2 * max_rows)
         .collect()
     )
-    return train([r.text for r in rows], [r.label for r in rows])
+    samples = [(np.frombuffer(r.buckets, np.int32), np.frombuffer(r.shares, np.float32)) for r in rows]
+    return train(samples, [r.label for r in rows])
 
 
 def score(
