@@ -12,6 +12,7 @@ from scholarflow.functions.records import family_given, first_element, publicati
 from scholarflow.operators import hygiene, imports, overlap
 from scholarflow.operators.corpus import CORPUS_COLUMNS, DEFAULT_KEYWORDS, select_corpora, select_corpus
 from scholarflow.operators.works import standardize_headers
+from scholarflow.plans.works import read_ingested
 from scholarflow.sinks.storage import fresh_dir
 from scholarflow.sinks.tables import register_table, replace_table
 from scholarflow.sources.csv import read_csv_export
@@ -40,6 +41,16 @@ def build_corpus(
     return replace_table(corpus(spark, tables_dir, keywords), table_name)
 
 
+def build_corpus_from_ingest(
+    spark: SparkSession,
+    works_dir: str,
+    keywords: Iterable[str] | None = DEFAULT_KEYWORDS,
+    table_name: str = DEFAULT_CORPUS_TABLE,
+) -> DataFrame:
+    """`build_corpus` over a works folder that ingest wrote, with or without wide authors."""
+    return replace_table(select_corpus(read_ingested(spark, works_dir), keywords), table_name)
+
+
 def corpus_year_counts(spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Corpus papers per publication year: rows, and distinct paper ids."""
     return (

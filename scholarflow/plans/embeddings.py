@@ -125,9 +125,12 @@ def embed_sections(
 
 
 def section_vectors(spark: SparkSession, tables_dir: str, encoder: TextEncoder) -> DataFrame:
+    return embed_rows(section_texts(spark, tables_dir), encoder, text_column="text", keys=["path", "section_num"])
+
+
+def section_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = sections.split_sections(read_table(spark, tables_dir, "fulltext_html"))
-    texts = parts.select("path", "section_num", sections.section_text("html").alias("text"))
-    return embed_rows(texts, encoder, text_column="text", keys=["path", "section_num"])
+    return parts.select("path", "section_num", sections.section_text("html").alias("text"))
 
 
 def ensure_same_encoder(spark: SparkSession, vectors_table: str, encoder: TextEncoder) -> None:
@@ -135,6 +138,23 @@ def ensure_same_encoder(spark: SparkSession, vectors_table: str, encoder: TextEn
     check_compatible(table_properties(spark, vectors_table), encoder)
 
 
+def with_stored_vectors(
+    spark: SparkSession, rows: DataFrame, encoder: TextEncoder, vectors_table: str, text_column: str, keys: dict[str, str]
+) -> DataFrame:
+    """Vectors of `rows`: those stored in `vectors_table`, and new ones for rows it lacks.
+
+    `keys` maps the table's key columns to those of `rows`. A table made by
+    another encoder is refused; stored vectors of other rows are left out.
+    """
+    ensure_same_encoder(spark, vectors_table, encoder)
+    stored = spark.table(table_identifier(vectors_table)).select(*keys, "embeddings")
+    texts = rows.filter(F.col(text_column).isNotNull()).select(
+        *[F.col(column).alias(key) for key, column in keys.items()], F.col(text_column).alias("_text")
+    )
+    missing = texts.join(stored, list(keys), "left_anti").select(*keys, encoder.encode("_text").alias("embeddings"))
+    return stored.join(texts, list(keys), "left_semi").unionByName(missing)
+
+
 def search_by_text(
     spark: SparkSession,
     tables_dir: str,
@@ -143,19 +163,25 @@ def search_by_text(
     encoder_name: str = DEFAULT_ENCODER,
     sql_name: str = SQL_FUNCTION,
     question: str | None = None,
+    vectors_table: str | None = None,
 ) -> DataFrame:
     """Answer a question against the corpus, end to end with one encoder.
 
     The question is any sentence, or the text of a stored question by its id.
     It and the corpus abstracts are encoded by the same encoder; the k best
-    distinct papers are returned with rank and metadata. No stored table is
-    replaced.
+    distinct papers are returned with rank and metadata. With `vectors_table`,
+    as `embed_corpus` stores it, only papers missing there are encoded. No
+    stored table is replaced.
     """
     encoder = get_encoder(encoder_name)
     # Read twice (encoding, then ranking): written once first.
     papers = materialize(corpus(spark, tables_dir), "text_search_corpus")
     query = question_query(spark, tables_dir, encoder, sql_name, question_id, question)
-    return top_hits(papers, materialize(embed_rows(papers, encoder), "text_search_vectors"), query, k=k, dim=encoder.dim)
+    if vectors_table:
+        vectors = with_stored_vectors(spark, papers, encoder, vectors_table, "abstract", {"id": "uuid"})
+    else:
+        vectors = materialize(embed_rows(papers, encoder), "text_search_vectors")
+    return top_hits(papers, vectors, query, k=k, dim=encoder.dim)
 
 
 def question_query(
@@ -182,17 +208,24 @@ def search_sections(
     encoder_name: str = DEFAULT_ENCODER,
     sql_name: str = SQL_FUNCTION,
     question: str | None = None,
+    vectors_table: str | None = None,
 ) -> DataFrame:
     """The k full-text sections that best answer a sentence, or a stored
     question's text.
 
-    Both are encoded by the same encoder and no stored table is replaced.
+    Both are encoded by the same encoder and no stored table is replaced. With
+    `vectors_table`, as `embed_sections` stores it, only sections missing there
+    are encoded.
     Sections are ranked by cosine descending, ties by path and section number,
     as a take-ordered top-k.
     """
     encoder = get_encoder(encoder_name)
     query = question_query(spark, tables_dir, encoder, sql_name, question_id, question)
-    vectors = section_vectors(spark, tables_dir, encoder)
+    if vectors_table:
+        keys = {"path": "path", "section_num": "section_num"}
+        vectors = with_stored_vectors(spark, section_texts(spark, tables_dir), encoder, vectors_table, "text", keys)
+    else:
+        vectors = section_vectors(spark, tables_dir, encoder)
     scored = vectors.select("path", "section_num", cosine_to_constant_batched("embeddings", query).alias("cos_sim"))
     top = scored.orderBy(F.desc_nulls_last("cos_sim"), "path", "section_num").limit(k)
     # k rows: only the documents they come from are split again for titles.

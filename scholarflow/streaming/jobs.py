@@ -10,6 +10,9 @@ a file stream, and writes through a checkpoint folder in shared storage:
   and rewrites its small result table after each micro-batch; no watermark
   is set, so a late row still counts in its year.
 
+The corpus and vectors jobs keep the catalog tables that searches read: once a
+run has finished, the table is the folder that the stream appends to.
+
 `start_*` functions return the running query (any trigger); the
 `(spark, tables_dir)` jobs run until all present input is processed and
 return the result table.
@@ -19,6 +22,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.errors import AnalysisException
 
@@ -26,8 +30,10 @@ from scholarflow.encoders import DEFAULT_ENCODER, get_encoder
 from scholarflow.operators.corpus import JOURNAL_ARTICLE, select_corpus
 from scholarflow.operators.fulltext import missing_fulltext, pdf_files
 from scholarflow.operators.works import WORKS_COLUMNS, WorkFields, flatten_works
-from scholarflow.plans.corpus import corpus
+from scholarflow.plans.corpus import DEFAULT_CORPUS_TABLE, corpus
+from scholarflow.plans.embeddings import vectors_table_name
 from scholarflow.sinks.storage import stable_state_dir
+from scholarflow.sinks.tables import register_table, set_table_properties
 from scholarflow.sources.dumps import ITEM_SCHEMA
 from scholarflow.sources.tables import read_works, table_path
 from scholarflow.streaming.sources import table_stream
@@ -127,11 +133,13 @@ def stream_ingest_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_output(spark, out, _schema_of(flatten_works(read_works(spark, tables_dir))))
 
 
-def stream_build_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep the default keyword corpus current from arriving works."""
+def stream_build_corpus(
+    spark: SparkSession, tables_dir: str, table_name: str = DEFAULT_CORPUS_TABLE
+) -> DataFrame:
+    """Keep the default keyword corpus, table `table_name`, current from arriving works."""
     out, cp = _state(spark, "stream_build_corpus", tables_dir, "works_raw")
     _finish(start_corpus(table_stream(spark, tables_dir, "works_raw", schema=ITEM_SCHEMA), out, cp))
-    return _read_output(spark, out, corpus(spark, tables_dir).schema)
+    return register_table(spark, table_name, out, schema=corpus(spark, tables_dir).schema)
 
 
 def stream_count_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,11 +149,20 @@ def stream_count_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_output(spark, out, "year int, works bigint")
 
 
-def stream_embed_corpus(spark: SparkSession, tables_dir: str, encoder_name: str = DEFAULT_ENCODER) -> DataFrame:
-    """Encode corpus abstracts as corpus rows arrive; return the vectors folder."""
+def stream_embed_corpus(
+    spark: SparkSession,
+    tables_dir: str,
+    encoder_name: str = DEFAULT_ENCODER,
+    table_name: str = vectors_table_name(DEFAULT_CORPUS_TABLE),
+) -> DataFrame:
+    """Encode corpus abstracts as corpus rows arrive; keep them in the vectors
+    table `table_name`, which records the encoder."""
     out, cp = _state(spark, f"stream_embed_corpus_{encoder_name}", tables_dir, "works_raw")
     _finish(start_embeddings(table_stream(spark, tables_dir, "works_raw", schema=ITEM_SCHEMA), out, cp, encoder_name))
-    return _read_output(spark, out, "id string, embeddings array<float>")
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("embeddings", T.ArrayType(T.FloatType()))])
+    vectors = register_table(spark, table_name, out, schema=schema)
+    set_table_properties(spark, table_name, get_encoder(encoder_name).properties())
+    return vectors
 
 
 def stream_missing_fulltext(spark: SparkSession, tables_dir: str) -> DataFrame:

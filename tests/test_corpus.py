@@ -2,9 +2,11 @@ import os
 
 import pytest
 
-from row_checks import assert_same_rows, duck
+from row_checks import assert_same_rows, duck, spark_rows
 from scholarflow.plans import corpus as corpus_plans
 from scholarflow.plans.sql import expected_sql
+from scholarflow.plans.works import ingest
+from scholarflow.sources.tables import read_works
 
 
 @pytest.mark.parametrize("which", ["sf001", "sf01", "odd"])
@@ -71,3 +73,11 @@ def test_names_that_look_like_numbers_and_specs_without_matches(spark, sf01, mon
     assert spark.table(table_identifier("no match")).count() == 0
     monkeypatch.setattr(corpus_plans, "corpus_specs", lambda *_: specs[1:])
     assert corpus_plans.build_corpora_from_specs(spark, sf01).count() == 0
+
+
+@pytest.mark.parametrize("wide_authors", [False, True])
+def test_corpus_of_an_ingested_folder_equals_that_of_the_raw_works(spark, sf01, scratch, wide_authors):
+    works_dir = f"{scratch}/corpus-works-{wide_authors}"
+    ingest(spark, read_works(spark, sf01), works_dir, wide_authors=wide_authors)
+    got = corpus_plans.build_corpus_from_ingest(spark, works_dir, table_name="ingested_papers")
+    assert sorted(spark_rows(got), key=repr) == sorted(spark_rows(corpus_plans.corpus(spark, sf01)), key=repr)

@@ -138,3 +138,19 @@ def test_models_read_whole_texts():
     vectors = whole_texts(encode, 3)(["a b c d e f g", "a", ""])
     assert seen == ["a b c", "d e f", "g", "a", ""]
     assert vectors.tolist() == [[(3 * 3 + 3 * 3 + 1) / 7, 1.0], [1.0, 1.0], [0.0, 1.0]]
+
+
+def test_search_encodes_only_what_the_stored_vectors_lack(spark, sf01):
+    name = "hashing-64"
+    full = embeddings.search_by_text(spark, sf01, k=10, encoder_name=name).collect()
+    papers = corpus_plans.corpus(spark, sf01)
+    encoder = get_encoder(name)
+    half = embeddings.embed_rows(papers.where("crc32(uuid) % 2 = 0"), encoder)
+    embeddings.store_vectors(half, "half_vectors", encoder)
+    assert embeddings.search_by_text(spark, sf01, k=10, encoder_name=name, vectors_table="half_vectors").collect() == full
+    parts = embeddings.section_vectors(spark, sf01, encoder).where("section_num % 2 = 0")
+    embeddings.store_vectors(parts, "half_sections", encoder)
+    want = embeddings.search_sections(spark, sf01, k=8, encoder_name=name).collect()
+    assert embeddings.search_sections(spark, sf01, k=8, encoder_name=name, vectors_table="half_sections").collect() == want
+    with pytest.raises(ValueError):
+        embeddings.search_by_text(spark, sf01, encoder_name="hashing-32", vectors_table="half_vectors")

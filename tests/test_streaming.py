@@ -5,9 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from row_checks import assert_same_rows, duck, spark_rows
+from scholarflow.encoders import get_encoder
 from scholarflow.operators.corpus import select_corpus
 from scholarflow.plans import corpus as corpus_plans
 from scholarflow.plans import fulltext
+from scholarflow.plans.embeddings import embed_corpus, ensure_same_encoder
 from scholarflow.plans.sql import expected_sql
 from scholarflow.plans.works import ingest_works
 from scholarflow.streaming import jobs
@@ -26,7 +28,10 @@ def test_stream_ingest_equals_batch(spark, sf001):
 
 
 def test_stream_corpus_counts_embeddings_and_worklist(spark, sf01):
-    assert _sorted(jobs.stream_build_corpus(spark, sf01)) == _sorted(corpus_plans.corpus(spark, sf01))
+    want = _sorted(corpus_plans.corpus(spark, sf01))
+    for _ in range(2):  # a rerun appends nothing
+        assert _sorted(jobs.stream_build_corpus(spark, sf01, table_name="streamed_papers")) == want
+        assert _sorted(spark.table("streamed_papers")) == want
     counts = {r.year: r.works for r in jobs.stream_count_by_year(spark, sf01).collect()}
     raw = spark.read.parquet(f"{sf01}/works_raw.parquet").filter("type = 'journal-article'")
     want = {r.year: r["count"] for r in raw.groupBy(F.get(F.get("published.date_parts", 0), 0).alias("year")).count().collect()}
@@ -35,9 +40,8 @@ def test_stream_corpus_counts_embeddings_and_worklist(spark, sf01):
 
 
 def test_stream_embeddings_match_batch_vectors(spark, sf001):
-    from scholarflow.plans.embeddings import embed_corpus
-
-    streamed = jobs.stream_embed_corpus(spark, sf001, encoder_name="hashing-16")
+    streamed = jobs.stream_embed_corpus(spark, sf001, encoder_name="hashing-16", table_name="streamed_vectors")
+    ensure_same_encoder(spark, "streamed_vectors", get_encoder("hashing-16"))
     corpus_plans.build_corpus(spark, sf001, table_name="stream_check")
     batch = embed_corpus(spark, sf001, encoder_name="hashing-16", corpus_name="stream_check")
     assert _sorted(streamed) == _sorted(batch)
