@@ -1,231 +1,57 @@
-"""Top-k search with an inverted-file (IVF) index.
+"""Top-k search over compact codes of the vectors, with exact scores.
 
-Papers are grouped into lists by k-means on their unit vectors, and each
-list records its radius (the smallest cosine between its centroid and a
-member). A question first reads its nearest lists (about a tenth of them);
-a second pass reads only the lists whose cosine upper bound, from the
-question's angle to the centroid and the list's radius, can still beat the
-question's k-th score. Lists that cannot contribute are never read, and the
-result equals the exact top k. With the second pass turned off, the first
-pass alone is a faster approximation.
+The index keeps, beside each vector, a code of one small integer a dimension:
+its place between -7 and 7 on the scale of the vector's largest value. Parquet
+packs these into four bits, so a search that reads the codes reads an eighth
+of what the vectors take. It keeps a shortlist for each question, several times
+as long as the answer, and only those papers are scored with their vectors.
 
-Reading a list is an equi-join of (question, list) probes with the index on
-the list id; a list holding a large share of the papers is split by
-adaptive skew-join handling. Each task keeps its own k best papers per
-question before ranking. Scores are exact for the papers they name: every
-vector a paper has travels with it in the index, and its best cosine is
-taken.
+A paper that the rounding of its code pushes off the shortlist is missed; the
+scores of those returned are exact.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarflow.functions.vectors import cosine_similarity, is_valid_vector, unit_vector
-from scholarflow.operators.search import TOP_K, rank_order
-from scholarflow.operators.topk import unit_rows
-from scholarflow.sinks.storage import materialize
-
-# Papers whose vectors cannot be placed (all null-scoring) sit in this list,
-# which every question reads.
-UNPLACED = -1
-
-# Upper bound on clusters; the centroids travel with every probing task.
-MAX_LISTS = 4096
-
+from scholarflow.functions.vectors import cosine_similarity, is_valid_vector
+from scholarflow.operators.search import TOP_K, rank_order, top_papers
 
-def build_index(papers: DataFrame, dim: int, lists: int | None = None, seed: int = 42):
-    """Index `(uuid, embeddings)` rows: returns (index DataFrame, centroid matrix).
+# Steps on each side of zero.
+LEVELS = 7
 
-    The index has one row per paper: `list_id, uuid, vecs` with all of the
-    paper's vectors. A paper is placed by its smallest valid vector.
-    """
-    # A paper has a handful of vectors at most; the index is written once
-    # because k-means and every question read it.
-    per_paper = materialize(
-        papers.groupBy("uuid").agg(
-            F.collect_list("embeddings").alias("vecs"),
-            F.min(F.when(is_valid_vector("embeddings", dim), F.col("embeddings"))).alias("anchor"),
-        ),
-        "ivf_papers",
-    )
-    placed = per_paper.filter(F.col("anchor").isNotNull()).select(
-        "uuid", "vecs", array_to_vector(unit_vector("anchor")).alias("features")
-    )
-    counts = per_paper.agg(F.count("anchor").alias("n"), F.countDistinct("anchor").alias("d")).first()
-    n, distinct = counts.n, counts.d
-    if n == 0:
-        return per_paper.select(F.lit(UNPLACED).alias("list_id"), "uuid", "vecs"), np.zeros((0, dim))
-    # k-means needs at least as many distinct vectors as clusters.
-    lists = max(1, min(MAX_LISTS, distinct, lists or int(round(math.sqrt(n)))))
-    # The lists only decide what is read; the bound check keeps results
-    # exact, so a coarse k-means is enough.
-    model = KMeans(k=lists, seed=seed, maxIter=20, tol=1e-4, featuresCol="features").fit(placed)
-    centroids = np.array([np.asarray(c, dtype=float) for c in model.clusterCenters()])
-    index = model.transform(placed).select(F.col("prediction").cast("int").alias("list_id"), "uuid", "vecs")
-    unplaced = per_paper.filter(F.col("anchor").isNull()).select(F.lit(UNPLACED).alias("list_id"), "uuid", "vecs")
-    return materialize(index.unionByName(unplaced), "ivf_index"), centroids
+# Papers on a question's shortlist for each one returned.
+SHORTLIST = 10
 
 
-def list_radii(index: DataFrame, centroids: np.ndarray, dim: int) -> np.ndarray:
-    """Per list, the smallest cosine between its centroid and any member vector.
+def build_index(papers: DataFrame, dim: int) -> DataFrame:
+    """`(uuid, code, embeddings)` for every `(uuid, embeddings)` row.
 
-    One row per list comes back to the driver (at most MAX_LISTS rows).
+    Vectors without a direction (zero, or not finite) get a code of zeros, which
+    scores null like the vector itself.
     """
-    cunit = unit_rows(centroids.astype(np.float64))
-    lookup = index.sparkSession.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(cunit)], "list_id int, c array<double>"
-    )
-    radii = (
-        index.filter(F.col("list_id") != UNPLACED)
-        .join(F.broadcast(lookup), "list_id")
-        .select("list_id", F.explode("vecs").alias("v"), "c")
-        .filter(is_valid_vector("v", dim))
-        .groupBy("list_id")
-        .agg(F.min(cosine_similarity("c", "v")).alias("r"))
-        .collect()
-    )
-    out = np.ones(len(cunit))
-    for row in radii:
-        out[row.list_id] = row.r
-    return out
-
-
-def _probe_fn(centroids: np.ndarray, radii: np.ndarray, first_lists: int, dim: int):
-    """Every (question, list) with the list's cosine upper bound and a first-pass flag.
-
-    For a member x at angle a from the centroid c, and a question q at angle
-    b from c, the angle between q and x is at least b - a, so the cosine is
-    at most cos(max(0, b - radius)).
-    """
-    cunit = unit_rows(centroids.astype(np.float64))
-    radius = np.arccos(np.clip(radii, -1.0, 1.0))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            q = unit_rows(np.stack(pdf["embedding"].to_numpy()).astype(np.float64).reshape(len(pdf), dim))
-            sims = np.clip(np.nan_to_num(q @ cunit.T, nan=-1.0), -1.0, 1.0)
-            bounds = np.cos(np.maximum(0.0, np.arccos(sims) - radius[None, :]))
-            order = np.argsort(-sims, axis=1, kind="stable")
-            nq, nl = sims.shape
-            first = np.zeros((nq, nl), dtype=bool)
-            np.put_along_axis(first, order[:, :first_lists], True, axis=1)
-            # One row per (question, list), plus the always-read unplaced list.
-            lists = np.concatenate([np.full((nq, 1), UNPLACED), np.tile(np.arange(nl), (nq, 1))], axis=1)
-            firsts = np.concatenate([np.ones((nq, 1), dtype=bool), first], axis=1)
-            bound = np.concatenate([np.ones((nq, 1)), bounds], axis=1)
-            take = np.repeat(np.arange(nq), nl + 1)
-            yield pd.DataFrame(
-                {
-                    "question_id": pdf["question_id"].to_numpy()[take],
-                    "embedding": pdf["embedding"].to_numpy()[take],
-                    "list_id": lists.ravel().astype(np.int32),
-                    "first": firsts.ravel(),
-                    "bound": bound.ravel(),
-                }
-            )
-
-    return run
-
-
-def _local_best(k: int, dim: int):
-    """A mapInPandas function over (question, paper) candidates: each task's
-    k best papers per question, scored with NumPy (best cosine over the
-    paper's vectors)."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept: list[pd.DataFrame] = []
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            counts = pdf["vecs"].map(len).to_numpy()
-            flat = [v for vs in pdf["vecs"] for v in vs]
-            owner = np.repeat(np.arange(len(pdf)), counts)
-            vecs = unit_rows(np.stack(flat).astype(np.float64).reshape(len(flat), dim)) if flat else np.zeros((0, dim))
-            qs = unit_rows(np.stack(pdf["embedding"].to_numpy()).astype(np.float64).reshape(len(pdf), dim))
-            sims = np.einsum("ij,ij->i", vecs, qs[owner]) if len(flat) else np.zeros(0)
-            best = np.full(len(pdf), np.nan)
-            valid = ~np.isnan(sims)
-            np.fmax.at(best, owner[valid], sims[valid])
-            kept.append(pd.DataFrame({"question_id": pdf["question_id"].to_numpy(), "uuid": pdf["uuid"].to_numpy(), "cos_sim": best}))
-            kept = [_shrink(pd.concat(kept, ignore_index=True), k)]
-        if kept:
-            yield kept[0]
-
-    return run
-
-
-def _shrink(frame: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Per question, the k best rows (score descending, NaN last, then uuid)."""
-    frame = frame.sort_values(["question_id", "cos_sim", "uuid"], ascending=[True, False, True], na_position="last", kind="mergesort")
-    return frame.groupby("question_id", sort=False).head(k)
-
-
-def _top_k(candidates: DataFrame, index: DataFrame, k: int, dim: int) -> DataFrame:
-    """Rank 1..k per question over (question, list) probes joined to the index."""
-    local = candidates.join(index, "list_id").select("question_id", "embedding", "uuid", "vecs").mapInPandas(
-        _local_best(k, dim), "question_id bigint, uuid string, cos_sim double"
-    )
-    # At most tasks x k rows per question reach this window.
-    rank = F.row_number().over(Window.partitionBy("question_id").orderBy(*rank_order()))
-    return local.withColumn("rank", rank).filter(F.col("rank") <= k)
+    largest = F.array_max(F.transform("embeddings", lambda x: F.abs(x)))
+    code = F.transform("embeddings", lambda x: F.round(x / largest * LEVELS).cast("tinyint"))
+    none = F.array_repeat(F.lit(0).cast("tinyint"), dim)
+    return papers.select("uuid", F.when(is_valid_vector("embeddings", dim), code).otherwise(none).alias("code"), "embeddings")
 
 
 def approx_top_hits(
-    index: DataFrame,
-    centroids: np.ndarray,
-    questions: DataFrame,
-    k: int = TOP_K,
-    first_fraction: float = 0.1,
-    bound_check: bool = True,
-    dim: int = 32,
+    index: DataFrame, questions: DataFrame, k: int = TOP_K, dim: int = 32, shortlist: int = SHORTLIST
 ) -> DataFrame:
-    """Top-k per question from the index: `question_id, rank, uuid, cos_sim`.
-
-    The first pass reads the nearest lists (about `first_fraction` of them).
-    With `bound_check`, a second pass reads only the lists whose cosine upper
-    bound reaches the question's k-th score from the first pass; the result
-    then equals the exact top-k, and well-separated lists are never read.
-    Without it, the first pass alone is returned.
-    """
-    lists = centroids.shape[0]
-    first_lists = max(1, math.ceil(lists * first_fraction))
-    radii = list_radii(index, centroids, dim) if lists else np.zeros(0)
-    qs = questions.filter(F.col("embedding").isNotNull() & (F.size("embedding") == dim)).select(
-        "question_id", "embedding"
-    )
-    probes = qs.mapInPandas(
-        _probe_fn(centroids, radii, first_lists, dim),
-        "question_id bigint, embedding array<float>, list_id int, first boolean, bound double",
-    )
-    first = _top_k(probes.filter("first"), index, k, dim)
-    if not bound_check:
-        return first.select("question_id", F.col("rank").cast("int").alias("rank"), "uuid", "cos_sim")
-    # The k-th score per question, or -1 (every list is read) when fewer than k scored.
-    kth = first.groupBy("question_id").agg(
-        F.when(F.count(F.lit(1)) >= k, F.min(F.coalesce("cos_sim", F.lit(-1.0)))).otherwise(F.lit(-1.0)).alias("kth")
-    )
-    second_probes = (
-        probes.filter(~F.col("first"))
-        .join(kth, "question_id")
-        .filter(F.col("bound") + F.lit(1e-9) >= F.col("kth"))
-        .drop("kth")
+    """Top-k per question from the index: `question_id, rank, uuid, cos_sim`."""
+    codes = index.select("uuid", F.col("code").cast("array<float>").alias("embeddings"))
+    near = top_papers(codes, questions, k * shortlist, dim).select("question_id", "uuid")
+    scored = (
+        near.join(questions.select("question_id", "embedding"), "question_id")
+        .join(index.select("uuid", "embeddings"), "uuid")
+        .groupBy("question_id", "uuid")
+        .agg(F.max(cosine_similarity("embedding", "embeddings")).alias("cos_sim"))
     )
-    second = _top_k(second_probes, index, k, dim)
-    both = first.select("question_id", "uuid", "cos_sim").unionByName(second.select("question_id", "uuid", "cos_sim"))
     rank = F.row_number().over(Window.partitionBy("question_id").orderBy(*rank_order()))
     return (
-        both.withColumn("rank", rank)
+        scored.withColumn("rank", rank)
         .filter(F.col("rank") <= k)
         .select("question_id", F.col("rank").cast("int").alias("rank"), "uuid", "cos_sim")
     )

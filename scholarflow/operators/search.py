@@ -164,19 +164,26 @@ def batch_top_hits(
     one pass over the vectors; more questions are matched with the vectors
     in bounded blocks of both (see `operators.blocks`), still in one job.
     """
-    spark = corpus.sparkSession
+    uuids = corpus.select(F.col("uuid").alias("id")).filter(F.col("id").isNotNull()).distinct()
+    scorable = searchable_vectors(vectors, dim).join(uuids, "id", "left_semi")
+    return top_papers(scorable.select(F.col("id").alias("uuid"), "embeddings"), questions, k, dim, question_block)
+
+
+def top_papers(
+    papers: DataFrame, questions: DataFrame, k: int = TOP_K, dim: int = STORED_DIM, question_block: int = QUESTION_BLOCK
+) -> DataFrame:
+    """`batch_top_hits` over the `(uuid, embeddings)` rows of `papers`."""
+    spark = papers.sparkSession
     qs = questions.filter(F.col("embedding").isNotNull() & (F.size("embedding") == dim)).select(
         "question_id", "embedding"
     )
-    uuids = corpus.select(F.col("uuid").alias("id")).filter(F.col("id").isNotNull()).distinct()
-    scorable = searchable_vectors(vectors, dim).join(uuids, "id", "left_semi")
     block = qs.limit(question_block + 1).collect()
     if not block:
         return spark.createDataFrame([], "question_id bigint, rank int, uuid string, cos_sim double")
     if len(block) > question_block:
         # Counted, then read by every block pair: written once.
         cands = materialize(
-            scorable.select(F.col("id").alias("c_key"), F.col("embeddings").alias("c_vec")), "block_cands"
+            papers.select(F.col("uuid").alias("c_key"), F.col("embeddings").alias("c_vec")), "block_cands"
         )
         pairs = block_top_k(
             qs.select(F.col("question_id").alias("q_key"), F.col("embedding").alias("q_vec")),
@@ -189,8 +196,7 @@ def batch_top_hits(
     # A bounded block of questions (checked above): it travels with the tasks.
     ids = np.array([r.question_id for r in block], dtype=np.int64)
     mat = np.array([list(r.embedding) for r in block], dtype=np.float64).reshape(len(block), dim)
-    cands = scorable.select(F.col("id").alias("uuid"), "embeddings")
-    local = cands.mapInPandas(_local_top_k(ids, mat, k, dim), "question_id bigint, uuid string, cos_sim double")
+    local = papers.mapInPandas(_local_top_k(ids, mat, k, dim), "question_id bigint, uuid string, cos_sim double")
     merged = local.groupBy("question_id", "uuid").agg(F.max("cos_sim").alias("cos_sim"))
     rank = F.row_number().over(Window.partitionBy("question_id").orderBy(*rank_order()))
     return (

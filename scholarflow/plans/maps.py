@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +11,12 @@ from scholarflow.operators.reports import topic_label
 from scholarflow.operators.search import TOP_K, top_hits
 from scholarflow.plans.corpus import corpus
 from scholarflow.plans.search import DEFAULT_QUESTION_ID, corpus_points, stored_question_vector
-from scholarflow.sinks.storage import materialize
-from scholarflow.sources.tables import read_table
+from scholarflow.sinks.storage import materialize, stable_state_dir
+from scholarflow.sources.files import list_files
+from scholarflow.sources.tables import read_table, table_path
+
+# Written into an index's folder last; Spark's readers pass over such names.
+_COMPLETE = "_complete"
 
 
 def map_papers_2d(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -60,27 +65,31 @@ def topic_map(spark: SparkSession, tables_dir: str, question_id: int = DEFAULT_Q
     )
 
 
-def approx_semantic_search(
-    spark: SparkSession,
-    tables_dir: str,
-    k: int = TOP_K,
-    lists: int | None = None,
-    first_fraction: float = 0.1,
-    bound_check: bool = True,
-) -> DataFrame:
-    """Top-k corpus papers for every question, reading only the nearest index lists."""
-    uuids = corpus(spark, tables_dir).select(F.col("uuid").alias("id")).filter(F.col("id").isNotNull()).distinct()
-    papers = (
-        vectors.searchable_vectors(read_table(spark, tables_dir, "paper_vectors"))
-        .join(uuids, "id", "left_semi")
-        .select(F.col("id").alias("uuid"), "embeddings")
-    )
-    index, centroids = ann.build_index(papers, dim=vectors.STORED_DIM, lists=lists)
-    return ann.approx_top_hits(
-        index,
-        centroids,
-        read_table(spark, tables_dir, "questions"),
-        k=k,
-        first_fraction=first_fraction,
-        bound_check=bound_check,
-    )
+def vector_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The search index of the corpus papers' vectors.
+
+    It is kept in shared storage, and later searches read it for as long as the
+    files it was made from stay as they are.
+    """
+    sources = [table_path(tables_dir, name) for name in ("works_raw", "paper_vectors")]
+    files = list_files(spark, sources[0]).unionByName(list_files(spark, sources[1]))
+    version = files.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(20,0)"))).first()[0]
+    path = stable_state_dir(spark, "vector_index", *sources, str(version))
+    try:
+        spark.read.parquet(f"{path}/{_COMPLETE}")
+    except AnalysisException:
+        uuids = corpus(spark, tables_dir).select(F.col("uuid").alias("id")).filter(F.col("id").isNotNull()).distinct()
+        papers = (
+            vectors.searchable_vectors(read_table(spark, tables_dir, "paper_vectors"))
+            .join(uuids, "id", "left_semi")
+            .select(F.col("id").alias("uuid"), "embeddings")
+        )
+        ann.build_index(papers, vectors.STORED_DIM).write.mode("overwrite").parquet(path)
+        spark.range(1).write.parquet(f"{path}/{_COMPLETE}")
+    return spark.read.schema("uuid string, code array<tinyint>, embeddings array<float>").parquet(path)
+
+
+def approx_semantic_search(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """Top-k corpus papers for every question, found by the index's compact codes."""
+    questions = read_table(spark, tables_dir, "questions")
+    return ann.approx_top_hits(vector_index(spark, tables_dir), questions, k, vectors.STORED_DIM)

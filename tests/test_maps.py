@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,22 @@ def test_approx_search_recall(spark, request, which):
     assert np.mean(recalls) >= 0.9 and min(recalls) >= 0.7, recalls
 
 
+def test_search_index_is_stored_once_and_small(spark, sf01):
+    files = maps.vector_index(spark, sf01).inputFiles()
+    assert maps.vector_index(spark, sf01).inputFiles() == files
+    sizes = {"code": 0, "embeddings": 0}
+    for file in files:
+        meta = pq.ParquetFile(file.removeprefix("file://")).metadata
+        for group in range(meta.num_row_groups):
+            for i in range(meta.num_columns):
+                column = meta.row_group(group).column(i)
+                name = column.path_in_schema.split(".")[0]
+                if name in sizes:
+                    sizes[name] += column.total_compressed_size
+    # A search reads the codes of all papers, and few vectors are scored.
+    assert 0 < sizes["code"] < sizes["embeddings"] / 4
+
+
 @pytest.mark.parametrize("which", ["sf01", "odd"])
 def test_map_matches_numpy_on_real_vectors(spark, request, which):
     tables = request.getfixturevalue(which)
