@@ -19,10 +19,6 @@ from scholarflow.sinks.parquet import ROWS_PER_FILE
 # file sets how many dump files go into one output batch.
 RECORDS_PER_SHARD = 5_000
 
-# Above this many dump files the shard-to-batch map is joined with a shuffle
-# instead of being broadcast to every task.
-BROADCAST_SHARD_LIMIT = 1_000_000
-
 
 def shards_per_batch(rows_per_file: int = ROWS_PER_FILE, records_per_shard: int = RECORDS_PER_SHARD) -> int:
     """Dump files per output batch; at least one."""
@@ -87,28 +83,17 @@ def batch_contents(batches: DataFrame) -> DataFrame:
     return batches.groupBy("batch").agg(F.sum(file).cast("string").alias("content"))
 
 
-def attach_batches(
-    items: DataFrame,
-    batches: DataFrame,
-    rows_per_file: int = ROWS_PER_FILE,
-    broadcast_limit: int = BROADCAST_SHARD_LIMIT,
-) -> DataFrame:
+def attach_batches(items: DataFrame, batches: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Add each item's `batch` and a `file_slot` within the batch.
 
     A batch whose records exceed `rows_per_file` is spread over several
     slots, one output file each, so a dump file or batch holding a large
     share of all rows is written by several tasks instead of one. The slot is
     a hash of the item's position, so it is the same on every rerun.
-
-    The shard map has one row per dump file. It is broadcast when its size is
-    checked to be under `broadcast_limit` rows; beyond that it is joined with a
-    shuffle on the file name.
     """
     per_batch = batches.groupBy("batch").agg(
         F.ceil(F.sum("records") / F.lit(rows_per_file)).cast("int").alias("_files")
     )
     mapping = batches.select("shard", "batch").join(per_batch, "batch")
-    if mapping.count() <= broadcast_limit:
-        mapping = F.broadcast(mapping)
     slot = F.pmod(F.xxhash64("shard", "item"), F.greatest(F.col("_files"), F.lit(1))).cast("int")
     return items.join(mapping, "shard", "left").withColumn("file_slot", slot).drop("_files")

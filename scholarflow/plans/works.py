@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from scholarflow.functions.text import clean_abstract
 from scholarflow.operators import authors, hygiene
@@ -23,8 +26,13 @@ from scholarflow.sources.files import list_files
 from scholarflow.sources.tables import read_works, table_path
 
 BATCH_COLUMN = "batch"
-# What each batch was written from; Spark's readers pass over such names.
+# What each batch of the table, and each batch folder, was written from; Spark's
+# readers pass over such names.
 _CONTENTS = "_batches"
+_WRITTEN = "_written"
+
+# Batches written by one job: at most 5,000 dump files.
+BATCHES_PER_COMMIT = 25
 
 WIDE_AUTHOR_COLUMNS = tuple(
     [f"given_{i}" for i in range(1, 5)] + [f"family_{i}" for i in range(1, 5)] + [f"affiliation_{i}" for i in range(1, 5)]
@@ -34,16 +42,30 @@ WIDE_AUTHOR_COLUMNS = tuple(
 def completed_batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """`(batch, content)` of the batches that make up the works table under
     `out_dir`, or None if nothing was written."""
+    return _record(spark, f"{out_dir}/{_CONTENTS}", "batch string, content string")
+
+
+def written_batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """`(batch, content)` of every batch folder under `out_dir` as last written,
+    by runs that finished or not; None if there is none."""
+    written = _record(spark, f"{out_dir}/{_WRITTEN}", "batch string, content string, at bigint")
+    if written is None:
+        return None
+    return written.groupBy(BATCH_COLUMN).agg(F.max_by("content", "at").alias("content"))
+
+
+def _record(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.schema("batch string, content string").parquet(f"{out_dir}/{_CONTENTS}")
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
 
-def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
+def read_ingested(spark: SparkSession, out_dir: str, schema: StructType | None = None) -> DataFrame:
     """The works table under `out_dir`: rows of its current batches. Folders of
     batches that were since divided otherwise are not read."""
-    works = spark.read.option("basePath", out_dir).parquet(out_dir)
+    reader = spark.read.option("basePath", out_dir)
+    works = (reader.schema(schema) if schema else reader).parquet(out_dir)
     current = completed_batches(spark, out_dir)
     works = works.withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("string"))
     return works.join(current, BATCH_COLUMN, "left_semi").drop(BATCH_COLUMN)
@@ -58,39 +80,53 @@ def ingest(
     rows_per_file: int = ROWS_PER_FILE,
     rows_per_row_group: int = ROWS_PER_ROW_GROUP,
     batches: DataFrame | None = None,
+    batches_per_commit: int = BATCHES_PER_COMMIT,
 ) -> DataFrame:
     """Write dump items as the flat works table under `out_dir`; return it.
 
     Output folders are `batch=<first>_<last>` per group of dump files, files
     hold at most one million rows in row groups of 100,000. Batches already
     written from the same dump files by an earlier run are skipped; batches
-    with new or grown files are written again. With `wide_authors`, rows without an author list are dropped,
-    authors are cut to four and twelve author columns are added.
+    with new or grown files are written again. Every `batches_per_commit`
+    batches are written and recorded together, so a run that stops keeps all
+    but the last of these groups. With `wide_authors`, rows without an author
+    list are dropped, authors are cut to four and twelve author columns are added.
     """
     if batches is None:
         batches = assign_shard_batches(items, per_batch)
-    labelled = attach_batches(items, batches, rows_per_file=rows_per_file)
-    # One row for each million rows of works.
-    contents = materialize(batch_contents(batches), "batches")
-    done = completed_batches(spark, out_dir)
-    if done is not None:
-        changed = contents.join(done, [BATCH_COLUMN, "content"], "left_anti").select(BATCH_COLUMN)
-        labelled = labelled.join(changed, BATCH_COLUMN, "left_semi")
-    flat = flatten_works(labelled)
-    columns = [c for c in WORKS_COLUMNS if c in flat.columns]
+    batches = materialize(batches, "batches")
+    contents = batch_contents(batches)
+    written = written_batches(spark, out_dir)
+    stale = contents if written is None else contents.join(written, [BATCH_COLUMN, "content"], "left_anti")
+
+    def shaped(rows: DataFrame) -> DataFrame:
+        works = flatten_works(rows)
+        return authors.widen_authors(works) if wide_authors else works
+
+    columns = [c for c in WORKS_COLUMNS if c in flatten_works(items).columns]
     if wide_authors:
-        flat = authors.widen_authors(flat)
         columns += list(WIDE_AUTHOR_COLUMNS)
-    write_sized_parquet(
-        flat.select(*columns, BATCH_COLUMN, "file_slot"),
-        out_dir,
-        partition_by=BATCH_COLUMN,
-        rows_per_file=rows_per_file,
-        rows_per_row_group=rows_per_row_group,
-        spread_by="file_slot",
-    )
+    schema = shaped(items).select(*columns).schema.add(BATCH_COLUMN, "string")
+    # One row for each million rows of works.
+    pending = stale.orderBy(BATCH_COLUMN).collect()
+    for start in range(0, len(pending), batches_per_commit):
+        group = pending[start : start + batches_per_commit]
+        members = batches.filter(F.col(BATCH_COLUMN).isin([row.batch for row in group]))
+        # The names let the scan pass over all other dump files.
+        names = [row.shard for row in members.select("shard").collect()]
+        rows = attach_batches(items.filter(F.col("shard").isin(names)), members, rows_per_file=rows_per_file)
+        write_sized_parquet(
+            shaped(rows).select(*columns, BATCH_COLUMN, "file_slot"),
+            out_dir,
+            partition_by=BATCH_COLUMN,
+            rows_per_file=rows_per_file,
+            rows_per_row_group=rows_per_row_group,
+            spread_by="file_slot",
+        )
+        log = spark.createDataFrame([(*row, time.time_ns()) for row in group], "batch string, content string, at bigint")
+        log.coalesce(1).write.mode("append").parquet(f"{out_dir}/{_WRITTEN}")
     contents.write.mode("overwrite").parquet(f"{out_dir}/{_CONTENTS}")
-    return read_ingested(spark, out_dir).select(*columns)
+    return read_ingested(spark, out_dir, schema).select(*columns)
 
 
 def ingest_dumps(

@@ -10,6 +10,7 @@ import pytest
 from scholarflow.operators.ingest import shard_batches
 from scholarflow.sinks.parquet import write_sized_parquet
 from scholarflow.operators.works import flatten_works
+from scholarflow.plans import works
 from scholarflow.plans.works import ingest
 from scholarflow.sources.dumps import read_dump_items
 
@@ -117,6 +118,34 @@ def test_ingest_follows_new_and_grown_dump_files(spark):
         assert got == sorted(f"10.5555/{n}.{i}" for n, size in sizes.items() for i in range(size))
 
 
+def test_stopped_ingest_keeps_the_batches_it_finished(spark, monkeypatch):
+    rows = [(f"{n}.json.gz", i, f"10.5555/{n}.{i}") for n in range(6) for i in range(3)]
+    items = spark.createDataFrame(rows, "shard string, item int, doi string")
+    out = tempfile.mkdtemp(prefix="ingest-stopped-") + "/works"
+    written = []
+
+    def write(df, *args, **kwargs):
+        if len(written) == 2:
+            raise RuntimeError("stopped")
+        write_sized_parquet(df, *args, **kwargs)
+        written.append(1)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(works, "write_sized_parquet", write)
+        with pytest.raises(RuntimeError):
+            ingest(spark, items, out, per_batch=2, batches_per_commit=1)
+    before = {f: os.path.getmtime(f) for f in glob.glob(out + "/batch=*/*.parquet")}
+    result = ingest(spark, items, out, per_batch=2, batches_per_commit=1)
+    assert sorted(r.doi for r in result.collect()) == sorted(doi for _, _, doi in rows)
+    after = {f: os.path.getmtime(f) for f in glob.glob(out + "/batch=*/*.parquet")}
+    assert before and before.items() < after.items()
+
+
+def test_ingest_of_no_items(spark):
+    items = spark.createDataFrame([], "shard string, item int, doi string")
+    assert ingest(spark, items, tempfile.mkdtemp(prefix="ingest-none-") + "/works").collect() == []
+
+
 def test_dump_files_of_one_name_in_two_folders(spark):
     from scholarflow.plans.works import ingest_dumps
 
