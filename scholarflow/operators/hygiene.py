@@ -55,7 +55,7 @@ def dedupe_works(works: DataFrame) -> DataFrame:
     (null lowest), then the smallest shard number, then the smallest item.
     """
     f = WorkFields(works)
-    recency = recency(works)
+    latest = recency(works)
     kept = F.struct(
         f.title.alias("title"),
         f.year.alias("year"),
@@ -65,7 +65,7 @@ def dedupe_works(works: DataFrame) -> DataFrame:
     return (
         works.filter(F.col("doi").isNotNull())
         .groupBy("doi")
-        .agg(F.count(F.lit(1)).alias("copies"), F.max_by(kept, recency).alias("kept"))
+        .agg(F.count(F.lit(1)).alias("copies"), F.max_by(kept, latest).alias("kept"))
         .select("doi", "copies", "kept.title", "kept.year", "kept.type", "kept.created_timestamp")
     )
 

@@ -157,6 +157,12 @@ def test_dedupe_and_doi_variants(works):
     assert variants == [("10.5555/A1 ", "10.5555/a1", 1), ("10.5555/a1", "10.5555/a1", 3)]
 
 
+def test_dedupe_keeps_the_current_records(works):
+    current = hygiene.current_records(works).where("doi is not null")
+    want = sorted((r.doi, r.created.timestamp if r.created else None) for r in current.collect())
+    assert sorted((r.doi, r.created_timestamp) for r in hygiene.dedupe_works(works).collect()) == want
+
+
 def test_affiliation_counts(works):
     got = [tuple(r) for r in count_by_affiliation(works, 2020).collect()]
     # First author's first named affiliation, 2020 works of any type.
