@@ -189,6 +189,21 @@ def test_main_text_of_odd_pages(spark):
     }
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<b>", "<img src=x>", ""])
+def test_a_head_without_end_tag_hides_no_text(start):
+    page = f"<html><head><meta charset=utf-8><title>t</title><style>p {{}}</style>\n{start}Seen<p>text</html>"
+    assert [b.text for b in page_blocks(page)] == ["Seen", "text"]
+
+
+def test_formulas_stay_in_their_text():
+    formula = (
+        "<math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>"
+        "<annotation encoding='application/x-tex'>x=\\frac12</annotation>"
+        "<annotation-xml><apply><eq/><ci>x</ci></apply></annotation-xml></semantics></math>"
+    )
+    assert [b.text for b in page_blocks(f"<p>Where {formula} holds.<p>Next")] == ["Where x= 1 2 holds.", "Next"]
+
+
 def test_quality_on_held_out_documents(spark, sf01):
     docs, labels = (spark.read.parquet(f"{sf01}/{name}.parquet") for name in ("documents", "labels"))
     model = quality.fit(docs, labels.where("doc_id % 4 <> 1"))
