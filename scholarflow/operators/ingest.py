@@ -31,7 +31,8 @@ def shard_batches(items: DataFrame, per_batch: int | None = None) -> DataFrame:
     One row per distinct `shard`: its number (the integer before the first
     '.'), its record count, and `batch` = '<min>_<max>' of the group of
     `per_batch` consecutive files (by number) it falls in. Gaps in the
-    numbering do not shrink a group; the last group may be smaller.
+    numbering do not shrink a group; the last group may be smaller. A group
+    without any number is labelled 'unnumbered_<its position>'.
     """
     shards = items.groupBy("shard").agg(F.count(F.lit(1)).alias("records"))
     return assign_batches(shards, per_batch)
@@ -71,6 +72,9 @@ def assign_batches(shards: DataFrame, per_batch: int | None = None) -> DataFrame
         F.min("shard_number").over(group).cast("string"),
         F.max("shard_number").over(group).cast("string"),
     )
+    # An empty label would name no folder.
+    unnumbered = F.concat(F.lit("unnumbered_"), F.col("_batch").cast("string"))
+    label = F.when(F.max("shard_number").over(group).isNull(), unnumbered).otherwise(label)
     kept = [c for c in ("size",) if c in shards.columns]
     return ranked.select("shard", "shard_number", "records", *kept, label.alias("batch"))
 
@@ -94,6 +98,7 @@ def attach_batches(items: DataFrame, batches: DataFrame, rows_per_file: int = RO
     per_batch = batches.groupBy("batch").agg(
         F.ceil(F.sum("records") / F.lit(rows_per_file)).cast("int").alias("_files")
     )
-    mapping = batches.select("shard", "batch").join(per_batch, "batch")
+    mapping = batches.select(F.col("shard").alias("_shard"), "batch").join(per_batch, "batch")
     slot = F.pmod(F.xxhash64("shard", "item"), F.greatest(F.col("_files"), F.lit(1))).cast("int")
-    return items.join(mapping, "shard", "left").withColumn("file_slot", slot).drop("_files")
+    joined = items.join(mapping, F.col("shard").eqNullSafe(F.col("_shard")), "left")
+    return joined.withColumn("file_slot", slot).drop("_files", "_shard")

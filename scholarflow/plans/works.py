@@ -114,7 +114,9 @@ def ingest(
         members = batches.filter(F.col(BATCH_COLUMN).isin([row.batch for row in group]))
         # The names let the scan pass over all other dump files.
         names = [row.shard for row in members.select("shard").collect()]
-        rows = attach_batches(items.filter(F.col("shard").isin(names)), members, rows_per_file=rows_per_file)
+        named = F.col("shard").isin([name for name in names if name is not None])
+        chosen = named | F.col("shard").isNull() if None in names else named
+        rows = attach_batches(items.filter(chosen), members, rows_per_file=rows_per_file)
         write_sized_parquet(
             shaped(rows).select(*columns, BATCH_COLUMN, "file_slot"),
             out_dir,

@@ -141,6 +141,16 @@ def test_stopped_ingest_keeps_the_batches_it_finished(spark, monkeypatch):
     assert before and before.items() < after.items()
 
 
+@pytest.mark.parametrize("numbered", [[], ["7.json.gz"]])
+def test_ingest_keeps_rows_of_unnumbered_and_unnamed_dump_files(spark, numbered):
+    names = [None, *(f"part-{n:05}.json.gz" for n in range(4)), *numbered]
+    rows = [(name, i, f"10.5555/{name}.{i}") for name in names for i in range(3)]
+    items = spark.createDataFrame(rows, "shard string, item int, doi string")
+    out = tempfile.mkdtemp(prefix="ingest-unnumbered-") + "/works"
+    for _ in range(2):
+        assert sorted(r.doi for r in ingest(spark, items, out, per_batch=2).collect()) == sorted(r[2] for r in rows)
+
+
 def test_ingest_of_no_items(spark):
     items = spark.createDataFrame([], "shard string, item int, doi string")
     assert ingest(spark, items, tempfile.mkdtemp(prefix="ingest-none-") + "/works").collect() == []
