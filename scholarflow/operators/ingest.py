@@ -25,21 +25,27 @@ def shards_per_batch(rows_per_file: int = ROWS_PER_FILE, records_per_shard: int
     return max(1, rows_per_file // records_per_shard)
 
 
-def shard_batches(items: DataFrame, per_batch: int | None = None) -> DataFrame:
+def shard_batches(items: DataFrame, per_batch: int | None = None, versions: bool = False) -> DataFrame:
     """Assign every dump file to its output batch.
 
     One row per distinct `shard`: its number (the integer before the first
     '.'), its record count, and `batch` = '<min>_<max>' of the group of
     `per_batch` consecutive files (by number) it falls in. Gaps in the
     numbering do not shrink a group; the last group may be smaller. A group
-    without any number is labelled 'unnumbered_<its position>'.
+    without any number is labelled 'unnumbered_<its position>'. With
+    `versions`, `version` is a hash of the file's records, which are all read.
     """
-    shards = items.groupBy("shard").agg(F.count(F.lit(1)).alias("records"))
+    counts = [F.count(F.lit(1)).alias("records")]
+    if versions:
+        # JSON tells nulls, empty lists and the fields of a value apart.
+        record = F.xxhash64(F.to_json(F.struct(*[F.col(c) for c in items.columns])))
+        counts.append(F.sum(record.cast("decimal(20,0)")).alias("version"))
+    shards = items.groupBy("shard").agg(*counts)
     return assign_batches(shards, per_batch)
 
 
 def batches_from_listing(listing: DataFrame, per_batch: int | None = None) -> DataFrame:
-    """The batch map of dump files from a file listing `(path, length)`.
+    """The batch map of dump files from a file listing `(path, modificationTime, length)`.
 
     Reads no records: each file counts as RECORDS_PER_SHARD records, scaled
     by its size relative to the average file, which is enough to decide how
@@ -47,14 +53,15 @@ def batches_from_listing(listing: DataFrame, per_batch: int | None = None) -> Da
     """
     # Files of one name in several folders share a batch.
     sized = listing.groupBy(F.regexp_extract("path", r"([^/]*)\z", 1).alias("shard")).agg(
-        F.sum("length").alias("_bytes")
+        F.sum("length").alias("_bytes"),
+        F.sum(F.xxhash64("modificationTime", "length").cast("decimal(20,0)")).alias("version"),
     )
     # One number: the average file size.
     mean = sized.agg(F.avg("_bytes")).first()[0] or 1.0
     shards = sized.select(
         "shard",
         F.greatest(F.lit(1), F.round(F.lit(RECORDS_PER_SHARD) * F.col("_bytes") / F.lit(mean))).cast("bigint").alias("records"),
-        F.col("_bytes").alias("size"),
+        "version",
     )
     return assign_batches(shards, per_batch)
 
@@ -75,15 +82,14 @@ def assign_batches(shards: DataFrame, per_batch: int | None = None) -> DataFrame
     # An empty label would name no folder.
     unnumbered = F.concat(F.lit("unnumbered_"), F.col("_batch").cast("string"))
     label = F.when(F.max("shard_number").over(group).isNull(), unnumbered).otherwise(label)
-    kept = [c for c in ("size",) if c in shards.columns]
+    kept = [c for c in ("version",) if c in shards.columns]
     return ranked.select("shard", "shard_number", "records", *kept, label.alias("batch"))
 
 
 def batch_contents(batches: DataFrame) -> DataFrame:
     """`(batch, content)`: content changes when a dump file joins or leaves the
-    batch, or when one grows."""
-    size = "size" if "size" in batches.columns else "records"
-    file = F.xxhash64("shard", F.col(size).cast("bigint")).cast("decimal(20,0)")
+    batch, or when the `version` of one changes."""
+    file = F.xxhash64("shard", F.col("version").cast("string")).cast("decimal(20,0)")
     return batches.groupBy("batch").agg(F.sum(file).cast("string").alias("content"))
 
 

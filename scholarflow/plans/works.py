@@ -87,13 +87,13 @@ def ingest(
     Output folders are `batch=<first>_<last>` per group of dump files, files
     hold at most one million rows in row groups of 100,000. Batches already
     written from the same dump files by an earlier run are skipped; batches
-    with new or grown files are written again. Every `batches_per_commit`
+    with new or changed files are written again. Every `batches_per_commit`
     batches are written and recorded together, so a run that stops keeps all
     but the last of these groups. With `wide_authors`, rows without an author
     list are dropped, authors are cut to four and twelve author columns are added.
     """
     if batches is None:
-        batches = assign_shard_batches(items, per_batch)
+        batches = assign_shard_batches(items, per_batch, versions=True)
     batches = materialize(batches, "batches")
     contents = batch_contents(batches)
     written = written_batches(spark, out_dir)
@@ -140,7 +140,7 @@ def ingest_dumps(
 ) -> DataFrame:
     """Ingest every `*.json.gz` dump file under `dump_root` into `out_dir`.
 
-    The batch map comes from the file listing (names and sizes), so the
+    The batch map comes from the file listing (names, sizes and times), so the
     compressed JSON is parsed once, by the write itself.
     """
     listing = list_files(spark, dump_root, glob="*.json.gz")

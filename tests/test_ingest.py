@@ -118,6 +118,28 @@ def test_ingest_follows_new_and_grown_dump_files(spark):
         assert got == sorted(f"10.5555/{n}.{i}" for n, size in sizes.items() for i in range(size))
 
 
+def test_ingest_reads_corrected_records_in_equal_numbers(spark):
+    out = tempfile.mkdtemp(prefix="ingest-corrected-") + "/works"
+    # A value that moves to the next column is a correction too.
+    for record in (("10.5555/a", "x", None), ("10.5555/a", None, "x"), ("10.5555/b", None, "x")):
+        items = spark.createDataFrame([("0.json.gz", 0, *record)], "shard string, item int, doi string, publisher string, volume string")
+        assert [(r.doi, r.publisher, r.volume) for r in ingest(spark, items, out).collect()] == [record]
+
+
+def test_ingest_reads_dump_files_replaced_by_ones_of_equal_size(spark):
+    from scholarflow.plans.works import ingest_dumps
+
+    root = tempfile.mkdtemp(prefix="dumps-replaced-")
+    out = tempfile.mkdtemp(prefix="works-") + "/works"
+    path = os.path.join(root, "0.json.gz")
+    for at, doi in enumerate(("10.5555/a", "10.5555/b")):
+        # Stored without compression, so that both files have one size.
+        with gzip.open(path, "wt", compresslevel=0) as fh:
+            json.dump({"items": [_record(0, DOI=doi)]}, fh)
+        os.utime(path, (1_000_000 + at, 1_000_000 + at))
+        assert [r.doi for r in ingest_dumps(spark, root, out).collect()] == [doi]
+
+
 def test_stopped_ingest_keeps_the_batches_it_finished(spark, monkeypatch):
     rows = [(f"{n}.json.gz", i, f"10.5555/{n}.{i}") for n in range(6) for i in range(3)]
     items = spark.createDataFrame(rows, "shard string, item int, doi string")
