@@ -140,6 +140,29 @@ def test_models_read_whole_texts():
     assert vectors.tolist() == [[(3 * 3 + 3 * 3 + 1) / 7, 1.0], [1.0, 1.0], [0.0, 1.0]]
 
 
+def test_models_read_long_texts_without_spaces(monkeypatch):
+    import sys
+    from types import SimpleNamespace
+
+    # A stand-in for a model with a token for each character and two marks; it cuts what exceeds ten.
+    class Model:
+        max_seq_length = 10
+
+        def __init__(self, name):
+            self.tokenizer = lambda text, **_: {"input_ids": [0, *map(ord, text), 0]}
+
+        def encode(self, parts, **_):
+            read.extend(part[:8] for part in parts)
+            return np.ones((len(parts), 2))
+
+    read = []
+    monkeypatch.setitem(sys.modules, "sentence_transformers", SimpleNamespace(SentenceTransformer=Model))
+    texts = ["熱波と健康に関する長期的な調査の結果を報告する", "ab cdefgh ijklmnopqrstuvw xyz", " ", ""]
+    assert get_encoder("some-model@2").make_batch_fn()(texts).shape == (4, 2)
+    assert "".join(read).replace(" ", "") == "".join(texts).replace(" ", "")
+    assert "ab" in read and "cdefgh" in read
+
+
 def test_search_encodes_only_what_the_stored_vectors_lack(spark, sf01):
     name = "hashing-64"
     full = embeddings.search_by_text(spark, sf01, k=10, encoder_name=name).collect()
