@@ -15,9 +15,16 @@ from scholarflow.llm.queries import GOOD, vocabulary
 from scholarflow.sources.tables import read_table
 
 
-def _with_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    ids = kept.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(ids, docs.doc_id.eqNullSafe(ids.kept_id), "left_semi")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with a `row_key` that also tells rows without a doc_id, or
+    of one doc_id, apart by their texts. Rows without a doc_id come last."""
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    return docs.withColumn("row_key", key)
+
+
+def _with_keys(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    keys = kept.select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.join(keys, "row_key", "left_semi").drop("row_key")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -28,12 +35,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each text."""
-    return _with_ids(docs, recipes.exact_groups(docs).where("kept")).dropDuplicates(["doc_id", "text"])
+    docs = _keyed(docs)
+    return _with_keys(docs, recipes.exact_groups(docs, "row_key").where("kept")).dropDuplicates(["doc_id", "text"])
 
 
 def apart_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each near-duplicate group."""
-    return _with_ids(docs, simhash.near_groups(docs).where("doc_id <=> component_id"))
+    docs = _keyed(docs)
+    return _with_keys(docs, simhash.near_groups(docs, id_col="row_key").where("doc_id <=> component_id"))
 
 
 def own_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

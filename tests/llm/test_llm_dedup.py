@@ -197,3 +197,17 @@ def test_empty_tables(documents):
     none = documents([])
     for made in (suffixes.remove_repeats, automata.remove_passages, recipes.exact_groups, simhash.near_groups):
         assert made(none).count() == 0
+
+
+@pytest.mark.parametrize("ids", [[None] * 5, [7] * 5, [None, 1, 1, 2, None]])
+def test_stages_keep_one_row_of_each_group_whatever_the_ids(spark, documents, ids):
+    import corpus_pipeline
+
+    text = " ".join(f"word{i}" for i in range(200))
+    # Two copies, one that differs in white space, a near copy and another text.
+    docs = documents([text, text, text.replace(" ", "  "), text + " end", "something else entirely"], ids)
+    distinct = corpus_pipeline.distinct_documents(spark, docs, "")
+    assert distinct.columns == docs.columns
+    assert sorted(" ".join(r.text.split()) for r in distinct.collect()) == sorted([text, text + " end", "something else entirely"])
+    apart = corpus_pipeline.apart_documents(spark, distinct, "").collect()
+    assert len(apart) == 2 and "something else entirely" in {r.text for r in apart}
