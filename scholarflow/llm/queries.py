@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scholarflow.llm import automata, bpe, extraction, packing, quality, recipes, simhash, suffixes
+from scholarflow.llm import (
+    automata,
+    bpe,
+    extraction,
+    packing,
+    phrases,
+    quality,
+    recipes,
+    rules,
+    simhash,
+    suffixes,
+    whitening,
+)
+from scholarflow.llm.common import saved
 from scholarflow.llm.tokens import Vocabulary
 from scholarflow.sources.tables import read_table
 
@@ -86,3 +99,61 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= GOOD).cast("int").alias("predicted"),
     )
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents stay: those of 50 words or more that don't mostly repeat
+    themselves, and that the rules learned from the labels don't find bad."""
+    counts = saved(rules.add_counts(read_table(spark, tables_dir, "documents")), "rules")
+    learned = rules.fit(counts, read_table(spark, tables_dir, "labels"))
+    base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return counts.select(
+        "doc_id",
+        *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
+        base_failed.alias("base_failed"),
+        (~base_failed & rules.verdict(learned)).alias("kept"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along its eight leading components, a row for each.
+
+    Entries are put on a grid of whole numbers first, so that counts and sums
+    are exact. One too large for that grid counts as not finite. `deviation` is
+    null where it is too large for a long.
+    """
+    stored = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    on_grid = F.transform(
+        "embedding",
+        lambda c: F.when(
+            F.abs(c) < float(1 << 40), F.floor(c.cast("double") * 1024) + F.lit(100000).cast("long")
+        ),
+    )
+    vectors = whitening.usable(stored.select("vec_id", on_grid.alias("x")), "x")
+    model = whitening.fit(vectors, "x")
+    error = whitening.identity_error(vectors, model, "x")
+    sums = F.array(*(F.lit(int(s)).cast("long") for s in model.sums)).cast("array<bigint>")
+    gaps = F.zip_with("x", sums, lambda x, s: x * F.lit(model.n).cast("long") - s)
+    size = F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap.cast("double") * gap)
+    deviation = F.when(
+        size < 9.2e18, F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: total + gap * gap)
+    )
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return (
+        whitening.whiten(vectors, model, "x")
+        .select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            F.lit(model.n).cast("long").alias("n"),
+            "deviation",
+            "whitened",
+            explained[F.col("place")].alias("explained"),
+            F.lit(error).alias("identity_error"),
+        )
+    )
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep company most."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
