@@ -8,11 +8,11 @@ entries around a phrase tell whether it mostly belongs to a longer one.
 A stripe travels as its entries, so a prefix followed by very many words is
 never gathered in one task.
 
-Most word pairs are rare, and a phrase is never more common than a pair in it.
-A first reading therefore counts hashes of words and pairs and marks the
-common ones in a filter of fixed size; the second makes stripes only of phrases
-whose pairs are all marked. Coinciding hashes let more phrases through, never
-fewer, and their exact counts then leave them out.
+Most phrases are rare, and none is more common than a part of it. For each
+length, one reading of the texts therefore counts hashes of the phrases whose
+parts are all common, and marks the common ones in a filter of fixed size. The
+last reading makes stripes of marked phrases only. Coinciding hashes let more
+phrases through, never fewer, and their exact counts then leave them out.
 
 Cases: null texts are empty; rows without a language share the name `und`;
 phrases end where a piece ends; repeated rows count as often as they occur;
@@ -77,30 +77,33 @@ def _chunks(batches) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
     yield from closed()
 
 
-def _hashes(lang: str, words: list[bytes], text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each distinct word, and one of each pair of neighbours."""
+def _common_parts(
+    lang: str, words: list[bytes], text: np.ndarray, bits: np.ndarray, longest: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length from 1 to `longest`: a hash of the phrase that begins at each
+    place, and whether it lies in one piece and its shorter parts are all marked."""
     seed = xxhash.xxh32_intdigest(lang)
     own = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words), np.uint64, len(words))
-    first, second = own[text[:-1]], own[text[1:]]
-    return own, (first ^ (first >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) + second
+    hashes, whole = own[text], text > 0
+    yield hashes, whole
+    for length in range(2, longest + 1):
+        hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+        hashes = hashes[:-1] + own[text[length - 1 :]]
+        whole = whole[:-1] & whole[1:]
+        yield hashes, whole
+        whole = whole & _marked(bits, hashes)
 
 
-def _common_hashes(texts: DataFrame, least: int) -> np.ndarray:
-    """The filter: a bit for each hash of a word or pair that occurs `least` times."""
+def _common_hashes(texts: DataFrame, bits: np.ndarray, length: int, least: int) -> np.ndarray:
+    """`bits` with a bit for each hash of a phrase of this length that occurs
+    `least` times. Single words are marked with the pairs."""
 
     def counted(batches):
         for lang, words, text in _chunks(batches):
-            own, pairs = _hashes(lang, words, text)
-            inside = (text[:-1] > 0) & (text[1:] > 0)
-            found, n = np.unique(pairs[inside], return_counts=True)
-            times = np.bincount(text, minlength=len(words))
-            yield pa.record_batch(
-                [
-                    pa.array(np.concatenate([own[1:], found]).view(np.int64)),
-                    pa.array(np.concatenate([times[1:], n]).astype(np.int64)),
-                ],
-                names=["hash", "n"],
-            )
+            for size, (hashes, whole) in enumerate(_common_parts(lang, words, text, bits, length), 1):
+                if size == length or length == 2:
+                    found, n = np.unique(hashes[whole], return_counts=True)
+                    yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
     place = F.pmod("hash", F.lit(_FILTER_BITS))
     common = (
@@ -108,13 +111,14 @@ def _common_hashes(texts: DataFrame, least: int) -> np.ndarray:
         .groupBy("hash")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= least)
-        .groupBy(F.shiftright(place, 6).alias("block"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(hash, {_FILTER_BITS}) % 64 AS INT))")).alias("bits"))
+        .select(F.shiftright(place, 6).alias("block"), (place % 64).cast("int").alias("bit"))
+        .groupBy("block")
+        .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
         .toArrow()
     )
-    bits = np.zeros(_FILTER_BITS // 64, np.int64)
-    bits[common["block"].to_numpy()] = common["bits"].to_numpy()
-    return bits.view(np.uint64)
+    marked = bits.copy()
+    marked[common["block"].to_numpy()] |= common["bits"].to_numpy().view(np.uint64)
+    return marked
 
 
 def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -131,29 +135,24 @@ def stripes(docs: DataFrame, least: int, lang_col: str = "lang", text_col: str =
         F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
     )
-    bits = _common_hashes(texts, least)
+    bits = np.zeros(_FILTER_BITS // 64, np.uint64)
+    for length in range(2, LONGEST + 1):
+        bits = _common_hashes(texts, bits, length, least)
 
     def merged(batches):
         for lang, words, text in _chunks(batches):
-            own, pairs = _hashes(lang, words, text)
-            together = np.append((text[:-1] > 0) & (text[1:] > 0) & _marked(bits, pairs), False)
-            times = np.bincount(text, minlength=len(words))
-            times[0] = 0
-            yield _entries(lang, 0, [b""], [b""], [times.sum()])
-            known = np.flatnonzero(_marked(bits, own) & (times > 0))
-            yield _entries(lang, 1, [b""] * len(known), [words[i] for i in known], times[known])
-            # From one length to the next: `at` is where phrases begin, `prefix` their number.
-            at, prefix, prefixes = np.flatnonzero(together), text[together], words
-            for length in range(2, LONGEST + 1):
-                entry, prefix, n = np.unique(
-                    prefix << 32 | text[at + length - 1], return_inverse=True, return_counts=True
+            yield _entries(lang, 0, [b""], [b""], [np.count_nonzero(text)])
+            prefixes = [b""]
+            prefix = np.zeros(len(text), np.int64)  # by place, the number of the phrase so far
+            for length, (hashes, whole) in enumerate(_common_parts(lang, words, text, bits, LONGEST), 1):
+                at = np.flatnonzero(whole & _marked(bits, hashes))
+                entry, prefix[at], n = np.unique(
+                    prefix[at] << 32 | text[at + length - 1], return_inverse=True, return_counts=True
                 )
                 heads = [prefixes[i] for i in (entry >> 32).tolist()]
                 tails = [words[i] for i in (entry & 0xFFFFFFFF).tolist()]
                 yield _entries(lang, length, heads, tails, n)
-                prefixes = [b"%b %b" % pair for pair in zip(heads, tails)]
-                longer = together[at + length - 1]
-                at, prefix = at[longer], prefix[longer]
+                prefixes = [b"%b %b" % pair if pair[0] else pair[1] for pair in zip(heads, tails)]
 
     return (
         texts.mapInArrow(merged, "lang string, length int, prefix binary, next binary, n long")

@@ -174,17 +174,14 @@ def learn(rows: np.ndarray, bad: np.ndarray, seed: int = 1) -> list[list[Test]]:
 def fit(
     counts: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", max_rows: int = 20000
 ) -> list[list[Test]]:
-    """Learn from the counts of at most `max_rows` labelled texts, chosen by a
-    hash of their id; label 0 is bad and 1 is good."""
+    """Learn from the counts of about `max_rows` labelled texts, or all if they
+    are fewer, chosen by a hash of their id; label 0 is bad and 1 is good."""
     known = labels.select(F.col(id_col).alias("doc_id"), F.col(label_col).cast("int").alias("label"))
-    found = (
-        counts.join(known.where("label IN (0, 1)"), "doc_id")
-        .orderBy(F.xxhash64(F.col("doc_id").cast("string")), "doc_id", "label", *COUNTS)
-        .limit(max_rows)
-        .select("label", *shares().values())
-        .toPandas()
-        .to_numpy(np.float64)
-    )
+    labelled = counts.join(known.where("label IN (0, 1)"), "doc_id").select("doc_id", "label", *shares().values())
+    share = min(max_rows / max(labelled.count(), 1), 1.0)
+    chosen = F.pmod(F.xxhash64(F.col("doc_id").cast("string")), F.lit(1 << 30)) < int(share * (1 << 30))
+    found = labelled.where(chosen).drop("doc_id").toPandas().to_numpy(np.float64)
+    found = found[np.lexsort(found.T)]  # tasks return rows in any order
     return learn(found[:, 1:], found[:, 0] == 0)
 
 
