@@ -34,6 +34,8 @@ JOBS: dict[str, Job] = {
     "corpus_year_counts": corpus.corpus_year_counts,
     "corpus_citation_leaders": corpus.corpus_citation_leaders,
     "current_corpus": corpus.current_corpus,
+    "corpus_changes": corpus.corpus_changes,
+    "screening_list": corpus.screening_list,
     "import_csv_corpus": corpus.import_csv_corpus,
     "combined_corpus": corpus.combined_corpus,
     "match_csv_to_works": corpus.match_csv_to_works,

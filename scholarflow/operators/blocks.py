@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarflow.operators.topk import key_rank, top_k_per_row, unit_rows
+from scholarflow.operators.topk import best_keys_per_row, unit_rows
 
 # Rows of a block, whatever the size of the tables: it bounds a task's memory.
 BLOCK_ROWS = 16_384
@@ -43,29 +43,13 @@ def _pair_top_k(
         c = unit_rows(np.stack(cands["c_vec"].to_numpy()).astype(np.float64).reshape(len(cands), dim))
         qkeys = queries["q_key"].to_numpy()
         ckeys = cands["c_key"].to_numpy()
-        # A candidate with several vectors takes its best score.
-        codes, unique_keys = pd.factorize(ckeys)
-        rank = key_rank(np.asarray(unique_keys, dtype=object))
-        self_pos = pd.Index(unique_keys).get_indexer(qkeys) if exclude_same_key else None
         out = []
         for start in range(0, len(qkeys), QUERY_CHUNK):
-            raw = q[start : start + QUERY_CHUNK] @ c.T
-            scores = pd.DataFrame(raw.T).groupby(codes).max().to_numpy().T if len(unique_keys) < len(ckeys) else raw
-            excluded = np.zeros(scores.shape, dtype=bool)
-            if self_pos is not None:
-                pos = self_pos[start : start + QUERY_CHUNK]
-                here = np.flatnonzero(pos >= 0)
-                excluded[here, pos[here]] = True
-                scores = np.where(excluded, np.nan, scores)
-            rows, cols = top_k_per_row(scores, rank, k)
-            keep = ~excluded[rows, cols]
-            rows, cols = rows[keep], cols[keep]
             chunk = qkeys[start : start + QUERY_CHUNK]
-            out.append(
-                pd.DataFrame(
-                    {"q_key": chunk[rows], "c_key": np.asarray(unique_keys)[cols], "cos_sim": scores[rows, cols]}
-                )
+            rows, keys, scores = best_keys_per_row(
+                q[start : start + QUERY_CHUNK], c, ckeys, k, not_for=chunk if exclude_same_key else None
             )
+            out.append(pd.DataFrame({"q_key": chunk[rows], "c_key": keys, "cos_sim": scores}))
         return pd.concat(out, ignore_index=True) if out else empty
 
     return run

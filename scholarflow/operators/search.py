@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.functions.vectors import cosine_to_constant_batched
 from scholarflow.operators.blocks import block_top_k
-from scholarflow.operators.topk import key_rank, top_k_per_row, unit_rows
+from scholarflow.operators.topk import best_keys_per_row, unit_rows
 from scholarflow.operators.vectors import STORED_DIM, searchable_vectors
 from scholarflow.sinks.storage import materialize
 
@@ -118,32 +118,23 @@ def top_hits(
 def _local_top_k(question_ids: np.ndarray, qmatrix: np.ndarray, k: int, dim: int):
     """A mapInPandas function: each task's k best distinct uuids per question."""
     qunit = unit_rows(qmatrix.astype(np.float64))
+    order = ["question_id", "cos_sim", "uuid"]
 
-    def shrink(best: pd.DataFrame) -> pd.DataFrame:
-        # Keep the rows that are among some question's k best so far.
-        idx = best.index.to_numpy()
-        rows, cols = top_k_per_row(best.to_numpy().T, key_rank(idx), k)
-        return best.iloc[np.unique(cols)]
+    def best_of(found: pd.DataFrame) -> pd.DataFrame:
+        ranked = found.sort_values(order, ascending=[True, False, True], na_position="last")
+        return ranked.drop_duplicates(["question_id", "uuid"]).groupby("question_id").head(k)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best: pd.DataFrame | None = None  # index: uuid; columns: questions
+        best = None
         for pdf in batches:
             if pdf.empty:
                 continue
             vecs = np.stack(pdf["embeddings"].to_numpy()).astype(np.float64).reshape(len(pdf), dim)
-            scores = unit_rows(vecs) @ qunit.T
-            frame = pd.DataFrame(scores, index=pdf["uuid"].to_numpy()).groupby(level=0).max()
-            best = frame if best is None else pd.concat([best, frame]).groupby(level=0).max()
-            if len(best) > 8 * k:
-                best = shrink(best)
-        if best is None:
-            return
-        idx = best.index.to_numpy()
-        matrix = best.to_numpy().T  # questions x uuids
-        rows, cols = top_k_per_row(matrix, key_rank(idx), k)
-        yield pd.DataFrame(
-            {"question_id": question_ids[rows].astype(np.int64), "uuid": idx[cols], "cos_sim": matrix[rows, cols]}
-        )
+            rows, uuids, scores = best_keys_per_row(qunit, unit_rows(vecs), pdf["uuid"].to_numpy(), k)
+            found = pd.DataFrame({"question_id": question_ids[rows], "uuid": uuids, "cos_sim": scores})
+            best = found if best is None else best_of(pd.concat([best, found]))
+        if best is not None:
+            yield best
 
     return run
 

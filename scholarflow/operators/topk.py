@@ -1,5 +1,5 @@
 """NumPy helpers that run inside Spark tasks on Arrow batches: unit rows and
-exact per-row top-k selection."""
+the exact best keys of every query."""
 
 from __future__ import annotations
 
@@ -8,39 +8,60 @@ import numpy as np
 
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to unit length; rows that are not finite or have norm 0 become NaN."""
-    norms = np.sqrt(np.einsum("ij,ij->i", matrix, matrix))
+    norms = np.sqrt((matrix * matrix).sum(axis=1))
     ok = np.isfinite(matrix).all(axis=1) & np.isfinite(norms) & (norms > 0)
     out = np.full_like(matrix, np.nan)
     out[ok] = matrix[ok] / norms[ok, None]
     return out
 
 
-def top_k_per_row(scores: np.ndarray, key_rank: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The k best columns of every row of a score matrix, vectorised.
+# How far a matrix product of unit vectors can be from their dot product.
+_MARGIN = 1e-9
 
-    Order: score descending with NaN last, ties by `key_rank` (the columns'
-    positions in key order). Returns (rows, cols), grouped by row and in rank
-    order within a row. Ties at the k-th score are all kept as candidates
-    before the exact ordering, so the result is exact.
-    """
-    m, n = scores.shape
-    if m == 0 or n == 0:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    filled = np.where(np.isnan(scores), -np.inf, scores)
-    if n > k:
-        kth = np.partition(filled, n - k, axis=1)[:, n - k]
-        rows, cols = np.nonzero(filled >= kth[:, None])
-    else:
-        rows, cols = np.nonzero(np.ones((m, n), dtype=bool))
-    order = np.lexsort((key_rank[cols], -filled[rows, cols], rows))
-    rows, cols = rows[order], cols[order]
-    starts = np.searchsorted(rows, np.arange(m))
-    keep = (np.arange(len(rows)) - starts[rows]) < k
-    return rows[keep], cols[keep]
 
+def best_keys_per_row(
+    queries: np.ndarray,
+    vectors: np.ndarray,
+    keys: np.ndarray,
+    k: int,
+    not_for: np.ndarray | None = None,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The k best keys of every query, as (query rows, keys, scores) in rank order.
+
+    Queries and vectors are unit rows. A key with several vectors counts once, with
+    its best score. Order: score descending with NaN last, ties by key. With
+    `not_for`, query i leaves out the key `not_for[i]`.
 
-def key_rank(keys: np.ndarray) -> np.ndarray:
+    The last digits of a matrix product depend on the shape of the matrices, so
+    it only chooses the candidates, with a margin. Those are scored row by row in
+    one order: equal vectors score equally in whatever batch they come.
+    """
     order = np.argsort(keys.astype(str), kind="stable")
-    rank = np.empty(len(keys), dtype=np.int64)
-    rank[order] = np.arange(len(keys))
-    return rank
+    keys, vectors = keys[order], vectors[order]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, np.int64)
+    if not len(queries) or not len(keys):
+        return np.zeros(0, np.int64), keys[:0], np.zeros(0)
+    number = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(keys)]))
+    near = np.nan_to_num(queries @ vectors.T, nan=-np.inf)
+    if not_for is not None:
+        own = keys[None, :] == not_for[:, None]
+        near[own] = -np.inf
+    if len(starts) > k:
+        by_key = np.maximum.reduceat(near, starts, axis=1)
+        least = np.partition(by_key, len(starts) - k, axis=1)[:, len(starts) - k] - _MARGIN
+        chosen = near >= least[:, None]
+    else:
+        chosen = np.ones(near.shape, bool)
+    if not_for is not None:
+        chosen &= ~own
+    rows, cols = np.nonzero(chosen)
+    scores = (queries[rows] * vectors[cols]).sum(axis=1)
+    falling = np.where(np.isnan(scores), np.inf, -scores)
+    # Each key's best vector, then the keys in rank order.
+    best = np.lexsort((falling, number[cols], rows))
+    pair = rows[best] * len(starts) + number[cols[best]]
+    best = best[np.r_[True, pair[1:] != pair[:-1]]] if len(best) else best
+    best = best[np.lexsort((number[cols[best]], falling[best], rows[best]))]
+    place = np.arange(len(best)) - np.searchsorted(rows[best], rows[best])
+    best = best[place < k]
+    return rows[best], keys[cols[best]], scores[best]

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarflow.functions.records import family_given, first_element, publication_year
-from scholarflow.operators import hygiene, imports, overlap
+from scholarflow.operators import changes, hygiene, imports, overlap, screening
 from scholarflow.operators.corpus import CORPUS_COLUMNS, DEFAULT_KEYWORDS, select_corpora, select_corpus
 from scholarflow.operators.works import standardize_headers
 from scholarflow.plans.works import read_ingested
-from scholarflow.sinks.storage import fresh_dir
-from scholarflow.sinks.tables import register_table, replace_table
+from scholarflow.sinks.storage import fresh_dir, materialize
+from scholarflow.sinks.tables import register_table, replace_table, table_identifier
 from scholarflow.sources.csv import read_csv_export
 from scholarflow.sources.tables import read_table, read_works
 
@@ -226,3 +226,39 @@ def current_corpus(
     registered record; works without a DOI are kept as they are.
     """
     return select_corpus(hygiene.current_records(read_works(spark, tables_dir)), keywords)
+
+
+def screening_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyword corpus and the exported list as one list of distinct papers."""
+    return screening.screening_list(corpus(spark, tables_dir), read_table(spark, tables_dir, "external_papers"))
+
+
+# Start of the period whose changes are listed when a caller names none.
+DEFAULT_SINCE = "2024-01-01T00:00:00Z"
+
+LIVING_CORPUS_TABLE = "living_papers"
+
+
+def corpus_changes(
+    spark: SparkSession,
+    tables_dir: str,
+    since: str = DEFAULT_SINCE,
+    keywords: Iterable[str] | None = DEFAULT_KEYWORDS,
+    table_name: str = LIVING_CORPUS_TABLE,
+) -> DataFrame:
+    """What entered, left or changed in the corpus by records registered from `since` on.
+
+    Also brings the stored corpus `table_name`, one row per DOI, up to date by
+    the papers in which it differs from the current state; a table that has
+    them all is left as it is. Without such a table, the state before `since` is
+    what the changes are applied to. The table points at its new files only when
+    they are complete, so a stopped run is simply run again.
+    """
+    states = materialize(changes.corpus_states(read_works(spark, tables_dir), keywords, since), "corpus_states")
+    old, new = (states.where(f"{state} IS NOT NULL").select(f"{state}.*") for state in ("old", "new"))
+    stored = spark.catalog.tableExists(table_identifier(table_name))
+    before = spark.table(table_identifier(table_name)) if stored else old
+    missing = materialize(changes.differences(changes.paired(before, new)), "corpus_changes")
+    if not stored or not missing.isEmpty():
+        replace_table(changes.apply_changes(before, missing), table_name)
+    return changes.differences(states)

@@ -8,6 +8,7 @@ Nothing here writes to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import uuid
 
@@ -22,6 +23,17 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(target, True)
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run wrote when the program ends, so that every
+    DataFrame that reads it works until then. A session that ended before leaves it."""
+
+    def remove():
+        if spark.sparkContext._jsc is not None:
+            remove_folder(spark, path)
+
+    atexit.register(remove)
+
+
 def shared_root(spark: SparkSession) -> str:
     """Folder for this library's state: the checkpoint folder, else the warehouse.
 
@@ -70,4 +82,5 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
         return df.checkpoint(eager=True)
     path = fresh_dir(spark, job)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    remove_at_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -7,8 +7,9 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from scholarflow.sinks.storage import remove_folder
+from scholarflow.sinks.storage import remove_at_exit
 
 # Folders of the table versions that this run has written, by table name.
 _versions: dict[str, str] = {}
@@ -47,43 +48,56 @@ def replace_table(df: DataFrame, name: str, properties: dict[str, str] | None =
     Every version gets a folder of its own in the warehouse, and the table is
     pointed at it once it is complete. So a result may read the table it
     replaces, an interrupted write leaves the earlier version in place, and a
-    session with a new catalog can store the table again. A version that this
-    run wrote is removed when it is replaced; those of earlier runs stay.
+    session with a new catalog can store the table again. DataFrames that read a
+    replaced version keep working: a version that this run wrote is removed when
+    the program ends, those of earlier runs stay.
     """
     spark = df.sparkSession
-    ident = table_identifier(name)
     folder = re.sub(r"\W+", "_", name)
     path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_versions/{folder}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    register_table(spark, name, path, schema=df.schema)
-    if properties:
-        set_table_properties(spark, name, properties)
+    table = register_table(spark, name, path, schema=df.schema, properties=properties)
     if name in _versions:
-        remove_folder(spark, _versions[name])
+        remove_at_exit(spark, _versions[name])
     _versions[name] = path
-    return spark.table(ident)
+    return table
 
 
-def register_table(spark, name: str, path: str, source: str = "parquet", schema=None) -> DataFrame:
+def register_table(
+    spark,
+    name: str,
+    path: str,
+    source: str = "parquet",
+    schema: StructType | None = None,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
     """Point the catalog table `name` at existing files, replacing an earlier table.
 
     No rows are copied; dropping the table later leaves the files in place.
-    With `schema` given, no file is opened to infer it.
+    With `schema` given, no file is opened to infer it. A table of the same columns
+    and properties moves to the new files in one step, so readers always find one;
+    any other table is dropped first.
     """
     ident = table_identifier(name)
-    spark.sql(f"DROP TABLE IF EXISTS {ident}")
-    if schema is None:
-        spark.catalog.createTable(ident, path=path, source=source)
-    else:
-        spark.catalog.createTable(ident, path=path, source=source, schema=schema)
+    schema = schema or spark.read.format(source).load(path).schema
+    if spark.catalog.tableExists(ident):
+        if _same_table(spark, name, schema, properties or {}):
+            spark.sql(f"ALTER TABLE {ident} SET LOCATION '{_sql_string(path)}'")
+            return spark.table(ident)
+        spark.sql(f"DROP TABLE {ident}")
+    stated = f" TBLPROPERTIES ({_pairs(properties)})" if properties else ""
+    spark.sql(f"CREATE TABLE {ident} ({schema.toDDL()}) USING {source} LOCATION '{_sql_string(path)}'{stated}")
     return spark.table(ident)
 
 
-def set_table_properties(spark, name: str, properties: dict[str, str]) -> None:
-    pairs = ", ".join(
-        f"'{_sql_string(k)}' = '{_sql_string(v)}'" for k, v in sorted(properties.items())
-    )
-    spark.sql(f"ALTER TABLE {table_identifier(name)} SET TBLPROPERTIES ({pairs})")
+def _same_table(spark, name: str, schema: StructType, properties: dict[str, str]) -> bool:
+    stored = spark.table(table_identifier(name)).schema
+    kept = {k: v for k, v in table_properties(spark, name).items() if k != "transient_lastDdlTime"}
+    return [(f.name, f.dataType) for f in stored] == [(f.name, f.dataType) for f in schema] and kept == properties
+
+
+def _pairs(properties: dict[str, str]) -> str:
+    return ", ".join(f"'{_sql_string(k)}' = '{_sql_string(v)}'" for k, v in sorted(properties.items()))
 
 
 def table_properties(spark, name: str) -> dict[str, str]:

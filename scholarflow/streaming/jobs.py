@@ -33,7 +33,7 @@ from scholarflow.operators.works import WORKS_COLUMNS, WorkFields, flatten_works
 from scholarflow.plans.corpus import DEFAULT_CORPUS_TABLE, corpus
 from scholarflow.plans.embeddings import vectors_table_name
 from scholarflow.sinks.storage import stable_state_dir
-from scholarflow.sinks.tables import register_table, set_table_properties
+from scholarflow.sinks.tables import register_table
 from scholarflow.sources.dumps import ITEM_SCHEMA
 from scholarflow.sources.tables import read_works, table_path
 from scholarflow.streaming.sources import table_stream
@@ -160,8 +160,9 @@ def stream_embed_corpus(
     out, cp = _state(spark, f"stream_embed_corpus_{encoder_name}", tables_dir, "works_raw")
     _finish(start_embeddings(table_stream(spark, tables_dir, "works_raw", schema=ITEM_SCHEMA), out, cp, encoder_name))
     schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("embeddings", T.ArrayType(T.FloatType()))])
-    vectors = register_table(spark, table_name, out, schema=schema)
-    set_table_properties(spark, table_name, get_encoder(encoder_name).properties())
+    vectors = register_table(
+        spark, table_name, out, schema=schema, properties=get_encoder(encoder_name).properties()
+    )
     return vectors
 
 

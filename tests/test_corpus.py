@@ -46,6 +46,17 @@ def test_a_table_can_be_replaced_by_a_result_that_reads_it(spark):
     assert sorted(r.n for r in replaced.collect()) == [0, 2, 4, 6, 8]
 
 
+def test_results_stay_readable_when_their_table_is_stored_again(spark):
+    from scholarflow.sinks.tables import replace_table, table_properties
+
+    first = replace_table(spark.range(3).toDF("n"), "stored_again", {"made_by": "it's one"})
+    second = replace_table(spark.range(5).toDF("n"), "stored_again", {"made_by": "it's one"})
+    third = replace_table(spark.range(7).toDF("other"), "stored_again", {"made_by": "two"})
+    assert (first.count(), second.count(), third.count()) == (3, 5, 7)
+    assert spark.table("stored_again").columns == ["other"]
+    assert table_properties(spark, "stored_again")["made_by"] == "two"
+
+
 def test_a_table_can_be_stored_again_when_the_catalog_forgot_it(spark):
     """As from a new session over the same warehouse, or after a stop midway."""
     from scholarflow.sinks.tables import replace_table
@@ -53,7 +64,8 @@ def test_a_table_can_be_stored_again_when_the_catalog_forgot_it(spark):
     first = replace_table(spark.range(3).toDF("n"), "forgotten").inputFiles()
     spark.sql("DROP TABLE forgotten")
     assert replace_table(spark.range(5).toDF("n"), "forgotten").count() == 5
-    assert not any(os.path.exists(f.removeprefix("file:")) for f in first)
+    # Results of the first version may still be read, so its files stay until the program ends.
+    assert all(os.path.exists(f.removeprefix("file:")) for f in first)
 
 
 def test_specs_are_read_in_groups(spark, sf01, monkeypatch):

@@ -3,11 +3,14 @@
 import re
 import unicodedata
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scholarflow.functions.text import clean_abstract, matches_all
+from scholarflow.operators.topk import best_keys_per_row, unit_rows
 
 # Made-up text drawn from characters that exercise the cleaning rules.
 ALPHABET = list("Abstracion <>/p\n\t x") + [" ", " ", "é", "É", "Abstract", "<jats:p>", "</jats:p>"]
@@ -45,22 +48,31 @@ def test_keyword_test_matches_python(spark, batch, keyword):
 
 
 @settings(max_examples=60, deadline=None)
-@given(
-    st.integers(min_value=1, max_value=6),
-    st.integers(min_value=1, max_value=12),
-    st.integers(min_value=1, max_value=5),
-    st.data(),
-)
-def test_vectorised_top_k_matches_a_plain_sort(m, n, k, data):
-    import numpy as np
+@given(st.data(), st.integers(1, 5), st.integers(1, 12), st.integers(1, 5), st.booleans())
+def test_best_keys_match_a_plain_sort(data, m, n, k, leave_out):
+    # Few directions and keys, so ties, repeated keys and missing scores are common.
+    directions = np.array([[1.0, 0.0], [0.0, 1.0], [0.6, 0.8], [-1.0, 0.0], [np.nan, np.nan]])
+    queries, vectors = (directions[data.draw(st.lists(st.integers(0, 4), min_size=i, max_size=i))] for i in (m, n))
+    keys = np.array(data.draw(st.lists(st.sampled_from("abcdefg"), min_size=n, max_size=n)), dtype=object)
+    not_for = np.array(list("abcde")[:m], dtype=object) if leave_out else None
+    rows, found, scores = best_keys_per_row(queries, vectors, keys, k, not_for)
+    for i, query in enumerate(queries):
+        best = {}
+        for key, vector in zip(keys, vectors):
+            if not_for is None or key != not_for[i]:
+                score = (query * vector).sum()
+                best[key] = max(best.get(key, -np.inf), -np.inf if np.isnan(score) else score)
+        want = sorted(best.items(), key=lambda x: (-x[1], x[0]))[:k]
+        assert list(zip(found[rows == i], np.nan_to_num(scores[rows == i], nan=-np.inf))) == want
 
-    from scholarflow.operators.topk import top_k_per_row
 
-    # Few distinct values, so ties and missing scores are common.
-    values = st.sampled_from([float("nan"), -1.0, 0.0, 0.25, 0.5, 1.0])
-    scores = np.array(data.draw(st.lists(st.lists(values, min_size=n, max_size=n), min_size=m, max_size=m)))
-    key_rank = np.array(data.draw(st.permutations(list(range(n)))))
-    rows, cols = top_k_per_row(scores, key_rank, k)
-    for i in range(m):
-        want = sorted(range(n), key=lambda j: (np.isnan(scores[i, j]), -np.nan_to_num(scores[i, j]), key_rank[j]))[:k]
-        assert list(cols[rows == i]) == want
+@pytest.mark.parametrize("dim", [3, 32, 768])
+def test_equal_vectors_score_equally_in_any_batch(dim):
+    rng = np.random.default_rng(dim)
+    queries, others = (unit_rows(rng.standard_normal((n, dim))) for n in (7, 500))
+    same = unit_rows(rng.standard_normal((1, dim)))
+    for size in (0, 1, 2, 15, 500):
+        keys = np.array([f"k{i}" for i in range(size + 1)], dtype=object)
+        alone = best_keys_per_row(queries[:1], same, keys[:1], 1)[2]
+        _, found, scores = best_keys_per_row(queries, np.vstack([same, others[:size]]), keys, size + 1)
+        assert scores[list(found).index("k0")] == alone[0]
