@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarflow.llm.common import id_and_text, in_groups, saved
-from scholarflow.llm.tokens import Vocabulary, rank_codec
+from scholarflow.llm.tokens import TextCodec, Vocabulary
 
 
 def token_pieces(
@@ -46,7 +46,7 @@ def token_pieces(
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def cut(batches):
-        codec = rank_codec(vocabulary)
+        codec = TextCodec(vocabulary)
         for batch in batches:
             at = 0
             for texts in in_groups(batch.column(1).to_pylist()):

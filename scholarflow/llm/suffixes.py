@@ -24,47 +24,37 @@ from pyspark.sql import functions as F
 from scholarflow.llm.common import id_and_text
 from scholarflow.llm.repeats import repeated_ranges, stretches, with_ranges
 
-_PACKED = 7  # bytes that fit in one number with a mark for the end
-
-
 def _bytes() -> object:
     spread = np.random.default_rng(1).integers(0, 1 << 56, 256, np.uint64) << np.uint64(8) | np.arange(256, dtype=np.uint64)
     return lambda text: spread[np.frombuffer(text.encode(), np.uint8)]
 
 
-def suffix_order(text: np.ndarray, ends: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray]:
-    """The suffixes of `text` in order of their first `reach` bytes or more, and the
-    length of the prefix each shares with the one before it.
+def suffix_order(text: np.ndarray, left: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The suffixes that have `least` bytes or more, in order, and the length of the
+    prefix each shares with the one before it. Shorter ones can't start a repeat.
 
-    `text` has bytes plus one, and 0 after each string; `ends` has, for each
-    place, where its string ends.
+    `left` has, for each place of `text`, how many bytes its string has from there.
     """
-    n = len(text)
-    packed = np.zeros(n, np.int64)
-    for i in range(_PACKED):
-        packed = packed * 257 + np.r_[text[i:], np.zeros(i, np.int64)]
-    ranks, width = [np.unique(packed, return_inverse=True)[1]], _PACKED
-    while width < reach:
-        rank = ranks[-1]
-        ahead = np.r_[rank[width:] + 1, np.zeros(min(width, n), np.int64)][:n]
-        ranks.append(np.unique(rank * (n + 1) + ahead, return_inverse=True)[1])
-        width *= 2
-    order = np.argsort(ranks[-1], kind="stable")
-    a, b = order[:-1].copy(), order[1:].copy()
-    for rank in reversed(ranks):
-        same = (a < n) & (b < n)
-        same[same] = rank[a[same]] == rank[b[same]]
-        a[same] += width
-        b[same] += width
-        width //= 2
-    for _ in range(_PACKED - 1):
-        same = (a < n) & (b < n)
-        same[same] = text[a[same]] == text[b[same]]
-        if not same.any():
-            break
-        a[same & (b < n)] += 1
-        b[same & (b < n)] += 1
-    shared = np.minimum(a - order[:-1], np.minimum(ends[order[:-1]] - order[:-1], ends[order[1:]] - order[1:]))
+    long = np.flatnonzero(left >= least)
+    letters = text.tobytes().decode("latin-1")  # one letter for each byte
+    suffixes = [letters[i : i + n] for i, n in zip(long.tolist(), left[long].tolist())]
+    order = long[sorted(range(len(long)), key=suffixes.__getitem__)]
+    # Eight bytes at a time, for as long as two neighbours agree.
+    padded = np.r_[text, np.zeros(16, np.uint8)]
+    words = np.zeros(len(text) + 8, np.uint64)
+    for i in range(8):
+        words |= padded[i : i + len(words)].astype(np.uint64) << np.uint64(8 * i)
+    shared = np.minimum(left[order[:-1]], left[order[1:]])
+    alike = np.flatnonzero(shared)
+    at = 0
+    while len(alike):
+        differ = words[order[alike] + at] ^ words[order[alike + 1] + at]
+        stop = np.flatnonzero(differ)
+        lowest = differ[stop] & (~differ[stop] + np.uint64(1))
+        equal = np.log2(lowest.astype(np.float64)).astype(np.int64) // 8
+        shared[alike[stop]] = np.minimum(shared[alike[stop]], at + equal)
+        at += 8
+        alike = alike[(differ == 0) & (shared[alike] > at)]
     return order, np.r_[0, shared]
 
 
@@ -97,15 +87,15 @@ def repeated_windows(strings: list[np.ndarray], window: int) -> Iterator[tuple[i
     """(string, first window, last window) of each run of repeated windows."""
     sizes = np.array([len(s) for s in strings])
     stops = np.cumsum(sizes + 1) - 1
-    text = np.zeros(stops[-1] + 1, np.int64)
+    text = np.zeros(stops[-1] + 1, np.uint8)
     inside = np.ones(len(text), bool)
     inside[stops] = False
-    text[inside] = np.concatenate(strings).astype(np.int64) + 1
+    text[inside] = np.concatenate(strings)
     owner = np.repeat(np.arange(len(strings)), sizes + 1)
-    before = np.r_[0, text[:-1]]
     starts = np.r_[0, stops[:-1] + 1]
+    before = np.r_[0, text[:-1].astype(np.int64)]
     before[starts] = -1 - np.arange(len(strings))
-    order, shared = suffix_order(text, stops[owner], int(sizes.max()))
+    order, shared = suffix_order(text, stops[owner] - np.arange(len(text)), window)
     # Repeats overlap; each place counts the windows that begin and end there.
     change = np.zeros(len(text) + 1, np.int64)
     for length, places in maximal_repeats(order, shared, before, window):

@@ -1,20 +1,21 @@
-"""Token ids of whole texts, word by word.
+"""Token ids of whole texts.
 
-A byte-level BPE never merges across the point before a space that a visible
-character follows. Texts are cut there, each distinct word is encoded once for
-as long as it stays in the cache, and a document's ids are its words' ids
-joined. Special tokens in a text become their own ids, as the tokenizers
-library does by default.
+`TextCodec` merges whole texts. `WordCodec` goes word by word: a byte-level BPE
+never merges across the point before a space that a visible character follows.
+Texts are cut there, each distinct word is encoded once for as long as it stays
+in the cache, and a document's ids are its words' ids joined. Special tokens in
+a text become their own ids, as the tokenizers library does by default.
 """
 
 from __future__ import annotations
 
 import json
+import re
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-import numpy as np
 import tiktoken
 
 #: How byte-level BPE splits a text into words before merging.
@@ -117,11 +118,26 @@ class WordCodec:
         return piece[1:] if piece[0] == "\0" else " " + piece
 
 
-def rank_codec(vocabulary: Vocabulary) -> WordCodec:
-    """A codec that merges by rank, the fastest way when only ids are wanted."""
-    merges = tiktoken.Encoding(
-        "words", pat_str=SPLIT, mergeable_ranks=vocabulary.ids, special_tokens={}
-    ).encode_ordinary
-    return WordCodec(
-        vocabulary.specials, lambda words: [np.array(merges(w), "<u4").tobytes() for w in words]
-    )
+class TextCodec:
+    """Encodes whole texts by merging in order of rank, the fastest way when only
+    ids are wanted and many words are rare."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._merged = tiktoken.Encoding(
+            "texts", pat_str=SPLIT, mergeable_ranks=vocabulary.ids, special_tokens={}
+        ).encode_ordinary
+        self._specials = vocabulary.specials
+        longest_first = sorted(self._specials, key=len, reverse=True)
+        self._parts = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")").split
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each whole text, as little-endian unsigned 32-bit bytes."""
+        return [array("I", self._ids(text)).tobytes() for text in texts]
+
+    def _ids(self, text: str) -> list[int]:
+        if not any(special in text for special in self._specials):
+            return self._merged(text)
+        ids = []
+        for i, part in enumerate(self._parts(text)):  # every other part is a special token
+            ids += [self._specials[part]] if i % 2 else self._merged(part)
+        return ids

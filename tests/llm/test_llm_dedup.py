@@ -103,10 +103,10 @@ def test_finders_report_exactly_the_repeated_windows(finder):
 
 def test_maximal_repeats_carry_all_their_occurrences():
     strings = [b"xabcdey", b"zabcdew", b"qabcdq"]
-    text = np.concatenate([np.r_[np.frombuffer(s, np.uint8).astype(np.int64) + 1, 0] for s in strings])
-    ends = np.repeat([7, 15, 22], [8, 8, 7])
-    order, shared = suffixes.suffix_order(text, ends, 7)
-    found = {(n, tuple(sorted(p.tolist()))) for n, p in suffixes.maximal_repeats(order, shared, np.r_[-1, text[:-1]], 3)}
+    text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8)
+    left = np.repeat([7, 15, 22], [8, 8, 7]) - np.arange(len(text))
+    order, shared = suffixes.suffix_order(text, left, 3)
+    found = {(n, tuple(sorted(p.tolist()))) for n, p in suffixes.maximal_repeats(order, shared, np.r_[-1, text[:-1].astype(int)], 3)}
     assert found == {(5, (1, 9)), (4, (1, 9, 17))}
 
 

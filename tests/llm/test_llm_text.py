@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from scholarflow.llm import bpe, chat, extraction, fingerprints, packing, quality
 from scholarflow.llm.blocks import page_blocks
 from scholarflow.llm.layouts import labelled_page
-from scholarflow.llm.tokens import Vocabulary, rank_codec
+from scholarflow.llm.tokens import TextCodec, Vocabulary
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -37,7 +37,7 @@ def test_codecs_agree_with_the_tokenizers_library(vocabulary, tokenizer, odd_tex
     parts = ["a", "the", " ", " ", "\n", "\t", "é", "日", "1", "!", "'s", "\0", "\x1f", "\x85", "\xa0", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 12))) for _ in range(2000)] + [t or "" for t in odd_texts]
     want = [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-    for codec in (rank_codec(vocabulary), bpe.trie_codec(vocabulary)):
+    for codec in (TextCodec(vocabulary), bpe.trie_codec(vocabulary)):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode(texts)] == want
 
 
