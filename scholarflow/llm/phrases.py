@@ -34,6 +34,8 @@ from scholarflow.llm.common import saved
 
 LONGEST = 4
 _FILTER_BITS = 1 << 26
+#: Turns a word's hash into the one that marks it as part of a common pair.
+_IN_PAIR = np.uint64(0x5851F42D4C957F2D)
 #: Words that a task merges at once, besides the rest of the text it is in.
 _CHUNK_WORDS = 1 << 21
 
@@ -87,23 +89,28 @@ def _common_parts(
     hashes, whole = own[text], text > 0
     yield hashes, whole
     for length in range(2, longest + 1):
+        whole = whole & _marked(bits, hashes)
         hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
         hashes = hashes[:-1] + own[text[length - 1 :]]
         whole = whole[:-1] & whole[1:]
         yield hashes, whole
-        whole = whole & _marked(bits, hashes)
 
 
 def _common_hashes(texts: DataFrame, bits: np.ndarray, length: int, least: int) -> np.ndarray:
     """`bits` with a bit for each hash of a phrase of this length that occurs
-    `least` times. Single words are marked with the pairs."""
+    `least` times, and one for each word that the common pairs are made of."""
 
     def counted(batches):
         for lang, words, text in _chunks(batches):
-            for size, (hashes, whole) in enumerate(_common_parts(lang, words, text, bits, length), 1):
-                if size == length or length == 2:
-                    found, n = np.unique(hashes[whole], return_counts=True)
-                    yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "n"])
+            parts = list(_common_parts(lang, words, text, bits, length))
+            hashes, whole = parts[-1]
+            found, n = np.unique(hashes[whole], return_counts=True)
+            if length == 3:
+                (own, _), (pairs, together) = parts[:2]
+                at = np.flatnonzero(together & _marked(bits, pairs))
+                used = np.unique(own[np.r_[at, at + 1]]) ^ _IN_PAIR
+                found, n = np.r_[found, used], np.r_[n, np.full(len(used), least)]
+            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "n"])
 
     place = F.pmod("hash", F.lit(_FILTER_BITS))
     common = (
@@ -128,7 +135,7 @@ def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 def stripes(docs: DataFrame, least: int, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
     """(lang, length, prefix, next, n): the entries of all stripes that occur
-    `least` times, and in which language. `length` counts the words of prefix
+    `least` times, by language; single words only if a common pair holds them. `length` counts the words of prefix
     and next; the prefix of length 1 is empty. One entry of length 0 for each language
     counts all its words."""
     texts = docs.select(
@@ -136,19 +143,23 @@ def stripes(docs: DataFrame, least: int, lang_col: str = "lang", text_col: str =
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
     )
     bits = np.zeros(_FILTER_BITS // 64, np.uint64)
-    for length in range(2, LONGEST + 1):
+    for length in range(1, LONGEST + 1):
         bits = _common_hashes(texts, bits, length, least)
 
     def merged(batches):
         for lang, words, text in _chunks(batches):
             yield _entries(lang, 0, [b""], [b""], [np.count_nonzero(text)])
             prefixes = [b""]
-            prefix = np.zeros(len(text), np.int64)  # by place, the number of the phrase so far
+            prefix = np.zeros(len(text), np.int64)  # by place, the number of the phrase so far, or -1
             for length, (hashes, whole) in enumerate(_common_parts(lang, words, text, bits, LONGEST), 1):
-                at = np.flatnonzero(whole & _marked(bits, hashes))
+                # Of single words, only the parts of phrases are wanted.
+                at = np.flatnonzero(whole & _marked(bits, hashes ^ _IN_PAIR if length == 1 else hashes))
+                at = at[prefix[at] >= 0]  # its first words are an entry too
                 entry, prefix[at], n = np.unique(
                     prefix[at] << 32 | text[at + length - 1], return_inverse=True, return_counts=True
                 )
+                if length == 1:
+                    prefix[np.setdiff1d(np.arange(len(text)), at, assume_unique=True)] = -1
                 heads = [prefixes[i] for i in (entry >> 32).tolist()]
                 tails = [words[i] for i in (entry & 0xFFFFFFFF).tolist()]
                 yield _entries(lang, length, heads, tails, n)
