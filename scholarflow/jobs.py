@@ -36,6 +36,8 @@ JOBS: dict[str, Job] = {
     "current_corpus": corpus.current_corpus,
     "corpus_changes": corpus.corpus_changes,
     "screening_list": corpus.screening_list,
+    "keyword_suggestions": corpus.keyword_suggestions,
+    "keyword_set_recall": corpus.keyword_set_recall,
     "import_csv_corpus": corpus.import_csv_corpus,
     "combined_corpus": corpus.combined_corpus,
     "match_csv_to_works": corpus.match_csv_to_works,
@@ -61,6 +63,7 @@ JOBS: dict[str, Job] = {
     "batch_search": search.batch_search,
     "search_csv_corpus": search.search_csv_corpus,
     "related_papers": search.related_papers,
+    "library_recommendations": search.library_recommendations,
     "approx_semantic_search": maps.approx_semantic_search,
     # embeddings
     "embed_corpus": embeddings.embed_corpus,
@@ -73,6 +76,7 @@ JOBS: dict[str, Job] = {
     # maps
     "map_papers_2d": maps.map_papers_2d,
     "topic_map": maps.topic_map,
+    "topic_report": maps.topic_report,
     "cluster_abstracts": maps.cluster_abstracts,
     # full texts
     "scan_fulltext_files": fulltext.scan_fulltext_files,

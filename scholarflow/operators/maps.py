@@ -18,7 +18,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scholarflow.functions.vectors import dot, unit_vector
+from scholarflow.functions.vectors import dot, squared_norm, unit_vector
 from scholarflow.sinks.storage import materialize
 
 
@@ -97,3 +97,21 @@ def kmeans_clusters(
         max_iter *= 4
         model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features").fit(features)
     return model.transform(features).select(id_col, F.col("prediction").cast("int").alias("cluster"))
+
+
+def central_members(members: DataFrame, dim: int, vec_col: str = "embeddings") -> DataFrame:
+    """`(cluster, papers, central)` from `(id, cluster, vector)` rows: how many members
+    a cluster has, and the one whose unit vector is nearest to their mean.
+
+    Means and nearest members are combined in the tasks, so no cluster is gathered.
+    """
+    unit = members.select("id", "cluster", unit_vector(vec_col).alias("u"))
+    means = unit.groupBy("cluster").agg(
+        F.count("*").alias("papers"), F.array(*(F.avg(F.get("u", i)) for i in range(dim))).alias("mean")
+    )
+    gap = squared_norm(F.zip_with("u", "mean", lambda x, y: x - y))
+    return (
+        unit.join(means, "cluster")
+        .groupBy("cluster", "papers")
+        .agg(F.min(F.struct(gap.alias("gap"), "id")).getField("id").alias("central"))
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarflow.functions.records import family_given, first_element, publication_year
-from scholarflow.operators import changes, hygiene, imports, overlap, screening
+from scholarflow.operators import changes, hygiene, imports, overlap, screening, words
 from scholarflow.operators.corpus import CORPUS_COLUMNS, DEFAULT_KEYWORDS, select_corpora, select_corpus
 from scholarflow.operators.works import standardize_headers
 from scholarflow.plans.works import read_ingested
@@ -262,3 +262,17 @@ def corpus_changes(
     if not stored or not missing.isEmpty():
         replace_table(changes.apply_changes(before, missing), table_name)
     return changes.differences(states)
+
+
+def keyword_suggestions(
+    spark: SparkSession, tables_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS
+) -> DataFrame:
+    """The words of the keyword corpus, as candidates for a better keyword set."""
+    return words.keyword_suggestions(read_works(spark, tables_dir), keywords)
+
+
+def keyword_set_recall(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many papers of the exported list each named keyword set finds."""
+    return overlap.keyword_set_recall(
+        read_works(spark, tables_dir), read_table(spark, tables_dir, "external_papers"), corpus_specs(spark, tables_dir)
+    )

@@ -6,14 +6,19 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarflow.functions.records import paper_id
+from scholarflow.functions.text import matches_all
 from scholarflow.operators import ann, maps, vectors
+from scholarflow.operators.corpus import DEFAULT_KEYWORDS, eligible_article
 from scholarflow.operators.reports import topic_label
 from scholarflow.operators.search import TOP_K, top_hits
+from scholarflow.operators.words import telling_words
 from scholarflow.plans.corpus import corpus
 from scholarflow.plans.search import DEFAULT_QUESTION_ID, corpus_points, stored_question_vector
 from scholarflow.sinks.storage import materialize, stable_state_dir
+from scholarflow.sinks.tables import replace_table
 from scholarflow.sources.files import list_files
-from scholarflow.sources.tables import read_table, table_path
+from scholarflow.sources.tables import read_table, read_works, table_path
 
 # Written into an index's folder last; Spark's readers pass over such names.
 _COMPLETE = "_complete"
@@ -93,3 +98,33 @@ def approx_semantic_search(spark: SparkSession, tables_dir: str, k: int = TOP_K)
     """Top-k corpus papers for every question, found by the index's compact codes."""
     questions = read_table(spark, tables_dir, "questions")
     return ann.approx_top_hits(vector_index(spark, tables_dir), questions, k, vectors.STORED_DIM)
+
+
+TOPICS_TABLE = "paper_topics"
+
+
+def topic_report(spark: SparkSession, tables_dir: str, k: int = 8, table_name: str = TOPICS_TABLE) -> DataFrame:
+    """The topics of the corpus: each cluster's size, most central paper and telling words.
+
+    The clusters are those of similar abstracts. Each paper's cluster is stored
+    as table `table_name`, and the report describes that table.
+    """
+    points = materialize(corpus_points(spark, tables_dir), "topic_points")
+    members = replace_table(maps.kmeans_clusters(points, k=k), table_name)
+    works = read_works(spark, tables_dir)
+    texts = works.where(eligible_article(works) & matches_all("abstract", DEFAULT_KEYWORDS)).select(
+        paper_id("doi").alias("id"), F.col("abstract").alias("text")
+    )
+    titles = corpus(spark, tables_dir).groupBy(F.col("uuid").alias("central")).agg(F.min("title").alias("title"))
+    return (
+        maps.central_members(members.join(points, "id"), vectors.STORED_DIM)
+        .join(titles, "central")
+        .join(telling_words(members, texts), "cluster", "left")
+        .select(
+            "cluster",
+            "papers",
+            F.col("central").alias("central_uuid"),
+            "title",
+            F.coalesce("words", F.array().cast("array<string>")).alias("words"),
+        )
+    )

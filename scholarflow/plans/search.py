@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarflow.functions.records import export_doi, first_element, normalized_doi, paper_id
 from scholarflow.operators import search, vectors
+from scholarflow.operators.blocks import block_top_k
 from scholarflow.operators.neighbors import nearest_neighbors
 from scholarflow.operators.search import TOP_K
 from scholarflow.plans.corpus import corpus
+from scholarflow.sinks.storage import materialize
 from scholarflow.sinks.tables import replace_table
 from scholarflow.sources.tables import read_table, read_works
 
@@ -92,3 +95,41 @@ def check_vectors(spark: SparkSession, tables_dir: str, table_prefix: str = "pap
 def pending_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corpus papers that still lack a valid stored vector."""
     return vectors.pending_embeddings(corpus(spark, tables_dir), read_table(spark, tables_dir, "paper_vectors"))
+
+
+def library_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Works that the exported list lacks, by how close each comes to a paper in it.
+
+    Works and list are matched in bounded blocks of both; each work keeps its
+    nearest listed paper only.
+    """
+    export = read_table(spark, tables_dir, "external_papers")
+    listed = export.select(export_doi("doi").alias("known")).where("known IS NOT NULL").distinct()
+    works = read_works(spark, tables_dir).where("doi IS NOT NULL")
+    papers = (
+        works.select(
+            paper_id("doi").alias("uuid"), normalized_doi("doi").alias("known"), first_element("title").alias("title")
+        )
+        .join(listed.withColumn("listed", F.lit(1)), "known", "left")
+        .groupBy("uuid")
+        .agg(F.max("listed").alias("listed"), F.min("title").alias("title"))
+        .where("listed IS NULL")
+    )
+    stored = vectors.ok_vectors(read_table(spark, tables_dir, "paper_vectors"))
+    candidates = materialize(
+        papers.join(stored, papers.uuid == stored.id).select("uuid", "title", "embeddings"), "recommendations"
+    )
+    library = materialize(
+        vectors.ok_vectors(read_table(spark, tables_dir, "csv_vectors"))
+        .join(export.select(F.col("key").alias("id")), "id", "left_semi")
+        .select(F.col("id").alias("c_key"), F.col("embeddings").alias("c_vec")),
+        "recommendations",
+    )
+    nearest = block_top_k(
+        candidates.select(F.col("uuid").alias("q_key"), F.col("embeddings").alias("q_vec")), library, 1, vectors.STORED_DIM
+    )
+    return (
+        nearest.join(candidates, nearest.q_key == candidates.uuid)
+        .select("uuid", "cos_sim", F.col("c_key").alias("nearest_key"), "title")
+        .orderBy(F.desc("cos_sim"), "uuid")
+    )
