@@ -41,9 +41,15 @@ class Features:
     def __init__(self):
         self._known: dict[str, int] = {}
 
-    def of(self, block: Block) -> tuple[list[int], list[float]]:
+    def of(self, blocks: list[Block]) -> list[tuple[list[int], list[float]]]:
+        """A page's blocks. Elements around all of them tell none apart, such as a
+        form that spans the page and its menu, and are left out."""
+        everywhere = set(blocks[0].path).intersection(*(b.path for b in blocks)) if blocks else set()
+        return [self._block(block, everywhere) for block in blocks]
+
+    def _block(self, block: Block, everywhere: set[str]) -> tuple[list[int], list[float]]:
         words = block.text.lower().split()
-        path = [*dict.fromkeys(block.path), f"/{block.path[-1] if block.path else ''}", f"#{len(words).bit_length()}"]
+        path = [*(p for p in dict.fromkeys(block.path) if p not in everywhere), f"/{block.path[-1] if block.path else ''}", f"#{len(words).bit_length()}"]
         named = [self._bucket("<" + p) for p in path]
         return named + [self._bucket(w) for w in words], [1.0] * len(named) + [1 / len(words)] * len(words)
 
@@ -79,12 +85,12 @@ class BlockLabeller:
         while order:
             n = max(1, _CELLS // len(pages[order[-1]]))
             now, order = order[-n:], order[:-n]
-            found, _ = self._forward([pages[i] for i in now])
+            found, _ = self._forward([pages[i] for i in now], training=False)
             for column, i in enumerate(now):
                 out[i] = found[: len(pages[i]), column]
         return out
 
-    def _forward(self, pages: list[list[tuple]]) -> tuple[np.ndarray, tuple]:
+    def _forward(self, pages: list[list[tuple]], training: bool = True) -> tuple[np.ndarray, tuple]:
         w, sizes = self.weights, np.array([len(p) for p in pages])
         blocks = [b for page in pages for b in page]
         lengths = [len(b[0]) for b in blocks]
@@ -97,12 +103,13 @@ class BlockLabeller:
         x = np.zeros((sizes.max(), len(pages), WIDTH), np.float32)
         x[row, column] = flat
         seen = (np.arange(sizes.max())[:, None] < sizes).astype(np.float32)
-        ways = {way: self._read(x, seen, way) for way in ("on", "back")}
+        ways = {way: self._read(x, seen, way, training) for way in ("on", "back")}
         hidden = np.concatenate([ways["on"][0], ways["back"][0]], axis=2)
         logits = hidden @ w["out"] + w["bias"]
         return _sigmoid(logits), (x, seen, hidden, ways, buckets, shares, lengths, row, column)
 
-    def _read(self, x: np.ndarray, seen: np.ndarray, way: str) -> tuple:
+    def _read(self, x: np.ndarray, seen: np.ndarray, way: str, training: bool) -> tuple:
+        """The state after each block; what the gates did is kept for training only."""
         w, steps = self.weights, range(len(x))
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
         inputs = x @ w[f"{way}_in"] + w[f"{way}_bias"]
@@ -113,8 +120,10 @@ class BlockLabeller:
             g = np.tanh(z[:, 3 * HIDDEN :])
             on = seen[t][:, None]
             after = (f * c + i * g) * on
-            kept[t] = (h, c, i, f, o, g, np.tanh(after))
-            h, c = o * kept[t][6] * on, after
+            tanh_c = np.tanh(after)
+            if training:
+                kept[t] = (h, c, i, f, o, g, tanh_c)
+            h, c = o * tanh_c * on, after
             hidden[t] = h
         return hidden, kept
 
@@ -155,11 +164,11 @@ class BlockLabeller:
 
 
 @cache
-def trained_labeller(pages: int = 700, epochs: int = 4, seed: int = 0) -> BlockLabeller:
+def trained_labeller(pages: int = 1500, epochs: int = 4, seed: int = 0) -> BlockLabeller:
     """Train on generated layouts with the Adam rule."""
     rng, features = random.Random(seed), Features()
     made = [labelled_page(rng) for _ in range(pages)]
-    data = [([features.of(b) for b in page_blocks(html)], labels) for html, labels in made]
+    data = [(features.of(page_blocks(html)), labels) for html, labels in made]
     data = sorted((d for d in data if d[1]), key=lambda d: len(d[1]))
     model = BlockLabeller(seed)
     first = {k: np.zeros_like(v) for k, v in model.weights.items()}
@@ -192,7 +201,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
             at = 0
             for group in in_groups(batch.column("html").to_pylist(), 1 << 20):
                 blocks = [page_blocks(html) for html in group]
-                chances = model.chances([[features.of(b) for b in page] for page in blocks])
+                chances = model.chances([features.of(page) for page in blocks])
                 texts = ["\n".join(b.text for b, p in zip(page, own) if p > 0.5) for page, own in zip(blocks, chances)]
                 kept = [batch.column(c).slice(at, len(group)) for c in ("page_id", "url")]
                 yield pa.record_batch([*kept, pa.array(texts, pa.string())], names=["page_id", "url", "text"])

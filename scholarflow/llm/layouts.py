@@ -21,7 +21,22 @@ _AROUND = {
     "comments": (("section", "div", "ol"), ("comments", "comment", "replies", "discussion", "respond"), "reply said comments ago"),
     "share": (("div", "ul"), ("share", "social", "tags", "follow"), "share tweet follow"),
 }
-_ARTICLE = (("article", ""), ("main", ""), ("div", "content"), ("div", "post"), ("div", "article"), ("section", "entry"), ("div", "body"))
+#: What an article may lie in: element and class name. `?` stands for a made-up name, as
+#: sites choose their own; without an element, the article lies straight in what is around it.
+_ARTICLE = (
+    ("article", ""),
+    ("main", ""),
+    ("div", "content"),
+    ("div", "post"),
+    ("section", "entry"),
+    ("div", ""),
+    ("div", "?"),
+    ("section", "?"),
+    ("", ""),
+    ("", ""),
+)
+#: Elements that may span the whole page, menus and all.
+_AROUND_ALL = ("div", "div class='page'", "form action='/'", "form action='/'", "div class='?'", "center", "table><tr><td")
 
 
 def labelled_page(rng: random.Random) -> tuple[str, list[int]]:
@@ -50,14 +65,21 @@ def labelled_page(rng: random.Random) -> tuple[str, list[int]]:
             labels.append(0)
         html.append(f"</{tag}>")
 
+    def made_up(markup: str) -> str:
+        return markup.replace("?", "".join(rng.choices(_SYLLABLES, k=3)))
+
+    spans = [made_up(rng.choice(_AROUND_ALL)) for _ in range(rng.choice((0, 0, 0, 1, 1, 2)))]
+    html += [f"<{span}>" for span in spans]
     before = [k for k in ("header", "menu", "notice", "advert", "form", "sidebar") if rng.random() < 0.45]
     after = [k for k in ("share", "sidebar", "advert", "form", "comments", "notice", "footer") if rng.random() < 0.45]
     rng.shuffle(before)
     for kind in before:
         around(kind)
     tag, name = rng.choice(_ARTICLE)
-    outer = rng.random() < 0.3
-    html.append("<div class='page'>" * outer + f"<{tag}" + (f" class='{name}'" if name else "") + ">")
+    nested = [made_up(rng.choice(("div", "div class='?'"))) for _ in range(rng.choice((0, 0, 1, 2)))]
+    if tag:
+        nested.append(tag + (made_up(f" class='{name}'") if name else ""))
+    html += [f"<{one}>" for one in nested]
     if rng.random() < 0.8:
         html.append(f"<h1>{words(1, 14)}</h1>")
         labels.append(1)
@@ -72,8 +94,9 @@ def labelled_page(rng: random.Random) -> tuple[str, list[int]]:
         labels.append(1)
         if rng.random() < 0.04:
             around(rng.choice(inside))
-    html.append(f"</{tag}>" + "</div>" * outer)
+    html += [f"</{one.split()[0]}>" for one in reversed(nested)]
     for kind in after:
         around(kind)
+    html += ["</td></tr></table>" if span[:5] == "table" else f"</{span.split()[0]}>" for span in reversed(spans)]
     html.append("</body></html>" if rng.random() < 0.9 else "")
     return "".join(html), labels

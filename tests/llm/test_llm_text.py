@@ -144,7 +144,7 @@ def test_equal_texts_have_equal_fingerprints(documents, odd_texts):
 def test_labeller_on_unseen_layouts():
     model, features, rng = extraction.trained_labeller(), extraction.Features(), random.Random(99)
     pages = [labelled_page(rng) for _ in range(200)]
-    found = model.chances([[features.of(b) for b in page_blocks(html)] for html, _ in pages])
+    found = model.chances([features.of(page_blocks(html)) for html, _ in pages])
     right = sum(int(((p > 0.5) == np.array(labels, bool)).sum()) for (_, labels), p in zip(pages, found))
     assert right >= 0.98 * sum(len(labels) for _, labels in pages)
 
@@ -154,7 +154,7 @@ def test_labeller_gradients():
     model, features, rng = extraction.BlockLabeller(1), extraction.Features(), random.Random(4)
     model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
     made = [labelled_page(rng) for _ in range(4)]
-    pages = [[features.of(b) for b in page_blocks(html)] for html, labels in made if labels]
+    pages = [features.of(page_blocks(html)) for html, labels in made if labels]
     labels = [labels for _, labels in made if labels]
 
     def loss():
@@ -172,6 +172,36 @@ def test_labeller_gradients():
         assert grads[name][at] == pytest.approx((up - down) / (2 * step), rel=0.05, abs=1e-4)
 
 
+def test_articles_in_containers_that_training_lacks():
+    """A made-up article in containers of other names, with and without a menu."""
+    paragraphs = [
+        "The committee met on Tuesday to discuss the budget for the coming year and its effects on schools.",
+        "Several members asked for a delay, while others wanted a vote at once.",
+        "No decision was reached before midnight, and the talks go on next week in the town hall.",
+        "Residents can send their views by letter until Friday.",
+    ]
+    article = "<h1>Town budget delayed</h1>" + "".join(f"<p>{p}</p>" for p in paragraphs)
+    menu = "<nav><a href=/>Home</a></nav><ul class=menu><li><a href=/s>Sport</a></li><li><a href=/c>Contact</a></li></ul>"
+    footer = "<footer><p>© 2024 The Paper. All rights reserved.</p></footer>"
+    containers = [
+        "<div class=story>{}</div>",
+        "<div id=bodytext>{}</div>",
+        "<div><div id=wrap><div class=col-8>{}</div></div></div>",
+        "<section class='text block'>{}</section>",
+        "<div>{}</div>",
+        "{}",
+    ]
+    framings = ["{}", menu + "{}" + footer, "<form>" + menu + "{}" + footer + "</form>"]
+    pages = [page_blocks(f"<body>{framing.format(c.format(article))}</body>") for framing in framings for c in containers]
+    model, features = extraction.trained_labeller(), extraction.Features()
+    kept = 0
+    for page, chances in zip(pages, model.chances([features.of(page) for page in pages])):
+        text = [block.text for block, chance in zip(page, chances) if chance > 0.5]
+        assert not {"Home", "Sport", "Contact"} & set(text) and not any("rights" in t for t in text)
+        kept += sum(p in text for p in paragraphs)
+    assert kept >= 0.9 * len(pages) * len(paragraphs)
+
+
 def test_main_text_of_odd_pages(spark):
     article = "<article><h1>Title &amp; more</h1><p>First <b>bold\n text</b> here &lt;ok&gt;.<p>Second<br>line.</article>"
     pages = [
