@@ -11,7 +11,8 @@ import numpy as np
 import pytest
 import xxhash
 
-from scholarflow.llm import automata, components, recipes, repeats, simhash, suffixes
+from scholarflow.llm import automata, recipes, repeats, simhash, suffixes
+from scholarflow.operators import components
 
 WHITE = r"[\x20\x09-\x0D]"
 
