@@ -223,9 +223,8 @@ def collocations(
     )
 
     # A longer phrase around this one holds a phrase one word longer, at least as common.
-    around = phrases.where("length > 2").select(
-        "lang", F.explode(F.array(F.expr("substring_index(phrase, ' ', length - 1)"), F.expr("substring_index(phrase, ' ', 1 - length)"))).alias("phrase"), "a"
-    )
+    shorter = [F.expr(f"substring_index(phrase, ' ', {end})") for end in ("length - 1", "1 - length")]
+    around = phrases.where("length > 2").select("lang", F.explode(F.array(*shorter)).alias("phrase"), "a")
     longer = around.groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     own = scored.join(longer, ["lang", "phrase"], "left").where(
         F.coalesce(F.col("longer") * 100 < F.col("a") * part_of_longer, F.lit(True))

@@ -4,8 +4,8 @@ Each text is reduced to a few counts, among them its symbols, repeated lines and
 repeated phrases. Sequential covering learns from labelled ones: a rule grows
 threshold by threshold, each the one that gains most information on two
 thirds of the rows, loses its last thresholds again while that helps on the
-other third, and takes the rows it covers away; learning ends when a new
-rule would be wrong more often than right. The list is a Spark expression,
+other third, and takes the rows it covers away; learning ends when new rules, on
+several splits, would be wrong more often than right. The list is a Spark expression,
 `CASE WHEN ... THEN ...`, that reads like a hand-written filter.
 
 Cases: a null or empty text has zero counts; labels that are null or name no text
@@ -38,6 +38,8 @@ COUNTS = (
 )
 _WHITE = b" \t\n\x0b\x0c\r"
 _SYMBOLS = b"#*$%&|<>"
+#: Splits of the rows tried for one more rule.
+_TRIES = 5
 _CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -156,18 +158,18 @@ def learn(rows: np.ndarray, bad: np.ndarray, seed: int = 1) -> list[list[Test]]:
     rules: list[list[Test]] = []
     if bad.all():
         return rules
-    rng = np.random.default_rng(seed)
-    while bad.any():
+    rng, misses = np.random.default_rng(seed), 0
+    while bad.any() and misses < _TRIES:
         held = rng.random(len(rows)) < 1 / 3
         rule = _grow(rows[~held], bad[~held])
+        misses += 1
         if not rule:
-            break
+            continue
         rule = max((rule[:n] for n in range(1, len(rule) + 1)), key=lambda r: _worth(r, rows[held], bad[held]))
         inside = _covered(rule, rows)
-        if _worth(rule, rows[held], bad[held]) <= 0 or not bad[inside].any():
-            break
-        rules.append(rule)
-        rows, bad = rows[~inside], bad[~inside]
+        if _worth(rule, rows[held], bad[held]) > 0 and bad[inside].any():
+            rules.append(rule)
+            rows, bad, misses = rows[~inside], bad[~inside], 0
     return rules
 
 
