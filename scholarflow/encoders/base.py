@@ -65,7 +65,8 @@ class TextEncoder:
     def encode(self, text) -> Column:
         """Vectors of a text column, checked to have length `dim`."""
         col = F.col(text) if isinstance(text, str) else text
-        vec = F.when(col.isNotNull(), self.udf()(col))
+        # Python functions run for every row, whatever the condition says.
+        vec = F.when(col.isNotNull(), self.udf()(F.coalesce(col, F.lit(""))))
         return checked_length(vec, self.dim, self.name)
 
     def register(self, spark: SparkSession, sql_name: str) -> None:

@@ -11,12 +11,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarflow.plans import corpus, embeddings, fulltext, maps, reports, search, works
+from scholarflow.plans import corpus, embeddings, fulltext, maps, reports, review, search, works
 from scholarflow.streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
+    # everything at once
+    "review_from_dumps": review.review_from_dumps,
     # works
     "ingest_works": works.ingest_works,
     "ingest_works_wide_authors": works.ingest_works_wide_authors,
@@ -68,6 +70,7 @@ JOBS: dict[str, Job] = {
     # embeddings
     "embed_corpus": embeddings.embed_corpus,
     "embed_csv_corpus": embeddings.embed_csv_corpus,
+    "embed_named_corpora": embeddings.embed_named_corpora,
     "embed_questions": embeddings.embed_questions,
     "embed_all_abstracts": embeddings.embed_all_abstracts,
     "embed_sections": embeddings.embed_sections,

@@ -13,8 +13,8 @@ from scholarflow.operators import changes, hygiene, imports, overlap, screening,
 from scholarflow.operators.corpus import CORPUS_COLUMNS, DEFAULT_KEYWORDS, select_corpora, select_corpus
 from scholarflow.operators.works import standardize_headers
 from scholarflow.plans.works import read_ingested
-from scholarflow.sinks.storage import fresh_dir, materialize
-from scholarflow.sinks.tables import register_table, replace_table, table_identifier
+from scholarflow.sinks.storage import materialize
+from scholarflow.sinks.tables import replace_table, replace_tables, table_identifier
 from scholarflow.sources.csv import read_csv_export
 from scholarflow.sources.tables import read_table, read_works
 
@@ -112,34 +112,11 @@ def named_corpora(spark: SparkSession, tables_dir: str, specs: list[tuple[str, l
 def build_corpora_from_specs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every named corpus of corpus_specs in one scan, each stored as its own table.
 
-    The tagged rows are written once, partitioned by corpus name, to shared
-    storage. Each corpus table is then registered over its own partition
-    folder (a catalog operation, no second copy of the rows); a corpus with
-    no rows gets an empty table.
+    A corpus with no rows gets an empty table.
     """
     specs = corpus_specs(spark, tables_dir)
-    tagged = named_corpora(spark, tables_dir, specs)
-    path = fresh_dir(spark, "corpora")
-    tagged.write.partitionBy("corpus_name").parquet(path)
-    # Declared, as names like 007 would be read as numbers, and no files as no table.
-    stored = spark.read.schema(tagged.schema).parquet(path)
-    # One row per corpus: where its files landed (file names only, no data read).
-    folders = {
-        r.corpus_name: r.folder
-        for r in stored.select(
-            "corpus_name",
-            F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("folder"),
-        )
-        .distinct()
-        .collect()
-    }
-    empty = stored.select(*CORPUS_COLUMNS).limit(0)
-    for name, _ in specs:
-        if name in folders:
-            register_table(spark, name, folders[name], schema=empty.schema)
-        else:
-            replace_table(empty, name)
-    return stored.select("corpus_name", *CORPUS_COLUMNS)
+    tagged = named_corpora(spark, tables_dir, specs).select("corpus_name", *CORPUS_COLUMNS)
+    return replace_tables(tagged, "corpus_name", [name for name, _ in specs])
 
 
 def corpus_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:

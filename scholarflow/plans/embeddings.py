@@ -7,19 +7,29 @@ table that records the encoder's name and length.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarflow.encoders import DEFAULT_ENCODER, TextEncoder, check_compatible, get_encoder
+from scholarflow.encoders.store import with_text_vectors
 from scholarflow.functions.records import paper_id
 from scholarflow.functions.vectors import cosine_to_constant_batched
 from scholarflow.functions.text import clean_abstract
 from scholarflow.operators import imports, sections
 from scholarflow.operators.partitioning import spread_if_narrow
 from scholarflow.operators.search import top_hits
-from scholarflow.plans.corpus import DEFAULT_CORPUS_TABLE, DEFAULT_IMPORT_TABLE, corpus
+from scholarflow.plans.corpus import (
+    DEFAULT_CORPUS_TABLE,
+    DEFAULT_IMPORT_TABLE,
+    build_corpora_from_specs,
+    corpus,
+    corpus_specs,
+)
 from scholarflow.sinks.storage import materialize
-from scholarflow.sinks.tables import replace_table, table_identifier, table_properties
+from scholarflow.sinks.tables import replace_table, replace_tables, table_identifier, table_properties
 from scholarflow.sources.tables import read_table, read_works
 
 # Name under which the encoder is callable from SQL.
@@ -66,6 +76,32 @@ def embed_corpus(
     return store_vectors(vectors, vectors_table_name(corpus_name), encoder)
 
 
+def embed_named_corpora(spark: SparkSession, tables_dir: str, encoder_name: str = DEFAULT_ENCODER) -> DataFrame:
+    """Encode every named corpus and store '<corpus>_embed_abstracts' for each.
+
+    One vector per corpus row. A text that several corpora share, or that an
+    earlier run has encoded, is not encoded again.
+    """
+    build_corpora_from_specs(spark, tables_dir)
+    return embed_stored_corpora(spark, [name for name, _ in corpus_specs(spark, tables_dir)], get_encoder(encoder_name))
+
+
+def embed_stored_corpora(spark: SparkSession, names: Iterable[str], encoder: TextEncoder) -> DataFrame:
+    """`(corpus_name, id, embeddings)` of the corpus tables called `names`, each
+    also stored as a vectors table."""
+    names = list(dict.fromkeys(names))
+    if not names:
+        return spark.createDataFrame([], "corpus_name string, id string, embeddings array<float>")
+    tables = [
+        spark.table(table_identifier(name)).select(F.lit(name).alias("corpus_name"), F.col("uuid").alias("id"), "abstract")
+        for name in names
+    ]
+    vectors = with_text_vectors(reduce(DataFrame.unionByName, tables), encoder)
+    # Few files for each corpus, and several tasks for a large one.
+    balanced = vectors.hint("rebalance", F.col("corpus_name"))
+    return replace_tables(balanced, "corpus_name", names, vectors_table_name, encoder.properties())
+
+
 def embed_csv_corpus(
     spark: SparkSession,
     tables_dir: str,

@@ -45,6 +45,12 @@ def completed_batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return _record(spark, f"{out_dir}/{_CONTENTS}", "batch string, content string")
 
 
+def works_version(spark: SparkSession, out_dir: str) -> str:
+    """Changes whenever the works table under `out_dir` is made from other records."""
+    batch = F.xxhash64(BATCH_COLUMN, "content").cast("decimal(20,0)")
+    return str(completed_batches(spark, out_dir).agg(F.sum(batch)).first()[0])
+
+
 def written_batches(spark: SparkSession, out_dir: str) -> DataFrame | None:
     """`(batch, content)` of every batch folder under `out_dir` as last written,
     by runs that finished or not; None if there is none."""
@@ -160,11 +166,15 @@ def ingest_works(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest(spark, read_item_table(spark, items_path), out_dir)
 
 
+def wide_works_dir(spark: SparkSession, tables_dir: str) -> str:
+    """The works folder that `ingest_works_wide_authors` writes."""
+    return stable_state_dir(spark, "ingest_works_wide", table_path(tables_dir, "works_raw")) + "/works"
+
+
 def ingest_works_wide_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest with four author slots flattened into columns."""
-    items_path = table_path(tables_dir, "works_raw")
-    out_dir = stable_state_dir(spark, "ingest_works_wide", items_path) + "/works"
-    return ingest(spark, read_item_table(spark, items_path), out_dir, wide_authors=True)
+    items = read_item_table(spark, table_path(tables_dir, "works_raw"))
+    return ingest(spark, items, wide_works_dir(spark, tables_dir), wide_authors=True)
 
 
 def shard_batches(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scholarflow.sinks.storage import remove_at_exit
+from scholarflow.sinks.storage import fresh_dir, remove_at_exit
 
 # Folders of the table versions that this run has written, by table name.
 _versions: dict[str, str] = {}
@@ -63,6 +65,37 @@ def replace_table(df: DataFrame, name: str, properties: dict[str, str] | None =
     return table
 
 
+def replace_tables(
+    rows: DataFrame,
+    key: str,
+    names: Iterable[str],
+    table_name: Callable[[str], str] = str,
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """Store the rows of each value of `key` as a table of their own, in one write.
+
+    The rows are written once, partitioned by `key`, to shared storage. Each table
+    is then registered over its own partition folder (a catalog operation, no
+    second copy of the rows), under `table_name(value)`. A value of `names`
+    without rows gets an empty table. Returns all stored rows.
+    """
+    spark = rows.sparkSession
+    path = fresh_dir(spark, "corpora")
+    rows.write.partitionBy(key).parquet(path)
+    # Declared, as names like 007 would be read as numbers, and no files as no table.
+    stored = spark.read.schema(rows.schema).parquet(path)
+    # One row per table: where its files landed (file names only, no data read).
+    folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "").alias("folder")
+    folders = {row[0]: row.folder for row in stored.select(key, folder).distinct().collect()}
+    empty = stored.drop(key).limit(0)
+    for name in names:
+        if name in folders:
+            register_table(spark, table_name(name), folders[name], schema=empty.schema, properties=properties)
+        else:
+            replace_table(empty, table_name(name), properties=properties)
+    return stored.select(*rows.columns)
+
+
 def register_table(
     spark,
     name: str,
