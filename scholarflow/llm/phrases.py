@@ -38,6 +38,8 @@ _FILTER_BITS = 1 << 26
 _IN_PAIR = np.uint64(0x5851F42D4C957F2D)
 #: Words that a task merges at once, besides the rest of the text it is in.
 _CHUNK_WORDS = 1 << 21
+#: Entries that a task holds to add up those of all its texts.
+_HELD_ENTRIES = 1 << 22
 
 #: A-Z in lower case, tabs as spaces, and all that ends a piece as a line feed.
 _PLAIN = bytes.maketrans(
@@ -165,14 +167,44 @@ def stripes(docs: DataFrame, least: int, lang_col: str = "lang", text_col: str =
                 yield _entries(lang, length, heads, tails, n)
                 prefixes = [b"%b %b" % pair if pair[0] else pair[1] for pair in zip(heads, tails)]
 
+    def added_up(batches):
+        return _sums(merged(batches), _HELD_ENTRIES)
+
     return (
-        texts.mapInArrow(merged, "lang string, length int, prefix binary, next binary, n long")
+        texts.mapInArrow(added_up, "lang string, length int, prefix binary, next binary, n long")
         .groupBy("lang", "length", F.col("prefix").cast("string"), F.col("next").cast("string"))
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= least)
     )
 
 
+def _sums(batches: Iterator[pa.RecordBatch], held_rows: int) -> Iterator[pa.RecordBatch]:
+    """The entries of `batches`, equal ones added up; those that remain leave
+    whenever they fill more than half of `held_rows`."""
+
+    def added(held: list[pa.RecordBatch]) -> pa.Table:
+        keys = ["lang", "length", "prefix", "next"]
+        sums = pa.Table.from_batches(held).group_by(keys, use_threads=False).aggregate([("n", "sum")])
+        return sums.select([*keys, "n_sum"]).rename_columns([*keys, "n"])
+
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= held_rows:
+            held = added(held).to_batches()
+            rows = sum(b.num_rows for b in held)
+            if 2 * rows > held_rows:
+                yield from (part for b in held for part in _parts(b))
+                held, rows = [], 0
+    if held:
+        yield from (part for b in added(held).to_batches() for part in _parts(b))
+
+
+def _parts(batch: pa.RecordBatch, rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def _entries(lang: str, length: int, prefixes: list, words: list, n) -> pa.RecordBatch:
     columns = [
         pa.array([lang] * len(words), pa.string()),
