@@ -47,7 +47,6 @@ def best_phrases(rows, top: int, least: int) -> list[tuple]:
 @pytest.mark.parametrize("least, top", [(3, 50), (30, 2000), (3, 5)])
 def test_phrases_equal_a_plain_count(spark, odd_texts, monkeypatch, least, top):
     monkeypatch.setattr(phrases, "_CHUNK_WORDS", 500)  # so that texts fall into many chunks
-    monkeypatch.setattr(phrases, "_HELD_ENTRIES", 300)
     rng = random.Random(4)
     words = ["New", "york", "café", "the", "of", "a b", "x,", "end.\n", "\tCITY", "日本"]
     texts = [" ".join(rng.choices(words, (9, 9, 3, 5, 5, 2, 2, 1, 4, 2), k=rng.randint(0, 90))) for _ in range(150)]
