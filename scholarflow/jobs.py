@@ -36,6 +36,7 @@ JOBS: dict[str, Job] = {
     "corpus_year_counts": corpus.corpus_year_counts,
     "corpus_citation_leaders": corpus.corpus_citation_leaders,
     "current_corpus": corpus.current_corpus,
+    "completed_corpus": corpus.completed_corpus,
     "corpus_changes": corpus.corpus_changes,
     "screening_list": corpus.screening_list,
     "keyword_suggestions": corpus.keyword_suggestions,
@@ -87,6 +88,7 @@ JOBS: dict[str, Job] = {
     "fulltext_coverage": fulltext.fulltext_coverage,
     "orphan_fulltext_files": fulltext.orphan_fulltext_files,
     "hits_with_fulltext": fulltext.hits_with_fulltext,
+    "fulltext_missed_papers": fulltext.fulltext_missed_papers,
     "split_sections": fulltext.split_sections,
     "methods_sections": fulltext.methods_sections,
     # streams

@@ -10,10 +10,14 @@ here reads file contents.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scholarflow.functions.records import paper_id
+from scholarflow.functions.text import matches_all
+from scholarflow.operators.corpus import JOURNAL_ARTICLE, eligible_article
 
 PDF_SUFFIX = ".pdf"
 
@@ -83,3 +87,29 @@ def with_stored_file(papers: DataFrame, listing: DataFrame, key: str = "uuid") -
     """Rows of `papers` whose `key` has a stored file."""
     ids = stored_ids(listing).withColumnRenamed("uuid", key)
     return papers.join(ids, key, "left_semi")
+
+
+def missed_papers(works: DataFrame, texts: DataFrame, keywords: Iterable[str] | str | None) -> DataFrame:
+    """Articles whose full text matches every keyword, but whose record doesn't
+    put them in the keyword corpus, with the number of such texts.
+
+    One row per DOI. `texts` holds `(path, html)`; markup counts as text. Works
+    are reduced to one row per DOI before they are moved, and so are the texts.
+    """
+    found = (
+        texts.filter(F.col("path").endswith(PDF_SUFFIX) & matches_all("html", keywords))
+        .groupBy(file_stem("path").alias("uuid"))
+        .agg(F.count(F.lit(1)).alias("files"))
+    )
+    papers = (
+        works.filter(F.col("doi").isNotNull())
+        .groupBy("doi")
+        .agg(
+            F.max(F.col("type") == JOURNAL_ARTICLE).alias("_article"),
+            F.max(F.coalesce(eligible_article(works) & matches_all("abstract", keywords), F.lit(False))).alias("_selected"),
+            F.max(F.col("abstract").isNotNull()).alias("has_abstract"),
+        )
+        .filter("_article AND NOT _selected")
+        .withColumn("uuid", paper_id("doi"))
+    )
+    return papers.join(found, "uuid").select("doi", "uuid", "files", "has_abstract")

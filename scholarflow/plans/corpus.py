@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scholarflow.functions.records import family_given, first_element, publication_year
-from scholarflow.operators import changes, hygiene, imports, overlap, screening, words
+from scholarflow.operators import changes, completion, hygiene, imports, overlap, screening, words
 from scholarflow.operators.corpus import CORPUS_COLUMNS, DEFAULT_KEYWORDS, select_corpora, select_corpus
 from scholarflow.operators.works import standardize_headers
 from scholarflow.plans.works import read_ingested
@@ -205,6 +205,15 @@ def current_corpus(
     return select_corpus(hygiene.current_records(read_works(spark, tables_dir)), keywords)
 
 
+def completed_corpus(
+    spark: SparkSession, tables_dir: str, keywords: Iterable[str] | None = DEFAULT_KEYWORDS
+) -> DataFrame:
+    """The keyword corpus, with abstracts that the dump lacks filled in from other
+    records of the same paper or from the exported list."""
+    export = read_table(spark, tables_dir, "external_papers")
+    return completion.completed_corpus(read_works(spark, tables_dir), export, keywords)
+
+
 def screening_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyword corpus and the exported list as one list of distinct papers."""
     return screening.screening_list(corpus(spark, tables_dir), read_table(spark, tables_dir, "external_papers"))

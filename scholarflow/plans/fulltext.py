@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarflow.operators import fulltext, sections
+from scholarflow.operators.corpus import DEFAULT_KEYWORDS
 from scholarflow.operators.search import top_hits
 from scholarflow.plans.corpus import corpus
 from scholarflow.plans.search import DEFAULT_QUESTION_ID, stored_question_vector
@@ -37,6 +40,13 @@ def orphan_fulltext_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fulltext.orphan_files(_listing(spark, tables_dir), read_works(spark, tables_dir))
 
 
+def fulltext_missed_papers(
+    spark: SparkSession, tables_dir: str, keywords: Iterable[str] | None = DEFAULT_KEYWORDS
+) -> DataFrame:
+    """Articles that the keyword corpus lacks though their full text matches."""
+    return fulltext.missed_papers(read_works(spark, tables_dir), read_table(spark, tables_dir, "fulltext_html"), keywords)
+
+
 def hits_with_fulltext(
     spark: SparkSession, tables_dir: str, question_id: int = DEFAULT_QUESTION_ID, k: int = 59
 ) -> DataFrame:

@@ -7,6 +7,8 @@ another. Columns are matched by name and a missing column reads as null.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,12 +31,34 @@ def read_parquet_by_name(spark: SparkSession, *paths: str) -> DataFrame:
     written as int against string), files are grouped by schema, each group is
     read on its own, cast to a common type and appended by name.
     """
+    merged = _merged(spark, list(paths))
+    return _read_by_schema_groups(spark, list(paths)) if merged is None else merged
+
+
+def _merged(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    """The files read with Spark's merged schema, or None if their types conflict."""
     try:
         return spark.read.option("mergeSchema", "true").parquet(*paths)
     except Exception as err:  # Spark raises different classes across versions
         if "merge" not in str(err).lower() and "incompatible" not in str(err).lower():
             raise
-    return _read_by_schema_groups(spark, list(paths))
+        return None
+
+
+def _mergeable_groups(spark: SparkSession, files: list[str]) -> Iterator[tuple[T.StructType, list[str]]]:
+    """Consecutive files whose schemas merge, with the merged schema.
+
+    Spark reads the footers of each group in its tasks. Files that one run wrote
+    lie together, so a folder is halved only around the places where types change.
+    """
+    # One file alone can't conflict: what is wrong with it is for the caller to see.
+    merged = _merged(spark, files) if len(files) > 1 else spark.read.parquet(*files)
+    if merged is not None:
+        yield merged.schema, files
+    else:
+        middle = len(files) // 2
+        yield from _mergeable_groups(spark, files[:middle])
+        yield from _mergeable_groups(spark, files[middle:])
 
 
 def _list_parquet_files(spark: SparkSession, paths: list[str]) -> list[str]:
@@ -71,11 +95,9 @@ def _read_by_schema_groups(spark: SparkSession, paths: list[str]) -> DataFrame:
         raise FileNotFoundError(f"no Parquet files under {paths}")
     groups: dict[str, list[str]] = {}
     schemas: dict[str, T.StructType] = {}
-    for f in files:
-        # Reading a schema touches only the file footer.
-        schema = spark.read.parquet(f).schema
+    for schema, group in _mergeable_groups(spark, files):
         key = schema.json()
-        groups.setdefault(key, []).append(f)
+        groups.setdefault(key, []).extend(group)
         schemas[key] = schema
 
     target: dict[str, T.DataType] = {}
@@ -92,7 +114,7 @@ def _read_by_schema_groups(spark: SparkSession, paths: list[str]) -> DataFrame:
     # an integral year read as double keeps its value.
     result = None
     for key, group in groups.items():
-        part = spark.read.parquet(*group)
+        part = spark.read.schema(schemas[key]).parquet(*group)
         part = part.select(
             *[
                 (F.col(name).cast(target[name]) if name in part.columns else F.lit(None).cast(target[name])).alias(name)

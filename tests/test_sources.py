@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.operators.authors import author_rows, pivot_authors, widen_authors
 from scholarflow.operators.works import standardize_headers
+from scholarflow.sources import parquet
 from scholarflow.sources.files import list_files
 from scholarflow.sources.parquet import read_parquet_by_name
 
@@ -25,6 +26,20 @@ def test_parquet_files_that_drift_read_by_name(spark):
     assert rows["b"].note == "text" and rows["a"].note is None
 
 
+def test_drifting_folder_is_halved_only_where_types_change(spark):
+    folder = tempfile.mkdtemp(prefix="drift-")
+    for i in range(16):
+        year = pa.array([i], pa.int64() if i < 11 else pa.float64())
+        extra = {"note": ["n"]} if i % 2 else {}
+        pq.write_table(pa.table({"year": year, **extra}), os.path.join(folder, f"{i:02d}.parquet"))
+    files = sorted(os.path.join(folder, name) for name in os.listdir(folder))
+    groups = list(parquet._mergeable_groups(spark, files))
+    assert [file for _, group in groups for file in group] == files
+    assert len(groups) <= 5
+    rows = read_parquet_by_name(spark, folder).orderBy("year").collect()
+    assert [(r.year, r.note) for r in rows] == [(i, "n" if i % 2 else None) for i in range(16)]
+
+
 def test_file_listing_reads_no_contents(spark):
     root = tempfile.mkdtemp(prefix="store-")
     os.makedirs(os.path.join(root, "vol0", "ab"))
