@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from scholarflow.functions.records import shard_number
 from scholarflow.operators.positions import with_positions
-from scholarflow.sinks.parquet import ROWS_PER_FILE
+from scholarflow.sinks.parquet import ROWS_PER_FILE, ROWS_PER_ROW_GROUP
 
 # Records a dump file is expected to hold, which with the rows per output
 # file sets how many dump files go into one output batch.
@@ -93,18 +93,18 @@ def batch_contents(batches: DataFrame) -> DataFrame:
     return batches.groupBy("batch").agg(F.sum(file).cast("string").alias("content"))
 
 
-def attach_batches(items: DataFrame, batches: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def attach_batches(items: DataFrame, batches: DataFrame, rows_per_slot: int = ROWS_PER_ROW_GROUP) -> DataFrame:
     """Add each item's `batch` and a `file_slot` within the batch.
 
-    A batch whose records exceed `rows_per_file` is spread over several
-    slots, one output file each, so a dump file or batch holding a large
-    share of all rows is written by several tasks instead of one. The slot is
-    a hash of the item's position, so it is the same on every rerun.
+    A slot holds about `rows_per_slot` records of its batch, one row group by
+    default, so what one task writes doesn't grow with a dump file or batch. The
+    slot is a hash of the item's position, so it is the same on every rerun.
+    `batches` has one row for each dump file and is sent to every task.
     """
     per_batch = batches.groupBy("batch").agg(
-        F.ceil(F.sum("records") / F.lit(rows_per_file)).cast("int").alias("_files")
+        F.ceil(F.sum("records") / F.lit(rows_per_slot)).cast("int").alias("_slots")
     )
     mapping = batches.select(F.col("shard").alias("_shard"), "batch").join(per_batch, "batch")
-    slot = F.pmod(F.xxhash64("shard", "item"), F.greatest(F.col("_files"), F.lit(1))).cast("int")
-    joined = items.join(mapping, F.col("shard").eqNullSafe(F.col("_shard")), "left")
-    return joined.withColumn("file_slot", slot).drop("_files", "_shard")
+    slot = F.pmod(F.xxhash64("shard", "item"), F.greatest(F.col("_slots"), F.lit(1))).cast("int")
+    joined = items.join(F.broadcast(mapping), F.col("shard").eqNullSafe(F.col("_shard")), "left")
+    return joined.withColumn("file_slot", slot).drop("_slots", "_shard")

@@ -122,7 +122,7 @@ def ingest(
         names = [row.shard for row in members.select("shard").collect()]
         named = F.col("shard").isin([name for name in names if name is not None])
         chosen = named | F.col("shard").isNull() if None in names else named
-        rows = attach_batches(items.filter(chosen), members, rows_per_file=rows_per_file)
+        rows = attach_batches(items.filter(chosen), members, rows_per_slot=rows_per_row_group)
         write_sized_parquet(
             shaped(rows).select(*columns, BATCH_COLUMN, "file_slot"),
             out_dir,

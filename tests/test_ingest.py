@@ -7,7 +7,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
-from scholarflow.operators.ingest import shard_batches
+from scholarflow.operators.ingest import attach_batches, shard_batches
 from scholarflow.sinks.parquet import write_sized_parquet
 from scholarflow.operators.works import flatten_works
 from scholarflow.plans import works
@@ -199,6 +199,12 @@ def test_hot_dump_file_is_written_by_several_tasks(spark):
     assert sum(sizes) == 401 and max(sizes) <= 50 and len(files) >= 8
 
 
+def test_slots_follow_the_records_of_a_batch(spark):
+    items = spark.range(300).selectExpr("'7.json.gz' AS shard", "CAST(id AS int) AS item")
+    batches = spark.createDataFrame([("7.json.gz", 250_000, "7_7")], "shard string, records bigint, batch string")
+    assert attach_batches(items, batches).select("file_slot").distinct().count() == 3
+
+
 def test_ingest_dumps_end_to_end(spark):
     from scholarflow.plans.works import ingest_dumps
 
