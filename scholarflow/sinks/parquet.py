@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Output sizing: rows per Parquet file and rows per row group.
 ROWS_PER_FILE = 1_000_000
@@ -20,14 +21,15 @@ def write_sized_parquet(
     """Write Parquet with capped rows per file and per row group.
 
     With `partition_by`, rows are first clustered by that column (and by
-    `spread_by` within it, when given) so each partition folder gets few, full
-    files, and only the partitions present in `df` are replaced: rerunning
-    after a stop rewrites the interrupted partitions and leaves the completed
-    ones as they are.
+    `spread_by` within it, when given) so each partition folder gets few files.
+    Adaptive execution then joins small clusters and divides large ones, so a
+    task sorts and writes a bounded share. Only the partitions present in `df`
+    are replaced: rerunning after a stop rewrites the interrupted partitions and
+    leaves the completed ones as they are.
     """
     if partition_by:
         keys = [partition_by] + ([spread_by] if spread_by else [])
-        writer_df = df.repartition(*keys)
+        writer_df = df.hint("rebalance", *[F.col(key) for key in keys])
         if spread_by:
             writer_df = writer_df.drop(spread_by)
     else:

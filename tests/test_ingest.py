@@ -205,6 +205,20 @@ def test_slots_follow_the_records_of_a_batch(spark):
     assert attach_batches(items, batches).select("file_slot").distinct().count() == 3
 
 
+def test_a_batch_below_the_file_limit_is_written_by_several_tasks(spark):
+    # Long texts that don't compress, so that tasks are worth their while.
+    items = spark.range(4000).selectExpr(
+        "'7.json.gz' AS shard",
+        "CAST(id AS int) AS item",
+        "CONCAT('10.5555/', id) AS doi",
+        "ARRAY_JOIN(TRANSFORM(SEQUENCE(1, 60), i -> SHA2(CONCAT(id, '.', i), 256)), ' ') AS abstract",
+    )
+    out = tempfile.mkdtemp(prefix="ingest-wide-") + "/works"
+    assert ingest(spark, items, out, rows_per_row_group=500).count() == 4000
+    sizes = [pq.ParquetFile(f).metadata.num_rows for f in glob.glob(out + "/batch=7_7/*.parquet")]
+    assert sum(sizes) == 4000 and max(sizes) < 3000
+
+
 def test_ingest_dumps_end_to_end(spark):
     from scholarflow.plans.works import ingest_dumps
 
