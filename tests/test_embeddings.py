@@ -1,8 +1,12 @@
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from scholarflow.encoders import TextEncoder, check_compatible, get_encoder
+from scholarflow.encoders.hashing import hashing_encoder
 from scholarflow.plans import corpus as corpus_plans
 from scholarflow.plans import embeddings
 from scholarflow.sinks.tables import table_properties
@@ -177,3 +181,16 @@ def test_search_encodes_only_what_the_stored_vectors_lack(spark, sf01):
     assert embeddings.search_sections(spark, sf01, k=8, encoder_name=name, vectors_table="half_sections").collect() == want
     with pytest.raises(ValueError):
         embeddings.search_by_text(spark, sf01, encoder_name="hashing-32", vectors_table="half_vectors")
+
+
+def test_encoder_holds_few_texts_at_once():
+    texts = pd.Series(["rain and rivers " * 20] * 2000)
+    encode = hashing_encoder().udf().func
+    tracemalloc.start()
+    try:
+        rows = sum(len(part) for part in encode(iter([texts])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    # Less than all vectors in double precision.
+    assert rows == 2000 and peak < 2000 * 768 * 8
