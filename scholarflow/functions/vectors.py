@@ -21,6 +21,10 @@ from scholarflow.functions.columns import as_column
 
 _INF = float("inf")
 
+# Vectors of an Arrow batch that are scored together: a worker holds copies of
+# these in double precision, not of the whole batch.
+SCORED_AT_ONCE = 512
+
 
 def _as_vector(v) -> Column:
     if isinstance(v, (list, tuple)):
@@ -118,30 +122,35 @@ def cosine_to_constant_batched(v, query: Sequence[float]) -> Column:
     (or query), an error for a vector of another length.
     """
     q = np.asarray([float(x) for x in query], dtype=np.float64)
-    qn = float(np.sqrt(q @ q)) if len(q) else 0.0
-    q_ok = len(q) > 0 and bool(np.isfinite(q).all()) and qn > 0 and math.isfinite(qn)
-    dim = len(q)
 
     @F.pandas_udf("double")
     def score(vectors: pd.Series) -> pd.Series:
-        out = np.full(len(vectors), np.nan)
-        mask = np.zeros(len(vectors), dtype=bool)
-        present = vectors.notna().to_numpy()
-        idx = np.flatnonzero(present)
-        if q_ok and len(idx):
-            rows = vectors.to_numpy()[idx]
-            lengths = np.fromiter((len(r) for r in rows), dtype=np.int64, count=len(rows))
-            if (lengths != dim).any():
-                raise ValueError("cosine_similarity: vectors differ in length")
-            m = np.stack(rows).astype(np.float64).reshape(len(rows), dim)
-            norms = np.sqrt(np.einsum("ij,ij->i", m, m))
-            ok = np.isfinite(m).all(axis=1) & (norms > 0) & np.isfinite(norms)
-            sel = idx[ok]
-            # Summed row by row in one order, so equal vectors score equally.
-            out[sel] = (m[ok] * q).sum(axis=1) / (qn * norms[ok])
-            mask[sel] = True
-        result = pd.Series(np.where(mask, out, 0.0), dtype="Float64")
-        result[~mask] = pd.NA
-        return result
+        return cosines(vectors, q)
 
     return score(as_column(v) if not isinstance(v, (list, tuple)) else _as_vector(v))
+
+
+def cosines(vectors: pd.Series, q: np.ndarray) -> pd.Series:
+    """Cosine of each vector with `q`, as `cosine_to_constant_batched` states it."""
+    qn = float(np.sqrt(q @ q)) if len(q) else 0.0
+    q_ok = len(q) > 0 and bool(np.isfinite(q).all()) and qn > 0 and math.isfinite(qn)
+    out = np.full(len(vectors), np.nan)
+    mask = np.zeros(len(vectors), dtype=bool)
+    present = np.flatnonzero(vectors.notna().to_numpy()) if q_ok else []
+    values = vectors.to_numpy()
+    for start in range(0, len(present), SCORED_AT_ONCE):
+        idx = present[start : start + SCORED_AT_ONCE]
+        rows = values[idx]
+        lengths = np.fromiter((len(r) for r in rows), dtype=np.int64, count=len(rows))
+        if (lengths != len(q)).any():
+            raise ValueError("cosine_similarity: vectors differ in length")
+        m = np.stack(rows).astype(np.float64).reshape(len(rows), len(q))
+        norms = np.sqrt(np.einsum("ij,ij->i", m, m))
+        ok = np.isfinite(m).all(axis=1) & (norms > 0) & np.isfinite(norms)
+        sel = idx[ok]
+        # Summed row by row in one order, so equal vectors score equally.
+        out[sel] = (m[ok] * q).sum(axis=1) / (qn * norms[ok])
+        mask[sel] = True
+    result = pd.Series(np.where(mask, out, 0.0), dtype="Float64")
+    result[~mask] = pd.NA
+    return result

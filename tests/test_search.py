@@ -1,8 +1,11 @@
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from scholarflow.functions.vectors import cosine_similarity
+from scholarflow.functions.vectors import cosine_similarity, cosines
 from scholarflow.operators.neighbors import nearest_neighbors
 from scholarflow.operators.search import batch_top_hits
 
@@ -128,3 +131,18 @@ def test_block_top_k_with_repeated_candidates_across_blocks(spark):
         assert [m[1] for m in mine] == [key for key, _ in want]
         for (_, _, s), (_, w) in zip(mine, want):
             assert (s is None and w is None) or s == pytest.approx(w, abs=1e-12)
+
+
+def test_scoring_copies_few_vectors_at_once():
+    matrix = np.random.default_rng(1).normal(size=(5000, 768)).astype(np.float32)
+    vectors, query = pd.Series(list(matrix)), np.ones(768)
+    tracemalloc.start()
+    try:
+        scores = cosines(vectors, query)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    expected = matrix.astype(float) @ query / np.linalg.norm(matrix.astype(float), axis=1) / np.linalg.norm(query)
+    assert np.allclose(scores.to_numpy(float), expected)
+    # Less than the vectors themselves take.
+    assert peak < matrix.nbytes
