@@ -16,6 +16,7 @@ are encoded whole; an empty table gives no rows.
 from __future__ import annotations
 
 import hashlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,12 @@ class PrefixTrie:
 
     def _last_token(self, word: bytes, end: int, last: list[bytes]) -> bytes:
         ids, endings, stay = self._ids, self._endings, self._stay
+        # Often the token that ended one byte earlier grows by this byte.
+        token = last[end - 1] + word[end - 1 : end]
+        if token in ids:
+            before = last[end - len(token)]
+            if not before or stay.get((before, token)):
+                return token
         tokens = []
         for start in range(end - 1, -1, -1):
             token = word[start:end]
@@ -113,8 +120,9 @@ def trie_codec(vocabulary: Vocabulary) -> WordCodec:
             [word.encode()] if word[0] == " " and word[1:].isalpha() else [part.encode() for part in split(word)]
             for word in words
         ]
-        ids = trie.encode({part for each in parts for part in each})
-        return [np.array([i for part in each for i in ids[part]], "<u4").tobytes() for each in parts]
+        found = trie.encode({part for each in parts for part in each})
+        ids = {part: array("I", tokens).tobytes() for part, tokens in found.items()}
+        return [b"".join([ids[part] for part in each]) for each in parts]
 
     return WordCodec(vocabulary.specials, encode_words)
 
@@ -125,7 +133,8 @@ class Decoder:
     def __init__(self, vocabulary: Vocabulary):
         spelled = {i: token for token, i in vocabulary.ids.items()}
         spelled |= {i: token.encode() for token, i in vocabulary.specials.items()}
-        self._bytes = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
+        self.size = max(spelled) + 1
+        self._bytes = [spelled.get(i, b"") for i in range(self.size)]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self._bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -171,12 +180,13 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id",
 
     def digests(batches):
         codec, decoder = trie_codec(vocabulary), Decoder(vocabulary)
+        decimal = [str(i) for i in range(decoder.size)].__getitem__
         for batch in batches:
             found = []
             for texts in in_groups(batch.column(1).to_pylist()):
                 for raw in codec.encode(texts):
                     ids = np.frombuffer(raw, "<u4").tolist()
-                    decimals = ",".join(map(str, ids)).encode()
+                    decimals = ",".join(map(decimal, ids)).encode()
                     found.append((len(ids), _sha256(decimals), _sha256(decoder.decode(ids).encode())))
             columns = list(zip(*found)) or [()] * 3
             types = (pa.int64(), pa.string(), pa.string())
