@@ -1,18 +1,22 @@
 """Phrases whose words keep company, mined from stripes.
 
 A stripe belongs to a prefix of up to three words and counts the words that
-follow it. Stripes of a task's texts are merged where they arise, then those of
-all tasks entry by entry, and every figure comes from them: the count of a
+follow it, and every figure comes from the stripes' entries: the count of a
 phrase is its entry, the counts of its parts are entries too, and the largest
 entries around a phrase tell whether it mostly belongs to a longer one.
 A stripe travels as its entries, so a prefix followed by very many words is
 never gathered in one task.
 
-Most phrases are rare, and none is more common than a part of it. For each
-length, one reading of the texts therefore counts hashes of the phrases whose
-parts are all common, and marks the common ones in a filter of fixed size. The
-last reading makes stripes of marked phrases only. Coinciding hashes let more
-phrases through, never fewer, and their exact counts then leave them out.
+Most phrases are rare, and none is more common than a part of it. The texts are
+read once for each length, and only phrases whose parts are all common are
+counted: common words are numbered, and a filter of fixed size marks the common
+phrases of the lengths before. A filter that marks too many lets more phrases
+through, never fewer, and their counts then leave them out. Phrases are counted
+as the numbers of their words and spelled out only once they are known to be
+common, so that each is spelled once and not by every task that meets it.
+
+The numbered words go to every task: those that occur `least` times, so far
+fewer than the texts have.
 
 Cases: null texts are empty; rows without a language share the name `und`;
 phrases end where a piece ends; repeated rows count as often as they occur;
@@ -26,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,10 +38,10 @@ from scholarflow.llm.common import saved
 
 LONGEST = 4
 _FILTER_BITS = 1 << 26
-#: Turns a word's hash into the one that marks it as part of a common pair.
-_IN_PAIR = np.uint64(0x5851F42D4C957F2D)
 #: Words that a task merges at once, besides the rest of the text it is in.
 _CHUNK_WORDS = 1 << 21
+#: Counts that a task hands over at once, so that few wait in memory.
+_BATCH_ROWS = 1 << 16
 
 #: A-Z in lower case, tabs as spaces, and all that ends a piece as a line feed.
 _PLAIN = bytes.maketrans(
@@ -79,109 +83,159 @@ def _chunks(batches) -> Iterator[tuple[str, list[bytes], np.ndarray]]:
     yield from closed()
 
 
-def _common_parts(
-    lang: str, words: list[bytes], text: np.ndarray, bits: np.ndarray, longest: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length from 1 to `longest`: a hash of the phrase that begins at each
-    place, and whether it lies in one piece and its shorter parts are all marked."""
-    seed = xxhash.xxh32_intdigest(lang)
-    own = np.fromiter((xxhash.xxh64_intdigest(word, seed) for word in words), np.uint64, len(words))
-    hashes, whole = own[text], text > 0
-    yield hashes, whole
-    for length in range(2, longest + 1):
-        whole = whole & _marked(bits, hashes)
-        hashes = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-        hashes = hashes[:-1] + own[text[length - 1 :]]
-        whole = whole[:-1] & whole[1:]
-        yield hashes, whole
+class _CommonWords:
+    """Numbers from 1 on for the common words of all languages; 0 is no such word."""
 
+    def __init__(self, counts: DataFrame):
+        table = counts.select("lang", F.col("next").cast("binary").alias("word")).toArrow().sort_by("lang")
+        self.langs, self.words = table["lang"].combine_chunks(), table["word"].combine_chunks()
+        sizes = table.group_by("lang", use_threads=False).aggregate([([], "count_all")]).to_pydict()
+        ends = np.cumsum(sizes["count_all"], dtype=np.int64).tolist()
+        self.spans = dict(zip(sizes["lang"], zip([0, *ends], ends)))
 
-def _common_hashes(texts: DataFrame, bits: np.ndarray, length: int, least: int) -> np.ndarray:
-    """`bits` with a bit for each hash of a phrase of this length that occurs
-    `least` times, and one for each word that the common pairs are made of."""
+    def numbers(self, lang: str, words: list[bytes]) -> np.ndarray:
+        start, end = self.spans.get(lang, (0, 0))
+        found = pc.index_in(pa.array(words, pa.binary()), value_set=self.words[start:end])
+        places = found.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64)
+        return np.where(places < 0, 0, places + start + 1)
 
-    def counted(batches):
-        for lang, words, text in _chunks(batches):
-            parts = list(_common_parts(lang, words, text, bits, length))
-            hashes, whole = parts[-1]
-            found, n = np.unique(hashes[whole], return_counts=True)
-            if length == 3:
-                (own, _), (pairs, together) = parts[:2]
-                at = np.flatnonzero(together & _marked(bits, pairs))
-                used = np.unique(own[np.r_[at, at + 1]]) ^ _IN_PAIR
-                found, n = np.r_[found, used], np.r_[n, np.full(len(used), least)]
-            yield pa.record_batch([pa.array(found.view(np.int64)), pa.array(n)], names=["hash", "n"])
-
-    place = F.pmod("hash", F.lit(_FILTER_BITS))
-    common = (
-        texts.mapInArrow(counted, "hash long, n long")
-        .groupBy("hash")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= least)
-        .select(F.shiftright(place, 6).alias("block"), (place % 64).cast("int").alias("bit"))
+    def spelled(self, numbers: np.ndarray) -> pa.Array:
+        return self.words.take(pa.array(numbers - 1))
+
+
+def _phrases(text: np.ndarray, at: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The phrases of 2 to 4 numbered words that begin at these places, each as
+    two numbers: its first two words, and the rest."""
+    first = text[at] << 32 | text[at + 1]
+    if length == 2:
+        return first, np.zeros_like(first)
+    return first, text[at + 2] if length == 3 else text[at + 2] << 32 | text[at + 3]
+
+
+def _counted(first: np.ndarray, rest: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """(first, rest, n) of the distinct phrases, in small batches."""
+    order = np.lexsort((first, rest))
+    first, rest = first[order], rest[order]
+    new = np.r_[True, (first[1:] != first[:-1]) | (rest[1:] != rest[:-1])][: len(first)]
+    starts = np.flatnonzero(new)
+    n = np.diff(np.r_[starts, len(first)])
+    yield from pa.table({"first": first[starts], "rest": rest[starts], "n": n}).to_batches(max_chunksize=_BATCH_ROWS)
+
+
+def _places(first: np.ndarray, rest: np.ndarray, size: int) -> np.ndarray:
+    """Where a filter of `size` bits, a power of two, marks these phrases."""
+    mixed = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + rest.view(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x5851F42D4C957F2D)
+    return mixed >> np.uint64(32) & np.uint64(size - 1)
+
+
+def _marked(bits: np.ndarray, first: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    place = _places(first, rest, 64 * len(bits))
+    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _with_marks(bits: np.ndarray, counts: DataFrame) -> np.ndarray:
+    """`bits` with a bit for each of the phrases in `counts`."""
+    size = 64 * len(bits)
+
+    def placed(batches):
+        for batch in batches:
+            place = _places(batch["first"].to_numpy(), batch["rest"].to_numpy(), size)
+            yield pa.record_batch([pa.array(place.view(np.int64))], names=["place"])
+
+    marks = (
+        counts.select("first", "rest")
+        .mapInArrow(placed, "place long")
+        .select(F.shiftright("place", 6).alias("block"), (F.col("place") % 64).cast("int").alias("bit"))
         .groupBy("block")
         .agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
         .toArrow()
     )
     marked = bits.copy()
-    marked[common["block"].to_numpy()] |= common["bits"].to_numpy().view(np.uint64)
+    marked[marks["block"].to_numpy()] |= marks["bits"].to_numpy().view(np.uint64)
     return marked
 
 
-def _marked(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    place = hashes & np.uint64(_FILTER_BITS - 1)
-    return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
+def _word_counts(texts: DataFrame, least: int) -> DataFrame:
+    """(lang, length, prefix, next, n) of single words, and of all words together."""
 
+    def counted(batches):
+        for lang, words, text in _chunks(batches):
+            n = np.bincount(text, minlength=len(words))
+            n[0] = np.count_nonzero(text)
+            langs = pa.array([lang] * len(words), pa.string())
+            columns = [langs, pa.array([b"", *words[1:]], pa.binary()), pa.array(n)]
+            yield pa.record_batch(columns, names=["lang", "next", "n"])
 
-def stripes(docs: DataFrame, least: int, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
-    """(lang, length, prefix, next, n): the entries of all stripes that occur
-    `least` times, by language; single words only if a common pair holds them. `length` counts the words of prefix
-    and next; the prefix of length 1 is empty. One entry of length 0 for each language
-    counts all its words."""
-    texts = docs.select(
-        F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
-        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
+    return (
+        texts.mapInArrow(counted, "lang string, next binary, n long")
+        .groupBy("lang", F.col("next").cast("string").alias("next"))
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= least)
+        .select("lang", F.expr("IF(next = '', 0, 1)").alias("length"), F.lit("").alias("prefix"), "next", "n")
     )
-    bits = np.zeros(_FILTER_BITS // 64, np.uint64)
-    for length in range(1, LONGEST + 1):
-        bits = _common_hashes(texts, bits, length, least)
 
-    def merged(batches):
+
+def _phrase_counts(texts: DataFrame, common: _CommonWords, bits: np.ndarray, length: int, least: int) -> DataFrame:
+    """(first, rest, n) of the phrases of this length, by the numbers of their words."""
+
+    def counted(batches):
         for lang, words, text in _chunks(batches):
-            yield _entries(lang, 0, [b""], [b""], [np.count_nonzero(text)])
-            prefixes = [b""]
-            prefix = np.zeros(len(text), np.int64)  # by place, the number of the phrase so far, or -1
-            for length, (hashes, whole) in enumerate(_common_parts(lang, words, text, bits, LONGEST), 1):
-                # Of single words, only the parts of phrases are wanted.
-                at = np.flatnonzero(whole & _marked(bits, hashes ^ _IN_PAIR if length == 1 else hashes))
-                at = at[prefix[at] >= 0]  # its first words are an entry too
-                entry, prefix[at], n = np.unique(
-                    prefix[at] << 32 | text[at + length - 1], return_inverse=True, return_counts=True
-                )
-                if length == 1:
-                    prefix[np.setdiff1d(np.arange(len(text)), at, assume_unique=True)] = -1
-                heads = [prefixes[i] for i in (entry >> 32).tolist()]
-                tails = [words[i] for i in (entry & 0xFFFFFFFF).tolist()]
-                yield _entries(lang, length, heads, tails, n)
-                prefixes = [b"%b %b" % pair if pair[0] else pair[1] for pair in zip(heads, tails)]
+            text = common.numbers(lang, words)[text]
+            at = np.flatnonzero((text[:-1] > 0) & (text[1:] > 0))
+            for shorter in range(2, length):
+                at = at[_marked(bits, *_phrases(text, at, shorter))]
+                at = at[:-1][np.diff(at) == 1]  # the one that begins a word later is common too
+            yield from _counted(*_phrases(text, at, length))
 
     return (
-        texts.mapInArrow(merged, "lang string, length int, prefix binary, next binary, n long")
-        .groupBy("lang", "length", F.col("prefix").cast("string"), F.col("next").cast("string"))
+        texts.mapInArrow(counted, "first long, rest long, n long")
+        .groupBy("first", "rest")
         .agg(F.sum("n").alias("n"))
         .where(F.col("n") >= least)
     )
 
 
-def _entries(lang: str, length: int, prefixes: list, words: list, n) -> pa.RecordBatch:
-    columns = [
-        pa.array([lang] * len(words), pa.string()),
-        pa.array([length] * len(words), pa.int32()),
-        pa.array(prefixes, pa.binary()),
-        pa.array(words, pa.binary()),
-        pa.array(n, pa.int64()),
-    ]
-    return pa.record_batch(columns, names=["lang", "length", "prefix", "next", "n"])
+def _spelled(counts: DataFrame, common: _CommonWords, length: int) -> DataFrame:
+    """(lang, length, prefix, next, n) of phrases counted by the numbers of their words."""
+
+    def spelled(batches):
+        for batch in batches:
+            first, rest = batch["first"].to_numpy(), batch["rest"].to_numpy()
+            numbers = [first >> 32, first & 0xFFFFFFFF]
+            numbers += {2: [], 3: [rest], 4: [rest >> 32, rest & 0xFFFFFFFF]}[length]
+            *prefix, last = map(common.spelled, numbers)
+            columns = [
+                common.langs.take(pa.array(numbers[0] - 1)),
+                pc.binary_join_element_wise(*prefix, b" "),
+                last,
+                batch["n"],
+            ]
+            yield pa.record_batch(columns, names=["lang", "prefix", "next", "n"])
+
+    return counts.mapInArrow(spelled, "lang string, prefix binary, next binary, n long").select(
+        "lang", F.lit(length).alias("length"), F.col("prefix").cast("string"), F.col("next").cast("string"), "n"
+    )
+
+
+def stripes(docs: DataFrame, least: int, lang_col: str = "lang", text_col: str = "text") -> DataFrame:
+    """(lang, length, prefix, next, n): the entries of all stripes that occur
+    `least` times, by language. `length` counts the words of prefix and next; the
+    prefix of length 1 is empty. One entry of length 0 for each language counts all
+    its words."""
+    texts = docs.select(
+        F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"),
+        F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
+    )
+    entries = saved(_word_counts(texts, least), "words")
+    common = _CommonWords(entries.where("length = 1"))
+    bits = np.zeros(_FILTER_BITS // 64, np.uint64)
+    for length in range(2, LONGEST + 1):
+        counts = saved(_phrase_counts(texts, common, bits, length, least), "phrases")
+        entries = entries.unionByName(_spelled(counts, common, length))
+        if length < LONGEST:
+            bits = _with_marks(bits, counts)
+    return entries
 
 
 def collocations(

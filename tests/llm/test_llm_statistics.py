@@ -65,6 +65,28 @@ def test_a_full_filter_changes_no_phrase(spark, monkeypatch):
     assert sorted(map(tuple, found)) == sorted(best_phrases(rows, 2000, 5))
 
 
+def rows_from_python(plan) -> int:
+    """Rows that the Python steps of a Spark plan handed over when it ran."""
+    children = plan.children()
+    below = sum(rows_from_python(children.apply(i)) for i in range(children.size()))
+    sent = plan.metrics().get("pythonNumRowsReceived")
+    return below + (sent.get().value() if sent.isDefined() else 0)
+
+
+def test_a_common_phrase_is_spelled_once_however_many_tasks_meet_it(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    docs = spark.createDataFrame([("en", text)] * 64, "lang string, text string").repartition(16)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        entries = phrases.stripes(docs, 30)
+        found = entries.collect()
+        sent = rows_from_python(entries._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(found) == 1 + 100 + 99 + 98 + 97 and {row.n for row in found} == {64, 6400}
+    assert 0 < sent <= len(found)
+
+
 def plain_counts(text: str) -> tuple[int, ...]:
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
